@@ -12,7 +12,7 @@ data. Here the offsets are cut into fixed-size chunks instead:
 
 1. hash the rows by ``(partition, chunk)``; every chunk holds at most
    ``chunk_size`` records, whatever the skew between partitions;
-2. take each chunk's maximum (no new shuffle: the rows are already there);
+2. take each chunk's maximum, partially aggregated before its small shuffle;
 3. run the prefix maximum over the small per-chunk table, one row per chunk;
 4. join that prefix back and combine it with the running maximum inside the
    chunk using ``greatest``, which skips nulls.
@@ -59,9 +59,11 @@ def with_stream_time(
     if dedupe:
         rows = rows.dropDuplicates([*chunk_key, order_col])
 
+    # Copies cannot change a maximum, so the chunk maxima come from the raw rows:
+    # the partial aggregate leaves one row per chunk and task before its shuffle.
     earlier_chunks = Window.partitionBy(*partition_cols).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = (
-        rows.groupBy(*chunk_key)
+        keyed.groupBy(*chunk_key)
         .agg(F.max(ts_ms_col).alias(_CHUNK_MAX))
         .select(*chunk_key, F.max(_CHUNK_MAX).over(earlier_chunks).alias(_BEFORE))
     )

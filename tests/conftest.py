@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -65,8 +66,10 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
+    if isinstance(value, np.generic):
+        return _norm(value.item())
     if isinstance(value, float):
         if math.isnan(value):
             return None
