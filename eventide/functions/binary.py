@@ -65,7 +65,7 @@ def varint(value: Column | str, max_bytes: int = 5) -> Column:
     for i in range(max_bytes):
         rest = F.shiftright(v, 7 * i)
         more = F.shiftright(v, 7 * (i + 1)) > 0
-        byte = F.bitwise_or(F.bitwise_and(rest, F.lit(0x7F)), F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
+        byte = rest.bitwiseAND(F.lit(0x7F)) + F.when(more, F.lit(0x80)).otherwise(F.lit(0))
         hex_byte = F.lpad(F.hex(byte), 2, "0")
         groups.append(hex_byte if i == 0 else F.when(rest > 0, hex_byte).otherwise(F.lit("")))
     return F.unhex(F.concat(*groups))
@@ -74,7 +74,7 @@ def varint(value: Column | str, max_bytes: int = 5) -> Column:
 def zigzag(value: Column | str) -> Column:
     """Avro zigzag mapping of a signed long to an unsigned one."""
     v = _col(value).cast("long")
-    return F.bitwise_xor(F.shiftleft(v, 1), F.shiftright(v, 63))
+    return F.when(v >= 0, F.shiftleft(v, 1)).otherwise(-F.shiftleft(v, 1) - F.lit(1))
 
 
 def avro_string(text: Column | str) -> Column:
