@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.streaming.state import latest_version_path
@@ -44,20 +44,31 @@ def advance_marks(
     marks: DataFrame | None,
     fresh: DataFrame,
     partition_cols: list[str],
-    counted_ts_ms: Column | None = None,
+    counted_times: DataFrame | None = None,
 ) -> DataFrame:
-    """New marks: highest offset consumed and largest counted event time per partition."""
-    ts = counted_ts_ms if counted_ts_ms is not None else F.lit(None).cast("long")
-    batch_marks = fresh.groupBy(*partition_cols).agg(
-        F.max("offset").alias(MARK_OFFSET), F.max(ts).alias(MARK_STREAM_TIME)
-    )
-    if marks is None:
-        return batch_marks
-    return (
-        marks.select(*partition_cols, MARK_OFFSET, MARK_STREAM_TIME)
-        .unionByName(batch_marks)
-        .groupBy(*partition_cols)
-        .agg(F.max(MARK_OFFSET).alias(MARK_OFFSET), F.max(MARK_STREAM_TIME).alias(MARK_STREAM_TIME))
+    """New marks: highest offset consumed and largest counted event time per partition.
+
+    ``counted_times`` holds ``partition_cols`` and ``ts_ms`` of the records
+    that advance stream time; offsets come from every fresh record.
+    """
+    parts = [
+        fresh.groupBy(*partition_cols).agg(
+            F.max("offset").alias(MARK_OFFSET), F.lit(None).cast("long").alias(MARK_STREAM_TIME)
+        )
+    ]
+    if counted_times is not None:
+        parts.append(
+            counted_times.groupBy(*partition_cols).agg(
+                F.lit(None).cast("long").alias(MARK_OFFSET), F.max("ts_ms").alias(MARK_STREAM_TIME)
+            )
+        )
+    if marks is not None:
+        parts.append(marks.select(*partition_cols, MARK_OFFSET, MARK_STREAM_TIME))
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return combined.groupBy(*partition_cols).agg(
+        F.max(MARK_OFFSET).alias(MARK_OFFSET), F.max(MARK_STREAM_TIME).alias(MARK_STREAM_TIME)
     )
 
 
@@ -67,6 +78,7 @@ def run_stream(
     checkpoint: str,
     trigger_seconds: int | None = None,
     wait: bool = True,
+    output_mode: str | None = None,
 ):
     """Start ``handler`` as a ``foreachBatch`` query.
 
@@ -74,6 +86,8 @@ def run_stream(
     (``availableNow``); otherwise the query commits every ``trigger_seconds``.
     """
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if output_mode:
+        writer = writer.outputMode(output_mode)
     writer = writer.trigger(availableNow=True) if trigger_seconds is None else writer.trigger(
         processingTime=f"{trigger_seconds} seconds"
     )

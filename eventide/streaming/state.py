@@ -46,3 +46,17 @@ def latest_version_path(spark: SparkSession, state_dir: str, before: int | None
     """Path of the newest committed version, below ``before`` when given."""
     versions = [v for v in committed_versions(spark, state_dir) if before is None or v < before]
     return version_path(state_dir, versions[-1]) if versions else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def bucket_folders(spark: SparkSession, root: str, batch_id: int) -> list[int]:
+    """Values ``B`` of the folders ``root/bucket_ms=B/batch_id=<batch_id>`` that exist."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _filesystem(spark, root)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/bucket_ms=*/batch_id={batch_id}")
+    statuses = fs.globStatus(pattern) or []
+    return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in statuses)
