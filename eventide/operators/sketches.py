@@ -1,0 +1,120 @@
+"""Bounded-error summaries of page counts, built and merged on Spark.
+
+* :func:`count_min_estimates` — a count-min sketch per group: ``depth`` rows
+  of ``width`` counters filled by one aggregate (partial on each task), so the
+  sketch shuffle is bounded by ``groups × depth × width`` whatever the number
+  of pages. A page's estimate is the smallest of its ``depth`` counters:
+  never below the true count, and above it by more than ``e/width`` of the
+  group's total with probability at most ``exp(-depth)``.
+* :func:`heavy_hitters` — mergeable Misra–Gries summaries with ``k``
+  counters per group. Each task reduces its exact local counts to ``k``
+  counters (subtracting the ``k+1``-th largest count from every counter);
+  the summaries are merged by adding counters and reducing again. The total
+  subtracted per group, ``delta``, is at most ``N/(k+1)``, and
+  ``counter + delta`` lies between the true count and the true count plus
+  ``delta``. Only ``k`` counters per group and task cross the network.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def count_min_width(epsilon: float) -> int:
+    return int(math.ceil(math.e / epsilon))
+
+
+def count_min_depth(delta: float) -> int:
+    return int(math.ceil(math.log(1.0 / delta)))
+
+
+def count_min_estimates(
+    items: DataFrame, group_cols: list[str], item_col: str, epsilon: float = 0.001, delta: float = 0.01
+) -> DataFrame:
+    """``group_cols``, ``item_col``, ``estimate`` for every distinct item of every group.
+
+    ``items`` holds one row per occurrence.
+    """
+    width, depth = count_min_width(epsilon), count_min_depth(delta)
+    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
+    cell = F.pmod(F.xxhash64(F.col("row"), F.col(item_col)), F.lit(width)).alias("cell")
+    probes = items.select(*group_cols, item_col, rows).select(*group_cols, item_col, "row", cell)
+    sketch = probes.groupBy(*group_cols, "row", "cell").agg(F.count(F.lit(1)).alias("counter"))
+    distinct_probes = (
+        items.select(*group_cols, item_col)
+        .distinct()
+        .select(*group_cols, item_col, rows)
+        .select(*group_cols, item_col, "row", cell)
+    )
+    return (
+        distinct_probes.join(sketch, [*group_cols, "row", "cell"])
+        .groupBy(*group_cols, item_col)
+        .agg(F.min("counter").alias("estimate"))
+    )
+
+
+def _reduce_locally(group_cols: list[str], item_col: str, k: int):
+    def reduce_partition(batches):
+        frames = [b for b in batches]
+        if not frames:
+            return
+        data = pd.concat(frames, ignore_index=True)
+        if data.empty:
+            return
+        counts = data.groupby(group_cols + [item_col], dropna=False, sort=False).size().rename("counter").reset_index()
+        counts = counts.sort_values(group_cols + ["counter"], ascending=[True] * len(group_cols) + [False])
+        counts["_pos"] = counts.groupby(group_cols, dropna=False, sort=False).cumcount()
+        cut = counts[counts["_pos"] == k][group_cols + ["counter"]].rename(columns={"counter": "_cut"})
+        merged = counts.merge(cut, on=group_cols, how="left")
+        merged["_cut"] = merged["_cut"].fillna(0).astype("int64")
+        merged["counter"] = merged["counter"] - merged["_cut"]
+        kept = merged[merged["counter"] > 0]
+        deltas = merged.drop_duplicates(group_cols)[group_cols + ["_cut"]]
+        out_kept = kept[group_cols + [item_col, "counter"]].assign(delta=0)
+        out_delta = deltas.assign(**{item_col: None, "counter": 0}).rename(columns={"_cut": "delta"})
+        out_delta = out_delta[out_delta["delta"] > 0][group_cols + [item_col, "counter", "delta"]]
+        yield pd.concat([out_kept, out_delta], ignore_index=True)
+
+    return reduce_partition
+
+
+def heavy_hitters(items: DataFrame, group_cols: list[str], item_col: str, k: int = 1000) -> DataFrame:
+    """``group_cols``, ``item_col``, ``counter``, ``delta`` of the merged summary of each group.
+
+    ``items`` holds one row per occurrence (string group and item columns
+    plus ``window_start_ms``-like numeric group columns are passed through).
+    """
+    schema = T.StructType(
+        [items.schema[c] for c in group_cols]
+        + [
+            T.StructField(item_col, T.StringType()),
+            T.StructField("counter", T.LongType()),
+            T.StructField("delta", T.LongType()),
+        ]
+    )
+    local = items.select(*group_cols, item_col).mapInPandas(_reduce_locally(group_cols, item_col, k), schema)
+    # One pass over the merged summaries: rows without an item carry the
+    # per-task deltas; the merge cut is the k+1-th largest merged counter.
+    summed = local.groupBy(*group_cols, item_col).agg(
+        F.sum("counter").alias("counter"), F.sum("delta").alias("delta")
+    )
+    group = Window.partitionBy(*group_cols)
+    by_count = group.orderBy(F.col(item_col).isNull(), F.col("counter").desc(), F.col(item_col))
+    positioned = summed.withColumn("_pos", F.row_number().over(by_count))
+    reduced = (
+        positioned.withColumn("task_delta", F.sum("delta").over(group))
+        .withColumn(
+            "merge_cut",
+            F.coalesce(F.max(F.when(F.col("_pos") == k + 1, F.col("counter"))).over(group), F.lit(0).cast("long")),
+        )
+        .where(F.col(item_col).isNotNull())
+        .withColumn("counter", F.col("counter") - F.col("merge_cut"))
+        .where(F.col("counter") > 0)
+        .withColumn("delta", F.col("task_delta") + F.col("merge_cut"))
+    )
+    return reduced.select(*group_cols, item_col, "counter", "delta")
