@@ -19,8 +19,8 @@ from eventide.functions.time import HOUR_MS
 from eventide.operators.changelog import latest_per_key
 from eventide.operators.records import RAW_KEY, distinct_records
 from eventide.plans.articles import page_views, top_articles_batch
-from eventide.session import checkpoint_base, run_folder
-from eventide.sources.sinks import publish_records, write_and_read, write_table
+from eventide.session import run_folder
+from eventide.sources.sinks import publish_and_read, write_and_read, write_table
 from eventide.sources.tables import read_table
 from eventide.streaming.state import version_path
 
@@ -252,10 +252,9 @@ def export_records(boards: DataFrame) -> DataFrame:
 
 def leaderboard_records_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly leaderboard encoded as records and appended to a record folder."""
-    out = f"{checkpoint_base(spark)}/eventide/topics/{TOPIC}-export"
-    exported = write_and_read(spark, export_records(top_articles_batch(page_views(spark, base_dir))), f"{out}-staging")
-    publish_records(exported.select("key", "value", F.lit(TOPIC).alias("topic")), out, TOPIC)
-    return exported
+    records = export_records(top_articles_batch(page_views(spark, base_dir))).withColumn("topic", F.lit(TOPIC))
+    written = publish_and_read(spark, records, f"{run_folder(spark, 'leaderboard_export')}/{TOPIC}", TOPIC)
+    return written.select(*GROUP, "key", "value")
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------

@@ -22,8 +22,8 @@ from eventide.functions.binary import utf8_bytes, utf8_text
 from eventide.functions.time import TEN_SECONDS_MS, epoch_ms, floor_ms, second_of_minute
 from eventide.operators.arrival import DROPPED, ON_TIME, OUT_OF_ORDER, lateness_label, with_stream_time
 from eventide.operators.records import RAW_KEY, RAW_PARTITION, distinct_records
-from eventide.session import checkpoint_base
-from eventide.sources.sinks import publish_records, write_and_read, write_table
+from eventide.session import checkpoint_base, run_folder
+from eventide.sources.sinks import publish_and_read, write_and_read, write_table
 from eventide.sources.tables import read_table
 
 TABLE = "tagged_event_records"
@@ -76,13 +76,16 @@ def typed_events(parsed: DataFrame) -> DataFrame:
 
 
 def run_tagged_event_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write the typed events and the quarantine (with reasons); return the typed table."""
-    parsed = parse_payload(distinct_records(raw, RAW_KEY))
-    write_table(
-        parsed.where(~F.col("parse_ok")).select("key", "value", "topic", "partition", "offset", "timestamp", "reason"),
-        f"{out_dir}/quarantine",
-    )
-    return write_and_read(spark, typed_events(parsed), f"{out_dir}/events")
+    """Write the typed events and the quarantine (with reasons); return the typed table.
+
+    Parsing is per row, so each side removes copies among its own records
+    only and every record is shuffled once.
+    """
+    parsed = parse_payload(raw)
+    bad = parsed.where(~F.col("parse_ok")).select("key", "value", "topic", "partition", "offset", "timestamp", "reason")
+    write_table(distinct_records(bad, RAW_KEY), f"{out_dir}/quarantine")
+    good = distinct_records(parsed.where("parse_ok"), RAW_KEY)
+    return write_and_read(spark, typed_events(good), f"{out_dir}/events")
 
 
 def tagged_event_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,11 +229,9 @@ def retag_records(raw: DataFrame) -> DataFrame:
 
 def tagged_event_retag_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-tagged records, appended to a raw record folder under the shared folder."""
-    out = f"{checkpoint_base(spark)}/eventide/topics/{TOPIC}-retagged"
-    records = retag_records(read_table(spark, base_dir, TABLE))
-    written = write_and_read(spark, records, f"{out}-staging")
-    publish_records(written.withColumn("topic", F.lit(TOPIC)), out, TOPIC)
-    return written
+    records = retag_records(read_table(spark, base_dir, TABLE)).withColumn("topic", F.lit(TOPIC))
+    written = publish_and_read(spark, records, f"{run_folder(spark, 'tagged_retag')}/{TOPIC}", TOPIC)
+    return written.select("partition", "offset", "key", "value", "timestamp")
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------

@@ -26,8 +26,8 @@ from eventide.functions.binary import bytes_to_long, long_to_bytes, utf8_bytes,
 from eventide.functions.time import DAY_MS, MINUTE_MS, TEN_SECONDS_MS, epoch_ms, floor_ms
 from eventide.operators.arrival import with_stream_time
 from eventide.operators.records import RAW_KEY, RAW_PARTITION, distinct_records
-from eventide.session import checkpoint_base
-from eventide.sources.sinks import publish_records, write_and_read, write_table
+from eventide.session import checkpoint_base, run_folder
+from eventide.sources.sinks import publish_and_read, publish_records, write_and_read, write_table
 from eventide.sources.tables import read_table
 
 TABLE = "tick_records"
@@ -76,16 +76,21 @@ def valid_ticks(raw: DataFrame) -> DataFrame:
 
 
 def run_tick_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write typed ticks and the quarantine of malformed records; return the ticks."""
-    decoded = decode_ticks(raw)
-    write_table(
-        decoded.where(F.col("reason").isNotNull()).select(
-            F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "topic", "partition", "offset",
-            F.col("ts").alias("timestamp"), "reason",
-        ),
-        f"{out_dir}/quarantine",
+    """Write typed ticks and the quarantine of malformed records; return the ticks.
+
+    Validity is decided per row before any shuffle, so each side removes
+    copies among its own records only and every record is shuffled once.
+    """
+    reason = tick_reason()
+    malformed = raw.where(reason.isNotNull()).select(
+        "key", "value", "topic", "partition", "offset", "timestamp", reason.alias("reason")
     )
-    typed = decoded.where(F.col("reason").isNull()).select("partition", "offset", "ts", "symbol", "value")
+    write_table(distinct_records(malformed, RAW_KEY), f"{out_dir}/quarantine")
+    valid = raw.where(reason.isNull()).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"),
+        utf8_text("key").alias("symbol"), bytes_to_long("value").alias("value"),
+    )
+    typed = distinct_records(valid, RAW_KEY).select("partition", "offset", "ts", "symbol", "value")
     return write_and_read(spark, typed, f"{out_dir}/ticks")
 
 
@@ -152,15 +157,15 @@ def flat_counts(counts: DataFrame) -> DataFrame:
 
 
 def run_tick_window_job(spark: SparkSession, raw: DataFrame, out_dir: str, grace_ms: int = JOB_GRACE_MS) -> DataFrame:
-    """Decode, set malformed ticks aside, count with grace and publish text records."""
-    decoded = decode_ticks(raw)
-    write_table(
-        decoded.where(F.col("reason").isNotNull()).select(
-            F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "topic", "partition", "offset",
-            F.col("ts").alias("timestamp"), "reason",
-        ),
-        f"{out_dir}/quarantine",
+    """Decode, set malformed ticks aside, count with grace and publish text records.
+
+    Malformed records are found by a filter (no shuffle) and copies among
+    them removed on their log position; counting runs on the valid rows.
+    """
+    malformed = raw.where(tick_reason().isNotNull()).select(
+        "key", "value", "topic", "partition", "offset", "timestamp", tick_reason().alias("reason")
     )
+    write_table(distinct_records(malformed, RAW_KEY), f"{out_dir}/quarantine")
     counts = write_and_read(spark, hopping_counts(raw, grace_ms), f"{out_dir}/counts")
     flat = flat_counts(counts)
     publish_records(
@@ -175,9 +180,20 @@ def run_tick_window_job(spark: SparkSession, raw: DataFrame, out_dir: str, grace
     return counts
 
 
+def export_ticks(ticks: DataFrame) -> DataFrame:
+    """Typed ticks back to raw records: UTF-8 symbol key, 8-byte big-endian value, event time."""
+    return ticks.select(
+        "partition",
+        "offset",
+        utf8_bytes("symbol").alias("key"),
+        long_to_bytes("value").alias("value"),
+        F.col("ts").alias("timestamp"),
+    )
+
+
 def tick_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hopping tick counts with a 24 h grace, published as text records."""
-    out = f"{checkpoint_base(spark)}/eventide/tables/tick_windows"
+    out = run_folder(spark, "tick_window_job")
     return run_tick_window_job(spark, read_table(spark, base_dir, TABLE), out)
 
 
@@ -199,10 +215,9 @@ def window_records(counts: DataFrame) -> DataFrame:
 def tick_window_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 24 h-grace hopping counts encoded as windowed records and published."""
     records = window_records(hopping_counts(read_table(spark, base_dir, TABLE), JOB_GRACE_MS))
-    out = f"{checkpoint_base(spark)}/eventide/topics/{RECORDS_TOPIC}"
-    written = write_and_read(spark, records, f"{out}-staging")
-    publish_records(written.select("key", "value", F.lit(RECORDS_TOPIC).alias("topic")), out, RECORDS_TOPIC)
-    return written
+    target = f"{run_folder(spark, 'tick_window_records')}/{RECORDS_TOPIC}"
+    written = publish_and_read(spark, records.withColumn("topic", F.lit(RECORDS_TOPIC)), target, RECORDS_TOPIC)
+    return written.select("symbol", "window_start_ms", "key", "value")
 
 
 def tick_late_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from eventide.operators.avro import OK, decode_framed, latest_schema_id, load_re
 from eventide.operators.records import RAW_KEY, RAW_PARTITION, VIEW_KEY, distinct_records
 from eventide.plans.articles import VIEW_COLUMNS, page_views
 from eventide.session import checkpoint_base, run_folder
-from eventide.sources.sinks import publish_records, write_and_read, write_table
+from eventide.sources.sinks import publish_and_read, write_and_read, write_table
 from eventide.sources.tables import read_table, read_table_stream
 from eventide.streaming.incremental import advance_marks, batch_output, fresh_records, read_latest, run_stream
 from eventide.streaming.state import version_path
@@ -61,11 +61,9 @@ def export_views(views: DataFrame, schemas: dict[int, dict]) -> DataFrame:
 
 def page_view_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed views written back out as Avro records with their event time."""
-    exported = export_views(page_views(spark, base_dir), registry(spark, base_dir))
-    out = f"{checkpoint_base(spark)}/eventide/topics/{TOPIC}-export"
-    written = write_and_read(spark, exported, f"{out}-staging")
-    publish_records(written.withColumn("topic", F.lit(TOPIC)), out, TOPIC)
-    return written
+    exported = export_views(page_views(spark, base_dir), registry(spark, base_dir)).withColumn("topic", F.lit(TOPIC))
+    written = publish_and_read(spark, exported, f"{run_folder(spark, 'page_view_export')}/{TOPIC}", TOPIC)
+    return written.select("partition", "offset", "key", "value", "timestamp")
 
 
 def avro_view_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

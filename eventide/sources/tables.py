@@ -47,3 +47,33 @@ def read_table_stream(
     if os.path.isdir(path) or "://" in path:
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(base_dir)
+
+
+def read_records_stream(
+    spark: SparkSession,
+    topic: str,
+    starting: str = "earliest",
+    fmt: str = "kafka",
+    options: dict[str, str] | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Raw records (``key, value, topic, partition, offset, timestamp``) as a stream.
+
+    ``fmt="kafka"`` subscribes to ``topic`` on the brokers in ``options``
+    (``kafka.bootstrap.servers`` and friends), starting from the ``earliest``
+    record (page views, published leaderboards) or the ``latest`` (live
+    ticks). ``fmt="parquet"`` reads landed record files from ``folder`` in the
+    same layout, every file from the start.
+    """
+    from eventide.schemas import RAW_RECORDS
+
+    if fmt == "kafka":
+        reader = (
+            spark.readStream.format("kafka").option("subscribe", topic).option("startingOffsets", starting)
+        )
+        for key, value in (options or {}).items():
+            reader = reader.option(key, value)
+        return reader.load().select(*[f.name for f in RAW_RECORDS.fields])
+    if folder is None:
+        raise ValueError("a folder is needed to stream landed record files")
+    return spark.readStream.schema(RAW_RECORDS).format(fmt).load(folder)
