@@ -10,13 +10,13 @@ record with the highest offset, then partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.binary import bytes_to_long, utf8_bytes, windowed_key
 from eventide.functions.text import console_line, split_entries
-from eventide.functions.time import HOUR_MS
-from eventide.operators.changelog import latest_per_key
+from eventide.functions.time import HOUR_MS, floor_ms
+from eventide.operators.changelog import latest_per_key, running_count, with_previous
 from eventide.operators.records import RAW_KEY, distinct_records
 from eventide.plans.articles import page_views, top_articles_batch
 from eventide.session import run_folder
@@ -27,6 +27,8 @@ from eventide.streaming.state import version_path
 TABLE = "leaderboard_records"
 TOPIC = "top-pages-per-industry"
 GROUP = ["industry", "window_start_ms"]
+OFFSET_CHUNK = 1 << 16
+VERSION_CHUNK = 1 << 12
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,12 +184,19 @@ def leaderboard_readback_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history(raw: DataFrame) -> DataFrame:
+    """Every valid-key record with its 1-based version within its key.
+
+    Versions are a running count in (offset, partition) order, computed over
+    offset chunks so a key with a very long history is not ordered in one task.
+    """
     decoded = decode_keys(distinct_records(raw, RAW_KEY)).where("valid_key")
-    versions = Window.partitionBy(*GROUP).orderBy("offset", "partition")
+    numbered = running_count(
+        decoded, GROUP, ["offset", "partition"], floor_ms("offset", OFFSET_CHUNK), "version"
+    )
     text = F.col("value").cast("string")
-    return decoded.select(
+    return numbered.select(
         *GROUP,
-        F.row_number().over(versions).alias("version"),
+        F.col("version").cast("int").alias("version"),
         "offset",
         F.col("timestamp").alias("updated_at"),
         F.col("value").isNull().alias("deleted"),
@@ -202,19 +211,12 @@ def leaderboard_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def changes(raw: DataFrame) -> DataFrame:
-    hist = history(raw)
-    versions = Window.partitionBy(*GROUP).orderBy("version")
-    entries = split_entries("pages")
-    with_prev = hist.select(
-        *GROUP,
-        "version",
-        "offset",
-        "deleted",
-        entries.alias("cur"),
-        F.lag(entries).over(versions).alias("prev"),
-        F.lag("deleted").over(versions).alias("prev_deleted"),
-    )
-    both = with_prev.where((F.col("version") > 1) & ~F.col("deleted") & ~F.col("prev_deleted"))
+    """Entries entering and leaving between consecutive versions of each key."""
+    hist = history(raw).withColumn("state", F.struct(F.col("deleted"), split_entries("pages").alias("entries")))
+    paired = with_previous(hist, GROUP, ["version"], "state", floor_ms("version", VERSION_CHUNK), "prev_state")
+    both = paired.where(
+        (F.col("version") > 1) & ~F.col("deleted") & ~F.col("prev_state.deleted")
+    ).select(*GROUP, "version", "offset", F.col("state.entries").alias("cur"), F.col("prev_state.entries").alias("prev"))
     return both.select(
         *GROUP,
         "version",

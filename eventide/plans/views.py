@@ -102,10 +102,14 @@ def run_page_view_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         marks = read_latest(spark, marks_dir, batch_id)
         fresh = fresh_records(batch, marks, RAW_PARTITION)
-        decoded = decode_views(fresh, schemas)
-        write_table(typed_views(decoded), batch_output(f"{work_dir}/views", batch_id))
-        write_table(quarantined(decoded), batch_output(f"{work_dir}/quarantine", batch_id))
-        write_table(advance_marks(marks, fresh, RAW_PARTITION), version_path(marks_dir, batch_id))
+        # Both outputs come from one decoding pass over the batch.
+        decoded = decode_views(fresh, schemas).persist()
+        try:
+            write_table(typed_views(decoded), batch_output(f"{work_dir}/views", batch_id))
+            write_table(quarantined(decoded), batch_output(f"{work_dir}/quarantine", batch_id))
+            write_table(advance_marks(marks, decoded, RAW_PARTITION), version_path(marks_dir, batch_id))
+        finally:
+            decoded.unpersist()
 
     run_stream(stream, ingest, f"{work_dir}/checkpoint", trigger_seconds)
     return spark.read.parquet(f"{work_dir}/views").select(*INGEST_COLUMNS)
