@@ -1,8 +1,8 @@
 """Bounded-error summaries of page counts, built and merged on Spark.
 
 * :func:`count_min_estimates` — a count-min sketch per group: ``depth`` rows
-  of ``width`` counters filled by one aggregate (partial on each task), so the
-  sketch shuffle is bounded by ``groups × depth × width`` whatever the number
+  of ``width`` counters, filled from occurrences combined per item, so the
+  sketch itself is bounded by ``groups × depth × width`` whatever the number
   of pages. A page's estimate is the smallest of its ``depth`` counters:
   never below the true count, and above it by more than ``e/width`` of the
   group's total with probability at most ``exp(-depth)``.
@@ -38,21 +38,20 @@ def count_min_estimates(
 ) -> DataFrame:
     """``group_cols``, ``item_col``, ``estimate`` for every distinct item of every group.
 
-    ``items`` holds one row per occurrence.
+    ``items`` holds one row per occurrence. Occurrences are first combined per
+    item (partially, on each task), and each item adds its combined count to
+    one counter per sketch row, so the counters equal those of a sketch fed
+    one occurrence at a time while only distinct items are expanded.
     """
     width, depth = count_min_width(epsilon), count_min_depth(delta)
     rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
     cell = F.pmod(F.xxhash64(F.col("row"), F.col(item_col)), F.lit(width)).alias("cell")
-    probes = items.select(*group_cols, item_col, rows).select(*group_cols, item_col, "row", cell)
-    sketch = probes.groupBy(*group_cols, "row", "cell").agg(F.count(F.lit(1)).alias("counter"))
-    distinct_probes = (
-        items.select(*group_cols, item_col)
-        .distinct()
-        .select(*group_cols, item_col, rows)
-        .select(*group_cols, item_col, "row", cell)
-    )
+    combined = items.groupBy(*group_cols, item_col).agg(F.count(F.lit(1)).alias("n"))
+    probes = combined.select(*group_cols, item_col, "n", rows).select(*group_cols, item_col, "n", "row", cell)
+    # Each probe reads its counter as a window sum over its cell: no join back.
+    counter = F.sum("n").over(Window.partitionBy(*group_cols, "row", "cell"))
     return (
-        distinct_probes.join(sketch, [*group_cols, "row", "cell"])
+        probes.withColumn("counter", counter)
         .groupBy(*group_cols, item_col)
         .agg(F.min("counter").alias("estimate"))
     )
