@@ -107,3 +107,41 @@ def test_fresh_records_skip_redeliveries(spark):
     marks = first.groupBy("partition").agg(F.max("offset").alias("mark_offset"))
     again = fresh_records(first.unionByName(second), marks, ["partition"])
     assert again.count() == second.dropDuplicates(["partition", "offset"]).count()
+
+
+def test_avro_stream_leaderboard_equals_decode_then_replay(spark):
+    from eventide.operators.records import RAW_KEY
+    from eventide.plans.views import decode_views, registry, typed_views
+    from eventide.streaming.jobs import top_articles_stream_job
+
+    base = data_dir("odd")
+    typed = typed_views(decode_views(read_table(spark, base, "view_records").dropDuplicates(RAW_KEY), registry(spark, base)))
+    expected = spark_rows(leaderboard(replay_counts(typed)))
+    assert spark_rows(top_articles_stream_job(spark, base)) == expected
+
+
+def test_watermark_counts_never_exceed_all_counts(spark):
+    from eventide.streaming.jobs import stream_late_drop_watermark
+
+    base = data_dir("odd")
+    full = {(r.industry, r.window_start_ms, r.page): r.views for r in article_counts(read_table(spark, base, "page_views")).collect()}
+    got = stream_late_drop_watermark(spark, base).collect()
+    assert got and all(r.views <= full[(r.industry, r.window_start_ms, r.page)] for r in got)
+
+
+def test_record_folder_stream_and_tick_export_round_trip(spark):
+    from eventide.plans.ticks import decode_ticks, export_ticks
+    from eventide.sources.tables import read_records_stream
+
+    raw = read_table(spark, data_dir("odd"), "tick_records")
+    ticks = decode_ticks(raw).where(F.col("reason").isNull()).select("partition", "offset", "ts", "symbol", "value")
+    folder = tempfile.mkdtemp(prefix="ticks-", dir="/tmp")
+    export_ticks(ticks).withColumn("topic", F.lit("exchange-ticks")).select(
+        "key", "value", "topic", "partition", "offset", "timestamp"
+    ).write.parquet(f"{folder}/records")
+    stream = read_records_stream(spark, "exchange-ticks", fmt="parquet", folder=f"{folder}/records")
+    query = stream.writeStream.format("memory").queryName("tick_round_trip").start()
+    query.processAllAvailable()
+    query.stop()
+    back = decode_ticks(spark.table("tick_round_trip")).select("partition", "offset", "ts", "symbol", "value")
+    assert spark_rows(back) == spark_rows(ticks)
