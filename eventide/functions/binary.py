@@ -77,18 +77,6 @@ def zigzag(value: Column | str) -> Column:
     return F.when(v >= 0, F.shiftleft(v, 1)).otherwise(-F.shiftleft(v, 1) - F.lit(1))
 
 
-def avro_string(text: Column | str) -> Column:
-    """Avro binary string: zigzag varint of the UTF-8 byte length, then the bytes."""
-    raw = utf8_bytes(text)
-    return F.concat(varint(zigzag(F.octet_length(raw))), raw)
-
-
-def avro_optional_string(text: Column | str) -> Column:
-    """Avro union ``["null", "string"]``: index 0 for null, else index 1 and the string."""
-    t = _col(text)
-    return F.when(t.isNull(), F.unhex(F.lit("00"))).otherwise(F.concat(F.unhex(F.lit("02")), avro_string(t)))
-
-
 def registry_header(schema_id: Column | str | int) -> Column:
     """Magic byte 0 followed by the 4-byte schema id, the schema-registry wire prefix."""
     sid = F.lit(schema_id) if isinstance(schema_id, int) else _col(schema_id)

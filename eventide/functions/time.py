@@ -42,6 +42,3 @@ def second_of_minute(ms: Column | str) -> Column:
     within_minute = F.pmod(_col(ms), F.lit(MINUTE_MS).cast("long"))
     return (floor_ms(within_minute, SECOND_MS) / F.lit(SECOND_MS)).cast("long")
 
-
-def ms_to_timestamp(ms: Column | str) -> Column:
-    return F.timestamp_millis(_col(ms))

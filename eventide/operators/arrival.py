@@ -92,7 +92,3 @@ def lateness_label(
         .otherwise(F.lit(OUT_OF_ORDER))
     )
 
-
-def window_open(window_end_ms: Column, stream_time_ms: Column, grace_ms: int = 0) -> Column:
-    """True when a record still counts in a window ending at ``window_end_ms``."""
-    return stream_time_ms.isNull() | (window_end_ms + F.lit(grace_ms).cast("long") > stream_time_ms)

@@ -18,7 +18,7 @@ from eventide.functions.text import is_article
 from eventide.functions.time import HOUR_MS, MINUTE_MS, epoch_ms, floor_ms
 from eventide.operators.arrival import DROPPED, ON_TIME, OUT_OF_ORDER, lateness_label, with_stream_time
 from eventide.operators.records import VIEW_PARTITION
-from eventide.plans.articles import GROUP, VIEW_COLUMNS, leaderboard, page_views, windowed_counts
+from eventide.plans.articles import VIEW_COLUMNS, leaderboard, page_views, windowed_counts
 from eventide.session import checkpoint_base
 from eventide.sources.sinks import write_and_read
 

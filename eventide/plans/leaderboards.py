@@ -117,15 +117,6 @@ def leaderboard_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_leaderboard_upsert(spark, [records(spark, base_dir)], run_folder(spark, "leaderboard_upsert"))
 
 
-def readback(raw: DataFrame) -> DataFrame:
-    state = merge_updates(None, raw)
-    return state.where(F.col("value").isNotNull()).select(
-        *GROUP,
-        F.col("value").cast("string").alias("pages"),
-        console_line("industry", "window_start_ms", F.col("value").cast("string")).alias("line"),
-    )
-
-
 def run_leaderboard_readback(
     spark: SparkSession, base_dir: str, work_dir: str, print_updates: bool = True
 ) -> DataFrame:

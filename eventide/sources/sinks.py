@@ -66,7 +66,3 @@ def publish_and_read(spark: SparkSession, records: DataFrame, target: str, topic
     publish_records(records, target, topic)
     return spark.read.parquet(target)
 
-
-def print_lines(df: DataFrame, line_col: str = "line", n: int = 1000) -> None:
-    """Print up to ``n`` lines to the console without truncation."""
-    df.select(line_col).show(n, truncate=False)

@@ -41,7 +41,6 @@ from eventide.operators.changelog import latest_per_key
 from eventide.operators.ranking import render_ranked, top_n
 from eventide.sources.sinks import write_table
 from eventide.streaming.incremental import (
-    MARK_OFFSET,
     MARK_STREAM_TIME,
     advance_marks,
     batch_output,
@@ -86,18 +85,10 @@ class WindowedCountJob:
     def marks_dir(self) -> str:
         return f"{self.work_dir}/marks"
 
-    @property
-    def deltas_dir(self) -> str:
-        return f"{self.work_dir}/deltas"
-
     @property
     def updates_dir(self) -> str:
         return f"{self.work_dir}/updates"
 
-    @property
-    def top_dir(self) -> str:
-        return f"{self.work_dir}/top"
-
     @property
     def boards_dir(self) -> str:
         return f"{self.work_dir}/boards"

@@ -53,6 +53,10 @@ def test_stream_in_slices_equals_replay(spark):
     boards = spark_rows(job.latest_boards(spark))
     assert boards == spark_rows(leaderboard(replay_counts(read_table(spark, base, "page_views"))))
     assert job.update_log(spark).select("batch_id").distinct().count() == 3
+    # The changed counts emitted by the last batch that touched a key are its final counts.
+    emitted = job.changed_counts(spark)
+    latest = emitted.groupBy("industry", "window_start_ms", "page").agg(F.max_by("views", "batch_id").alias("views"))
+    assert spark_rows(latest.select("industry", "window_start_ms", "page", "views")) == _expected(spark, base)
 
 
 def test_restart_resumes_without_loss_or_doubling(spark):
