@@ -22,8 +22,8 @@ from eventide.functions.time import DAY_MS, HOUR_MS, epoch_ms, floor_ms
 from eventide.operators.ranking import collect_ordered, rank_within, render_ranked, top_n
 from eventide.operators.records import distinct_records
 from eventide.schemas import PAGE_VIEWS, check_columns
-from eventide.session import checkpoint_base
-from eventide.sources.sinks import write_and_read
+from eventide.session import checkpoint_base, run_folder
+from eventide.sources.sinks import write_and_read, write_version
 from eventide.sources.tables import read_table
 
 TOP_N = 100
@@ -100,7 +100,7 @@ def article_rekey(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_view_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each landed page-view record once; writes the deduplicated table."""
     deduped = distinct_records(page_views(spark, base_dir)).select(*VIEW_COLUMNS)
-    return write_and_read(spark, deduped, f"{checkpoint_base(spark)}/eventide/tables/page_views_dedup")
+    return write_and_read(spark, deduped, f"{run_folder(spark, 'page_view_dedup')}/page_views")
 
 
 def hourly_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,9 +138,13 @@ def top_articles_batch(views: DataFrame, n: int = TOP_N, size_ms: int = HOUR_MS)
     return leaderboard(article_counts(views, size_ms), n)
 
 
-def run_top_articles_batch_job(spark: SparkSession, views: DataFrame, out_path: str) -> DataFrame:
-    """Write the hourly leaderboard table to ``out_path``, replacing a previous run."""
-    return write_and_read(spark, top_articles_batch(views), out_path)
+def run_top_articles_batch_job(spark: SparkSession, views: DataFrame, table_root: str) -> DataFrame:
+    """Write the hourly leaderboard as the next version of the table at ``table_root``.
+
+    The newest version is the table, so each run replaces the previous run's
+    output; earlier versions stay readable and are never removed here.
+    """
+    return write_version(spark, top_articles_batch(views), table_root)
 
 
 def top_articles_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:

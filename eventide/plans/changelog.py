@@ -18,7 +18,7 @@ from eventide.operators.changelog import latest_per_key, running_count, with_pre
 from eventide.operators.records import distinct_records
 from eventide.plans.articles import leaderboard, page_views
 from eventide.session import checkpoint_base
-from eventide.sources.sinks import write_and_read
+from eventide.sources.sinks import write_version
 from eventide.sources.tables import read_table
 
 TABLE = "page_stat_changelog"
@@ -43,9 +43,9 @@ def compact_counts(log: DataFrame) -> DataFrame:
 
 
 def latest_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compacted changelog, written as a table."""
+    """Compacted changelog, written as the next version of its table."""
     out = f"{checkpoint_base(spark)}/eventide/tables/latest_page_counts"
-    return write_and_read(spark, compact_counts(changelog(spark, base_dir)), out)
+    return write_version(spark, compact_counts(changelog(spark, base_dir)), out)
 
 
 def count_corrections(log: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from eventide.operators.arrival import DROPPED, ON_TIME, OUT_OF_ORDER, lateness_
 from eventide.operators.records import VIEW_PARTITION
 from eventide.plans.articles import VIEW_COLUMNS, leaderboard, page_views, windowed_counts
 from eventide.session import checkpoint_base
-from eventide.sources.sinks import write_and_read
+from eventide.sources.sinks import write_version
 
 DEFAULT_GRACE_MS = 10 * MINUTE_MS
 
@@ -81,7 +81,7 @@ def dropped_views(views: DataFrame) -> DataFrame:
 def dropped_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Side table of dropped article views; written under the shared folder."""
     out = f"{checkpoint_base(spark)}/eventide/tables/dropped_page_views"
-    return write_and_read(spark, dropped_views(page_views(spark, base_dir)), out)
+    return write_version(spark, dropped_views(page_views(spark, base_dir)), out)
 
 
 def replay_counts(views: DataFrame, grace_ms: int = 0) -> DataFrame:

@@ -20,9 +20,9 @@ from eventide.operators.changelog import latest_per_key, running_count, with_pre
 from eventide.operators.records import RAW_KEY, distinct_records
 from eventide.plans.articles import page_views, top_articles_batch
 from eventide.session import run_folder
-from eventide.sources.sinks import publish_and_read, write_and_read, write_table
+from eventide.sources.sinks import publish_and_read, read_current, write_version
 from eventide.sources.tables import read_table
-from eventide.streaming.state import version_path
+from eventide.streaming.incremental import BatchLedger
 
 TABLE = "leaderboard_records"
 TOPIC = "top-pages-per-industry"
@@ -105,11 +105,13 @@ def run_leaderboard_upsert(spark: SparkSession, batches: list[DataFrame], table_
     Each merge writes a new state version and reads it back, so every version
     is a written table and lineage never grows across batches.
     """
-    state = None
-    for i, batch in enumerate(batches):
-        state = write_and_read(spark, merge_updates(state, batch), f"{table_dir}/state/v{i:06d}")
-    boards = current_boards(state)
-    return write_and_read(spark, boards, f"{table_dir}/current")
+    state_dir = f"{table_dir}/state"
+    for batch in batches:
+        write_version(spark, merge_updates(read_current(spark, state_dir), batch), state_dir)
+    state = read_current(spark, state_dir)
+    if state is None:
+        state = merge_updates(None, batches[0].limit(0)) if batches else None
+    return write_version(spark, current_boards(state), f"{table_dir}/current")
 
 
 def leaderboard_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,8 +133,12 @@ def run_leaderboard_readback(
 
     stream = read_table_stream(spark, base_dir, TABLE)
     state_dir = f"{work_dir}/state"
+    ledger = BatchLedger(spark, work_dir, state_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        attempt = ledger.begin(batch_id)
+        if attempt is None:
+            return
         decoded = decode_keys(batch).where("valid_key")
         if print_updates:
             lines = decoded.where(F.col("value").isNotNull()).select(
@@ -140,9 +146,8 @@ def run_leaderboard_readback(
             )
             for row in lines.toLocalIterator():
                 print(row.line)
-        previous = _latest_version(spark, state_dir, batch_id)
-        merged = merge_updates(previous, batch)
-        write_table(merged, version_path(state_dir, batch_id))
+        # The merged state is the batch's only output, so writing it commits the batch.
+        ledger.commit(batch_id, attempt, merge_updates(_latest_version(spark, state_dir, batch_id), batch))
 
     query = (
         stream.writeStream.foreachBatch(apply)

@@ -22,7 +22,7 @@ from eventide.functions.binary import utf8_bytes, utf8_text
 from eventide.functions.time import TEN_SECONDS_MS, epoch_ms, floor_ms, second_of_minute
 from eventide.operators.arrival import DROPPED, ON_TIME, OUT_OF_ORDER, lateness_label, with_stream_time
 from eventide.operators.records import RAW_KEY, RAW_PARTITION, distinct_records
-from eventide.session import checkpoint_base, run_folder
+from eventide.session import run_folder
 from eventide.sources.sinks import publish_and_read, write_and_read, write_table
 from eventide.sources.tables import read_table
 
@@ -90,7 +90,7 @@ def run_tagged_event_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -
 
 def tagged_event_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed tagged events; unparsable records go to a quarantine table."""
-    out = f"{checkpoint_base(spark)}/eventide/tables/tagged_events"
+    out = run_folder(spark, "tagged_event_ingest")
     return run_tagged_event_ingest(spark, read_table(spark, base_dir, TABLE), out)
 
 
@@ -164,7 +164,7 @@ def run_late_event_audit(
 
 def late_event_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tagged events labelled on_time, out_of_order or dropped (10 s windows, zero grace)."""
-    out = f"{checkpoint_base(spark)}/eventide/tables/late_event_audit"
+    out = run_folder(spark, "late_event_audit")
     return run_late_event_audit(spark, read_table(spark, base_dir, TABLE), out)
 
 

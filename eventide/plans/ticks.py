@@ -26,7 +26,7 @@ from eventide.functions.binary import bytes_to_long, long_to_bytes, utf8_bytes,
 from eventide.functions.time import DAY_MS, MINUTE_MS, TEN_SECONDS_MS, epoch_ms, floor_ms
 from eventide.operators.arrival import with_stream_time
 from eventide.operators.records import RAW_KEY, RAW_PARTITION, distinct_records
-from eventide.session import checkpoint_base, run_folder
+from eventide.session import run_folder
 from eventide.sources.sinks import publish_and_read, publish_records, write_and_read, write_table
 from eventide.sources.tables import read_table
 
@@ -96,7 +96,7 @@ def run_tick_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFr
 
 def tick_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed ticks from raw records; malformed records go to a quarantine table."""
-    out = f"{checkpoint_base(spark)}/eventide/tables/ticks"
+    out = run_folder(spark, "tick_ingest")
     return run_tick_ingest(spark, read_table(spark, base_dir, TABLE), out)
 
 

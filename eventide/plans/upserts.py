@@ -10,10 +10,11 @@ Each merge ``n``:
    ``(partition, offset)`` against the remembered positions, which are stored
    by log partition);
 2. counts the new articles per industry, hour and page;
-3. writes the new positions under ``seen/slice_id=n``, then the new counts as
-   version ``n``. The counts version's ``_SUCCESS`` marker commits the slice:
-   positions of slices without a committed version are ignored, so a merge
-   interrupted at any point can simply be run again.
+3. writes the new positions under ``seen/slice_id=n/attempt=a``, then the
+   new counts as version ``n`` of attempt ``a``. The counts version's
+   ``_SUCCESS`` marker commits the slice: positions of attempts without a
+   committed version are ignored, so a merge interrupted at any point can
+   simply be run again, and nothing already written is replaced.
 """
 
 from __future__ import annotations
@@ -25,52 +26,51 @@ from eventide.functions.text import is_article
 from eventide.functions.time import HOUR_MS, epoch_ms, floor_ms
 from eventide.plans.articles import page_views
 from eventide.session import run_folder
-from eventide.sources.sinks import write_table
-from eventide.streaming.state import committed_versions, path_exists, version_path
+from eventide.sources.sinks import write_and_read, write_table
+from eventide.streaming.state import committed_attempts, latest_version_path, new_attempt, path_exists, version_path
 
 KEY = ["industry", "window_start_ms", "page"]
 
 
-def _seen_positions(spark: SparkSession, table_dir: str, committed: list[int]) -> DataFrame | None:
-    root = f"{table_dir}/seen"
-    paths = [p for p in (f"{root}/slice_id={n}" for n in committed) if path_exists(spark, p)]
+def _seen_positions(spark: SparkSession, table_dir: str, committed: dict[int, str]) -> DataFrame | None:
+    paths = [f"{table_dir}/seen/slice_id={n}/attempt={a}" for n, a in sorted(committed.items())]
+    paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
         return None
-    return spark.read.schema("partition int, offset bigint, slice_id int").option("basePath", root).parquet(*paths)
+    return spark.read.schema("partition int, offset bigint").parquet(*paths)
 
 
 def merge_slice(spark: SparkSession, views: DataFrame, table_dir: str) -> DataFrame:
     """Merge one slice of landed views into the counts table at ``table_dir``."""
-    committed = committed_versions(spark, f"{table_dir}/counts")
-    slice_id = (committed[-1] + 1) if committed else 0
+    counts_dir = f"{table_dir}/counts"
+    committed = committed_attempts(spark, counts_dir)
+    slice_id = max(committed) + 1 if committed else 0
+    attempt = new_attempt()
     articles = (
         views.where(is_article("flags"))
         .select("partition", "offset", "industry", "page", floor_ms(epoch_ms("ts"), HOUR_MS).alias("window_start_ms"))
         .dropDuplicates(["partition", "offset"])
     )
     seen = _seen_positions(spark, table_dir, committed)
-    new = articles if seen is None else articles.join(seen.select("partition", "offset"), ["partition", "offset"], "left_anti")
-    new_dir = f"{table_dir}/staging/slice_id={slice_id}"
-    write_table(new, new_dir)
-    landed = spark.read.parquet(new_dir)
+    new = articles if seen is None else articles.join(seen, ["partition", "offset"], "left_anti")
+    landed = write_and_read(spark, new, f"{table_dir}/staging/slice_id={slice_id}/attempt={attempt}")
 
-    write_table(landed.select("partition", "offset"), f"{table_dir}/seen/slice_id={slice_id}")
+    write_table(landed.select("partition", "offset"), f"{table_dir}/seen/slice_id={slice_id}/attempt={attempt}")
     delta = landed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("views"))
-    if committed:
-        previous = spark.read.parquet(version_path(f"{table_dir}/counts", committed[-1]))
-        delta = previous.unionByName(delta).groupBy(*KEY).agg(F.sum("views").cast("long").alias("views"))
-    write_table(delta, version_path(f"{table_dir}/counts", slice_id))
+    previous = latest_version_path(spark, counts_dir)
+    if previous:
+        delta = spark.read.parquet(previous).unionByName(delta).groupBy(*KEY).agg(F.sum("views").cast("long").alias("views"))
+    # Writing the counts version commits the slice and its remembered positions.
+    write_table(delta, version_path(counts_dir, slice_id, attempt))
     return current_counts(spark, table_dir)
 
 
 def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed counts table."""
-    committed = committed_versions(spark, f"{table_dir}/counts")
-    if not committed:
+    path = latest_version_path(spark, f"{table_dir}/counts")
+    if not path:
         return spark.createDataFrame([], "industry string, window_start_ms bigint, page string, views bigint")
-    return spark.read.parquet(version_path(f"{table_dir}/counts", committed[-1])).select(
-        "industry", "window_start_ms", "page", "views"
-    )
+    return spark.read.parquet(path).select("industry", "window_start_ms", "page", "views")
 
 
 def run_hourly_counts_upsert(spark: SparkSession, slices: list[DataFrame], table_dir: str) -> DataFrame:

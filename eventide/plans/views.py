@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from eventide.operators.avro import OK, decode_framed, latest_schema_id, load_registry, with_framed_value
 from eventide.operators.records import RAW_KEY, RAW_PARTITION, VIEW_KEY, distinct_records
 from eventide.plans.articles import page_views
-from eventide.session import checkpoint_base, run_folder
+from eventide.session import run_folder
 from eventide.sources.sinks import publish_and_read, write_and_read, write_table
 from eventide.sources.tables import read_table, read_table_stream
-from eventide.streaming.incremental import advance_marks, batch_output, fresh_records, read_latest, run_stream
-from eventide.streaming.state import version_path
+from eventide.streaming.incremental import BatchLedger, advance_marks, fresh_records, read_latest, run_stream
 
 SUBJECT = "pageviews-value"
 TOPIC = "pageviews"
 VIEW_FIELDS = ["user", "page", "industry", "flags"]
 INGEST_COLUMNS = ["partition", "offset", "ts", "user", "page", "industry", "flags", "schema_id"]
+INGEST_DDL = (
+    "partition int, offset bigint, ts timestamp, user string, page string, industry string, flags string, schema_id int"
+)
 
 
 def registry(spark: SparkSession, base_dir: str) -> dict[int, dict]:
@@ -85,7 +87,7 @@ def view_records_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw records that do not decode, with the reason; written as a table."""
     raw = distinct_records(read_table(spark, base_dir, "view_records"), RAW_KEY)
     bad = quarantined(decode_views(raw, registry(spark, base_dir)))
-    return write_and_read(spark, bad, f"{checkpoint_base(spark)}/eventide/tables/view_records_quarantine")
+    return write_and_read(spark, bad, f"{run_folder(spark, 'view_records_quarantine')}/quarantine")
 
 
 def run_page_view_ingest(
@@ -97,22 +99,25 @@ def run_page_view_ingest(
     mark), decodes, and rewrites its own output folders, so a retried batch or
     a restart from the checkpoint neither loses nor repeats a record.
     """
-    marks_dir = f"{work_dir}/marks"
+    ledger = BatchLedger(spark, work_dir, f"{work_dir}/marks")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        marks = read_latest(spark, marks_dir, batch_id)
+        attempt = ledger.begin(batch_id)
+        if attempt is None:
+            return
+        marks = read_latest(spark, ledger.commits_dir, batch_id)
         fresh = fresh_records(batch, marks, RAW_PARTITION)
         # Both outputs come from one decoding pass over the batch.
         decoded = decode_views(fresh, schemas).persist()
         try:
-            write_table(typed_views(decoded), batch_output(f"{work_dir}/views", batch_id))
-            write_table(quarantined(decoded), batch_output(f"{work_dir}/quarantine", batch_id))
-            write_table(advance_marks(marks, decoded, RAW_PARTITION), version_path(marks_dir, batch_id))
+            write_table(typed_views(decoded), ledger.path("views", batch_id, attempt))
+            write_table(quarantined(decoded), ledger.path("quarantine", batch_id, attempt))
+            ledger.commit(batch_id, attempt, advance_marks(marks, decoded, RAW_PARTITION))
         finally:
             decoded.unpersist()
 
     run_stream(stream, ingest, f"{work_dir}/checkpoint", trigger_seconds)
-    return spark.read.parquet(f"{work_dir}/views").select(*INGEST_COLUMNS)
+    return ledger.read("views", INGEST_DDL).select(*INGEST_COLUMNS)
 
 
 def page_view_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:

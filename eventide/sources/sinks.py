@@ -3,6 +3,8 @@
 A raw record folder holds Parquet files in the column layout of Spark's Kafka
 source and sink (``key, value, topic, partition, offset, timestamp``), so a
 job that publishes records can switch between a folder and a topic by format.
+Writers only create new folders or append new files: no output replaces or
+removes data that is already there.
 """
 
 from __future__ import annotations
@@ -10,20 +12,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet; by default a new run replaces the previous output."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet into a new folder; existing data is never replaced."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_and_read(spark: SparkSession, df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` and return the written table, which also cuts the lineage."""
     write_table(df, path, mode)
     return spark.read.parquet(path)
 
 
+def write_version(spark: SparkSession, df: DataFrame, table_root: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``table_root`` and return it.
+
+    The newest committed version is the table's current content, so a new run
+    replaces the previous run's output without removing it.
+    """
+    from eventide.streaming.state import next_version, version_path
+
+    return write_and_read(spark, df, version_path(table_root, next_version(spark, table_root)))
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The newest committed version of a versioned table, or None."""
+    from eventide.streaming.state import latest_version_path
+
+    path = latest_version_path(spark, table_root)
+    return spark.read.parquet(path) if path else None
+
+
 def publish_records(
     records: DataFrame,
     target: str,

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.streaming.state import latest_version_path
+from eventide.streaming.state import committed_attempts, latest_version_path, new_attempt, path_exists, version_path
 
 MARK_OFFSET = "mark_offset"
 MARK_STREAM_TIME = "mark_stream_time_ms"
@@ -97,6 +97,52 @@ def run_stream(
     return query
 
 
-def batch_output(root: str, batch_id: int) -> str:
-    """Folder of one batch's output; rewriting it on retry keeps outputs exactly-once."""
-    return f"{root}/batch_id={batch_id}"
+def batch_output(root: str, batch_id: int, attempt: str) -> str:
+    """Folder of one attempt at a batch's output; a new attempt never touches an old one."""
+    return f"{root}/batch_id={batch_id}/attempt={attempt}"
+
+
+class BatchLedger:
+    """Which attempt of each micro-batch is committed.
+
+    A batch attempt writes all its outputs into folders named by
+    ``(batch_id, attempt)`` and commits by writing one small table as version
+    ``batch_id`` of ``commits_dir`` last. Readers keep only committed
+    attempts, and a batch that is already committed is skipped when a
+    restarted query runs it again. Nothing is overwritten or deleted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, commits_dir: str | None = None):
+        self.spark = spark
+        self.root = root
+        self.commits_dir = commits_dir or f"{root}/commits"
+
+    def committed(self) -> dict[int, str]:
+        return committed_attempts(self.spark, self.commits_dir)
+
+    def begin(self, batch_id: int) -> str | None:
+        """A new attempt id, or None when the batch is already committed."""
+        return None if batch_id in self.committed() else new_attempt()
+
+    def path(self, kind: str, batch_id: int, attempt: str) -> str:
+        return batch_output(f"{self.root}/{kind}", batch_id, attempt)
+
+    def commit(self, batch_id: int, attempt: str, marker: DataFrame | None = None) -> None:
+        if marker is None:
+            marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
+        marker.write.parquet(version_path(self.commits_dir, batch_id, attempt))
+
+    def committed_pairs(self, extra: tuple[int, str] | None = None) -> DataFrame:
+        pairs = sorted(self.committed().items())
+        if extra is not None:
+            pairs.append(extra)
+        return self.spark.createDataFrame(pairs, "batch_id int, attempt string")
+
+    def read(self, kind: str, ddl: str, extra: tuple[int, str] | None = None) -> DataFrame:
+        """Every committed attempt's rows of ``kind`` (plus the attempt ``extra``)."""
+        full = f"{ddl}, batch_id int, attempt string"
+        root = f"{self.root}/{kind}"
+        if not path_exists(self.spark, root):
+            return self.spark.createDataFrame([], full)
+        rows = self.spark.read.schema(full).parquet(root)
+        return rows.join(self.committed_pairs(extra), ["batch_id", "attempt"], "left_semi")

@@ -10,6 +10,8 @@ that interval (the leaderboard commits every 10 seconds).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from eventide.plans.views import decode_views, quarantined, registry
 from eventide.session import run_folder
 from eventide.sources.sinks import write_table
 from eventide.sources.tables import read_table_stream
-from eventide.streaming.incremental import batch_output, run_stream
+from eventide.streaming.incremental import BatchLedger, run_stream
 from eventide.streaming.windowed import WindowedCountJob
 
 LEADERBOARD_SIZE = 100
@@ -124,12 +126,12 @@ def stream_tagged_event_counts(spark: SparkSession, base_dir: str, grace_ms: int
 def avro_article_job(work_dir: str, schemas: dict[int, dict]) -> WindowedCountJob:
     """Hourly top-100 over raw Avro page-view records, with a per-batch quarantine."""
 
-    def decode(fresh: DataFrame, batch_id: int) -> DataFrame:
+    def decode(fresh: DataFrame, side_output: Callable[[str], str]) -> DataFrame:
         # Decode once per batch: land the decoded batch, then split it.
-        landed = batch_output(f"{work_dir}/decoded", batch_id)
+        landed = side_output("decoded")
         write_table(decode_views(fresh, schemas), landed)
         decoded = fresh.sparkSession.read.parquet(landed)
-        write_table(quarantined(decoded), batch_output(f"{work_dir}/quarantine", batch_id))
+        write_table(quarantined(decoded), side_output("quarantine"))
         return decoded.where(F.col("status") == "ok").select(
             "topic", "partition", "offset", F.col("timestamp").alias("ts"), "user", "page", "industry", "flags"
         )
@@ -194,13 +196,18 @@ def run_watermark_counts(
         )
     )
 
+    ledger = BatchLedger(spark, work_dir)
+
     def save(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, batch_output(f"{work_dir}/updates", batch_id))
+        attempt = ledger.begin(batch_id)
+        if attempt is not None:
+            write_table(batch, ledger.path("updates", batch_id, attempt))
+            ledger.commit(batch_id, attempt)
 
     run_stream(counts, save, f"{work_dir}/checkpoint", trigger_seconds, output_mode="update")
-    updates = spark.read.schema(
-        "industry string, window_start_ms bigint, window_end_ms bigint, page string, views bigint, batch_id int"
-    ).parquet(f"{work_dir}/updates")
+    updates = ledger.read(
+        "updates", "industry string, window_start_ms bigint, window_end_ms bigint, page string, views bigint"
+    )
     from eventide.operators.changelog import latest_per_key
 
     latest = latest_per_key(updates, ["industry", "window_start_ms", "page"], ["batch_id"], ["window_end_ms", "views"])

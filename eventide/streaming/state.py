@@ -1,22 +1,31 @@
-"""Versioned state tables for ``foreachBatch`` jobs.
-
-Each micro-batch ``b`` reads the newest committed state version below ``b``,
-computes the next state and writes it as version ``b`` (overwriting any
-partial attempt). A retried batch therefore recomputes the same version from
-the same inputs, and a restarted query resumes from the last committed
-version. Versions are complete Parquet tables on the shared file system, so
-an executor loss never loses state, and lineage never spans batches.
+"""Versioned, write-once state tables for jobs that run in steps.
+
+A version ``n`` of a table is a folder ``v<n>-<attempt>`` written once by one
+attempt; it counts once its ``_SUCCESS`` marker exists. Nothing is ever
+overwritten or deleted: a failed or repeated attempt writes a new folder and
+readers take the committed one (the first completed attempt in name order;
+attempts of one version compute the same content). Step ``b`` reads the newest
+committed version below ``b``, so a retried step sees the same inputs and a
+restarted job resumes from the last committed step. Versions live on the
+shared file system, so losing an executor never loses state.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 VERSION_PREFIX = "v"
 
 
-def version_path(state_dir: str, version: int) -> str:
-    return f"{state_dir}/{VERSION_PREFIX}{version:09d}"
+def new_attempt() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def version_path(state_dir: str, version: int, attempt: str | None = None) -> str:
+    """Folder for a new attempt at ``version`` (a fresh attempt id unless given)."""
+    return f"{state_dir}/{VERSION_PREFIX}{version:09d}-{attempt or new_attempt()}"
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -25,38 +34,55 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    """Versions under ``state_dir`` whose write completed (a ``_SUCCESS`` marker exists)."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def committed_attempts(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """``{version: attempt}`` for every version with a completed attempt."""
     fs, root = _filesystem(spark, state_dir)
     if not fs.exists(root):
-        return []
+        return {}
     jvm = spark.sparkContext._jvm
-    versions = []
-    for status in fs.listStatus(root):
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
         name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(VERSION_PREFIX):
+        if not status.isDirectory() or not name.startswith(VERSION_PREFIX) or "-" not in name:
             continue
-        digits = name[len(VERSION_PREFIX):]
-        if digits.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(digits))
-    return sorted(versions)
+        digits, attempt = name[len(VERSION_PREFIX):].split("-", 1)
+        if not digits.isdigit() or int(digits) in found:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found[int(digits)] = attempt
+    return found
+
+
+def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
+    return sorted(committed_attempts(spark, state_dir))
+
+
+def committed_path(spark: SparkSession, state_dir: str, version: int) -> str | None:
+    attempt = committed_attempts(spark, state_dir).get(version)
+    return version_path(state_dir, version, attempt) if attempt else None
 
 
 def latest_version_path(spark: SparkSession, state_dir: str, before: int | None = None) -> str | None:
     """Path of the newest committed version, below ``before`` when given."""
-    versions = [v for v in committed_versions(spark, state_dir) if before is None or v < before]
-    return version_path(state_dir, versions[-1]) if versions else None
+    attempts = committed_attempts(spark, state_dir)
+    versions = [v for v in sorted(attempts) if before is None or v < before]
+    return version_path(state_dir, versions[-1], attempts[versions[-1]]) if versions else None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _filesystem(spark, path)
-    return bool(fs.exists(hadoop_path))
+def next_version(spark: SparkSession, state_dir: str) -> int:
+    versions = committed_versions(spark, state_dir)
+    return versions[-1] + 1 if versions else 0
 
 
-def bucket_folders(spark: SparkSession, root: str, batch_id: int) -> list[int]:
-    """Values ``B`` of the folders ``root/bucket_ms=B/batch_id=<batch_id>`` that exist."""
+def bucket_folders(spark: SparkSession, root: str, batch_id: int, attempt: str) -> list[int]:
+    """Values ``B`` of the folders ``root/bucket_ms=B/batch_id=<batch_id>/attempt=<attempt>``."""
     jvm = spark.sparkContext._jvm
     fs, _ = _filesystem(spark, root)
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/bucket_ms=*/batch_id={batch_id}")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/bucket_ms=*/batch_id={batch_id}/attempt={attempt}")
     statuses = fs.globStatus(pattern) or []
-    return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in statuses)
+    return sorted(int(st.getPath().getParent().getParent().getName().split("=", 1)[1]) for st in statuses)

@@ -9,7 +9,7 @@ earlier in its log partition. Each micro-batch
 1. skips redeliveries against the per-partition marks and collapses copies;
 2. computes each record's stream time inside the batch with the chunked
    running maximum, raised to the partition's mark from earlier batches;
-3. writes the batch's count deltas under ``bucket_ms=<day>/batch_id=<b>``;
+3. writes the batch's count deltas under ``bucket_ms=<day>/batch_id=<b>/attempt=<a>``;
 4. writes the changed totals of the keys it touched, reading only the
    folders of the days it touched, so the work per batch stays bounded;
 5. optionally revises the top-N of each touched group from the previous
@@ -17,13 +17,14 @@ earlier in its log partition. Each micro-batch
    enter), storing at most N rows per group;
 6. optionally publishes, once, the leaderboards of hours that have closed in
    every partition;
-7. writes the new marks as the next state version.
-
-Every output of batch ``b`` lives in a folder named by ``b`` and every state
-read is "newest version below ``b``", so a retried batch rewrites identical
-output and a restart resumes from the checkpoint with nothing lost or
-doubled. The result tables are derived from the written folders, never
-collected.
+7. writes the new marks as version ``b`` of the marks: the commit.
+
+Every output of an attempt at batch ``b`` lives in new folders named by ``b``
+and the attempt; writing the marks last commits the attempt, and readers only
+see committed attempts. A batch that is already committed is skipped when a
+restarted query replays it, and a failed attempt leaves only unread folders,
+so nothing is lost, doubled, overwritten or deleted. The result tables are
+derived from the written folders, never collected.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ from eventide.operators.ranking import render_ranked, top_n
 from eventide.sources.sinks import write_table
 from eventide.streaming.incremental import (
     MARK_STREAM_TIME,
+    BatchLedger,
     advance_marks,
-    batch_output,
     fresh_records,
     read_latest,
     run_stream,
@@ -63,7 +64,8 @@ class WindowedCountJob:
     ``counted`` selects the records that count and advance stream time (all
     when ``None``); ``key_cols`` are grouping keys besides the window;
     ``prepare`` maps fresh raw rows of a batch to rows with those columns (for
-    example by decoding), and may write side outputs for the batch.
+    example by decoding); it gets a function that names a new folder for a
+    side output of the batch attempt.
     """
 
     work_dir: str
@@ -73,30 +75,16 @@ class WindowedCountJob:
     grace_ms: int = 0
     key_cols: list[str] = field(default_factory=list)
     counted: Callable[[], Column] | None = None
-    prepare: Callable[[DataFrame, int], DataFrame] | None = None
+    prepare: Callable[[DataFrame, Callable[[str], str]], DataFrame] | None = None
     top_n: int | None = None
     item_col: str | None = None
     publish_final: bool = False
     publish_topic_records: bool = False
 
-    # -- folders ------------------------------------------------------------------
-
     @property
     def marks_dir(self) -> str:
         return f"{self.work_dir}/marks"
 
-    @property
-    def updates_dir(self) -> str:
-        return f"{self.work_dir}/updates"
-
-    @property
-    def boards_dir(self) -> str:
-        return f"{self.work_dir}/boards"
-
-    @property
-    def final_dir(self) -> str:
-        return f"{self.work_dir}/final"
-
     @property
     def published_dir(self) -> str:
         return f"{self.work_dir}/published"
@@ -109,7 +97,10 @@ class WindowedCountJob:
     def count_key(self) -> list[str]:
         return [*self.key_cols, "window_start_ms"]
 
-    def _ddl(self, kind: str, with_batch: bool) -> str:
+    def ledger(self, spark: SparkSession) -> BatchLedger:
+        return BatchLedger(spark, self.work_dir, self.marks_dir)
+
+    def _ddl(self, kind: str) -> str:
         keys = [f"{k} string" for k in self.key_cols]
         groups = [f"{k} string" for k in self.group_cols[:-1]]
         columns = {
@@ -119,48 +110,55 @@ class WindowedCountJob:
             "boards": [*groups, "window_start_ms bigint", "pages string"],
             "final": [*groups, "window_start_ms bigint", "pages string"],
         }[kind]
-        return ", ".join(columns + (["batch_id int"] if with_batch else []))
+        return ", ".join(columns)
 
-    def _read(self, spark: SparkSession, kind: str, batch_id: int | None = None) -> DataFrame:
-        """Read one batch's folder, or every batch's when ``batch_id`` is None; empty if absent."""
-        root = f"{self.work_dir}/{kind}"
-        path = root if batch_id is None else batch_output(root, batch_id)
-        ddl = self._ddl(kind, batch_id is None)
+    def _read_attempt(self, spark: SparkSession, kind: str, batch_id: int, attempt: str) -> DataFrame:
+        path = self.ledger(spark).path(kind, batch_id, attempt)
         if not path_exists(spark, path):
-            return spark.createDataFrame([], ddl)
-        return spark.read.schema(ddl).parquet(path)
+            return spark.createDataFrame([], self._ddl(kind))
+        return spark.read.schema(self._ddl(kind)).parquet(path)
 
-    def _write_bucketed(self, df: DataFrame, kind: str, batch_id: int) -> None:
-        """Write under ``<kind>/bucket_ms=B/batch_id=N``, replacing only this batch's folders."""
+    def _write_bucketed(self, df: DataFrame, kind: str, batch_id: int, attempt: str) -> None:
+        """Append under ``<kind>/bucket_ms=B/batch_id=N/attempt=A``: new folders only."""
         (
             df.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket_ms", "batch_id")
+            .withColumn("attempt", F.lit(attempt))
+            .write.mode("append")
+            .partitionBy("bucket_ms", "batch_id", "attempt")
             .parquet(f"{self.work_dir}/{kind}")
         )
 
-    def _read_buckets(self, spark: SparkSession, kind: str, buckets: list[int]) -> DataFrame:
-        """Every batch's rows in the given buckets; only those folders are listed."""
+    def _read_buckets(
+        self, spark: SparkSession, kind: str, buckets: list[int], current: tuple[int, str]
+    ) -> DataFrame:
+        """Committed rows (and the current attempt's) in the given buckets; only those folders are listed."""
         root = f"{self.work_dir}/{kind}"
         paths = [p for p in (f"{root}/bucket_ms={b}" for b in buckets) if path_exists(spark, p)]
-        ddl = self._ddl(kind, True)
+        ddl = f"{self._ddl(kind)}, batch_id int, attempt string"
         if not paths:
             return spark.createDataFrame([], ddl)
-        return spark.read.schema(ddl).option("basePath", root).parquet(*paths)
+        rows = spark.read.schema(ddl).option("basePath", root).parquet(*paths)
+        return rows.join(self.ledger(spark).committed_pairs(current), ["batch_id", "attempt"], "left_semi")
 
     # -- one micro-batch -------------------------------------------------------------
 
     def process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        attempt = self.ledger(spark).begin(batch_id)
+        if attempt is None:
+            return
         marks = read_latest(spark, self.marks_dir, batch_id)
         fresh = fresh_records(batch, marks, self.partition_cols).persist()
         try:
-            self._process(spark, fresh, marks, batch_id)
+            self._process(spark, fresh, marks, batch_id, attempt)
         finally:
             fresh.unpersist()
 
-    def _process(self, spark: SparkSession, fresh: DataFrame, marks: DataFrame | None, batch_id: int) -> None:
-        rows = self.prepare(fresh, batch_id) if self.prepare else fresh
+    def _process(
+        self, spark: SparkSession, fresh: DataFrame, marks: DataFrame | None, batch_id: int, attempt: str
+    ) -> None:
+        ledger = self.ledger(spark)
+        current = (batch_id, attempt)
+        rows = self.prepare(fresh, lambda kind: ledger.path(kind, batch_id, attempt)) if self.prepare else fresh
         is_counted = self.counted() if self.counted is not None else F.lit(True)
         ts_ms = epoch_ms(self.ts_col)
         counted = (
@@ -183,59 +181,54 @@ class WindowedCountJob:
             .agg(F.count(F.lit(1)).alias("views"))
             .withColumn("bucket_ms", floor_ms("window_start_ms", BUCKET_MS))
         )
-        self._write_bucketed(deltas, "deltas", batch_id)
-        buckets = self._buckets_of_batch(spark, "deltas", batch_id)
-        touched = self._read_buckets(spark, "deltas", buckets).where(F.col("batch_id") == batch_id)
+        self._write_bucketed(deltas, "deltas", batch_id, attempt)
+        buckets = bucket_folders(spark, f"{self.work_dir}/deltas", batch_id, attempt)
+        history = self._read_buckets(spark, "deltas", buckets, current)
+        touched = history.where((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
 
-        totals = self._totals(touched, self._read_buckets(spark, "deltas", buckets), batch_id)
-        write_table(totals, batch_output(self.updates_dir, batch_id))
-        updates = self._read(spark, "updates", batch_id)
+        totals = (
+            history.groupBy(*self.count_key)
+            .agg(F.sum("views").cast("long").alias("views"))
+            .join(touched.select(*self.count_key), self.count_key, "left_semi")
+        )
+        write_table(totals, ledger.path("updates", batch_id, attempt))
+        updates = self._read_attempt(spark, "updates", batch_id, attempt)
 
         if self.top_n:
-            self._revise_top(spark, updates, buckets, batch_id)
+            self._revise_top(spark, updates, buckets, batch_id, attempt)
 
         new_marks = advance_marks(marks, fresh, self.partition_cols, counted.select(*self.partition_cols, "ts_ms"))
-        write_table(new_marks, version_path(self.marks_dir, batch_id))
-
         if self.publish_final:
-            self._publish_closed(spark, spark.read.parquet(version_path(self.marks_dir, batch_id)), batch_id)
-
-    def _buckets_of_batch(self, spark: SparkSession, kind: str, batch_id: int) -> list[int]:
-        """Day buckets this batch wrote, found by listing folders (no Spark job)."""
-        return bucket_folders(spark, f"{self.work_dir}/{kind}", batch_id)
-
-    def _totals(self, touched: DataFrame, history: DataFrame, batch_id: int) -> DataFrame:
-        """New totals of the keys this batch changed, from the touched buckets only."""
-        totals = (
-            history.where(F.col("batch_id") <= batch_id)
-            .groupBy(*self.count_key)
-            .agg(F.sum("views").cast("long").alias("views"))
-        )
-        return totals.join(touched.select(*self.count_key), self.count_key, "left_semi")
+            self._publish_closed(spark, new_marks, batch_id, attempt)
+        ledger.commit(batch_id, attempt, new_marks)
 
-    def _revise_top(self, spark: SparkSession, updates: DataFrame, buckets: list[int], batch_id: int) -> None:
+    def _revise_top(self, spark: SparkSession, updates: DataFrame, buckets: list[int], batch_id: int, attempt: str) -> None:
         groups = self.group_cols
-        stored = self._read_buckets(spark, "top", buckets).where(F.col("batch_id") < batch_id)
+        ledger = self.ledger(spark)
+        stored = self._read_buckets(spark, "top", buckets, (batch_id, attempt)).where(F.col("batch_id") < batch_id)
         stored = stored.join(updates.select(*groups).distinct(), groups, "left_semi")
         newest = stored.groupBy(*groups).agg(F.max("batch_id").alias("batch_id"))
         previous = stored.join(newest, [*groups, "batch_id"], "left_semi").select(*groups, self.item_col, "views")
         candidates = updates.select(*groups, self.item_col, "views").unionByName(previous)
         best = candidates.groupBy(*groups, self.item_col).agg(F.max("views").alias("views"))
         ranked = top_n(best, groups, self.top_n, "views", self.item_col)
-        self._write_bucketed(ranked.withColumn("bucket_ms", floor_ms("window_start_ms", BUCKET_MS)), "top", batch_id)
-        stored_top = self._read_buckets(spark, "top", buckets).where(F.col("batch_id") == batch_id)
-        boards = render_ranked(stored_top, groups, self.item_col)
-        write_table(boards, batch_output(self.boards_dir, batch_id))
+        self._write_bucketed(
+            ranked.withColumn("bucket_ms", floor_ms("window_start_ms", BUCKET_MS)), "top", batch_id, attempt
+        )
+        stored_top = self._read_buckets(spark, "top", buckets, (batch_id, attempt)).where(
+            (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
+        )
+        write_table(render_ranked(stored_top, groups, self.item_col), ledger.path("boards", batch_id, attempt))
         if self.publish_topic_records:
-            written = self._read(spark, "boards", batch_id)
+            written = self._read_attempt(spark, "boards", batch_id, attempt)
             write_table(
                 written.select(
                     windowed_key(groups[0], "window_start_ms").alias("key"), utf8_bytes("pages").alias("value")
                 ),
-                batch_output(f"{self.work_dir}/topic", batch_id),
+                ledger.path("topic", batch_id, attempt),
             )
 
-    def _publish_closed(self, spark: SparkSession, marks: DataFrame, batch_id: int) -> None:
+    def _publish_closed(self, spark: SparkSession, marks: DataFrame, batch_id: int, attempt: str) -> None:
         """Publish, once, leaderboards of windows closed in every partition."""
         low = marks.where(F.col(MARK_STREAM_TIME).isNotNull()).agg(F.min(MARK_STREAM_TIME)).first()[0]
         previous = read_latest(spark, self.published_dir, batch_id)
@@ -247,15 +240,19 @@ class WindowedCountJob:
             if through is not None:
                 closing = closing & (window_end > F.lit(through))
             counts = (
-                self._read(spark, "deltas")
-                .where(closing & (F.col("batch_id") <= batch_id))
+                self.ledger(spark)
+                .read("deltas", self._ddl("deltas"), (batch_id, attempt))
+                .where(closing)
                 .groupBy(*self.count_key)
                 .agg(F.sum("views").cast("long").alias("views"))
             )
             ranked = top_n(counts, self.group_cols, self.top_n, "views", self.item_col)
-            write_table(render_ranked(ranked, self.group_cols, self.item_col), batch_output(self.final_dir, batch_id))
+            write_table(
+                render_ranked(ranked, self.group_cols, self.item_col),
+                self.ledger(spark).path("final", batch_id, attempt),
+            )
         marker = spark.createDataFrame([(new_through,)], "through_ms long")
-        write_table(marker.coalesce(1), version_path(self.published_dir, batch_id))
+        write_table(marker.coalesce(1), version_path(self.published_dir, batch_id, attempt))
 
     # -- running ----------------------------------------------------------------------
 
@@ -272,24 +269,24 @@ class WindowedCountJob:
     def counts(self, spark: SparkSession) -> DataFrame:
         """Current totals per key over every committed batch."""
         return (
-            self._read(spark, "deltas")
+            self.ledger(spark)
+            .read("deltas", self._ddl("deltas"))
             .groupBy(*self.count_key)
             .agg(F.sum("views").cast("long").alias("views"))
         )
 
     def changed_counts(self, spark: SparkSession) -> DataFrame:
-        """The log of totals emitted after each batch, with its batch id."""
-        return self._read(spark, "updates")
+        """The log of totals emitted after each committed batch, with its batch id."""
+        return self.ledger(spark).read("updates", self._ddl("updates")).drop("attempt")
 
     def update_log(self, spark: SparkSession) -> DataFrame:
-        """Every leaderboard revision, one per group per batch that changed it."""
-        return self._read(spark, "boards")
+        """Every leaderboard revision, one per group per committed batch that changed it."""
+        return self.ledger(spark).read("boards", self._ddl("boards")).drop("attempt")
 
     def latest_boards(self, spark: SparkSession) -> DataFrame:
-        log = self.update_log(spark)
-        latest = latest_per_key(log, self.group_cols, ["batch_id"], ["pages"])
+        latest = latest_per_key(self.update_log(spark), self.group_cols, ["batch_id"], ["pages"])
         return latest.select(*self.group_cols, "pages")
 
     def final_boards(self, spark: SparkSession) -> DataFrame:
         """Leaderboards published once their window closed, one row per group."""
-        return self._read(spark, "final").select(*self.group_cols, "pages")
+        return self.ledger(spark).read("final", self._ddl("final")).select(*self.group_cols, "pages")

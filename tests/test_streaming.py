@@ -149,3 +149,22 @@ def test_record_folder_stream_and_tick_export_round_trip(spark):
     query.stop()
     back = decode_ticks(spark.table("tick_round_trip")).select("partition", "offset", "ts", "symbol", "value")
     assert spark_rows(back) == spark_rows(ticks)
+
+
+def test_leftovers_of_an_uncommitted_attempt_are_ignored(spark):
+    base = data_dir("odd")
+    views = read_table(spark, base, "page_views")
+    first, second = _slices(views, 2)
+    clean = article_count_job(tempfile.mkdtemp(prefix="job-", dir="/tmp"), top=100)
+    clean.process(spark, first, 0)
+    clean.process(spark, second, 1)
+    crashed = article_count_job(tempfile.mkdtemp(prefix="job-", dir="/tmp"), top=100)
+    crashed.process(spark, first, 0)
+    # An attempt at batch 1 that wrote some deltas and died before committing.
+    partial = article_counts(second).select("industry", "window_start_ms", "page", "views").withColumn(
+        "bucket_ms", F.col("window_start_ms") - F.col("window_start_ms") % 86_400_000
+    )
+    crashed._write_bucketed(partial, "deltas", 1, "crashed0001")
+    crashed.process(spark, second, 1)
+    assert spark_rows(crashed.counts(spark)) == spark_rows(clean.counts(spark))
+    assert spark_rows(crashed.latest_boards(spark)) == spark_rows(clean.latest_boards(spark))
