@@ -41,12 +41,13 @@ def read_table_stream(
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    import os
+    from eventide.streaming.state import is_directory
 
     path = table_path(base_dir, name)
-    if os.path.isdir(path) or "://" in path:
+    if is_directory(spark, path):
         return reader.load(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").load(base_dir)
+    # A single landed file: a one-file glob keeps the source from listing the folder.
+    return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_records_stream(

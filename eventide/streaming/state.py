@@ -39,6 +39,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def committed_attempts(spark: SparkSession, state_dir: str) -> dict[int, str]:
     """``{version: attempt}`` for every version with a completed attempt."""
     fs, root = _filesystem(spark, state_dir)
