@@ -83,6 +83,7 @@ def test_avro_statuses(spark):
 
 
 def test_tagged_payload_parsing(spark):
+    # Malformed payloads are made up for the test.
     payloads = {
         1: b"1704067250000,58,late",
         2: b"-10,0,on time",
@@ -104,6 +105,7 @@ def test_tagged_payload_parsing(spark):
 
 
 def test_tick_decoding(spark):
+    # Broken keys and values are made up for the test.
     rows = [
         (0, 1, T0, b"AB", bytes.fromhex("FFFFFFFFFFFFFFFF")),
         (0, 2, T0, b"AB", bytes.fromhex("00000000000003E7")),
@@ -128,6 +130,7 @@ def test_tick_decoding(spark):
 
 
 def test_windowed_key_validity(spark):
+    # Truncated and misaligned keys are made up for the test.
     rows = [
         (0, 1, T0, b"telco" + be_long(T0), b"a\n"),
         (0, 2, T0, be_long(T0), b"a\n"),
