@@ -104,6 +104,36 @@ def hourly_page_counts_no_grace(spark: SparkSession, base_dir: str) -> DataFrame
     return replay_counts(page_views(spark, base_dir))
 
 
+GRACE_SWEEP_MS = [0, 60_000, 300_000, 600_000, 1_800_000, 3_600_000, 21_600_000, 86_400_000]
+
+
+def grace_sweep(views: DataFrame, graces_ms: list[int]) -> DataFrame:
+    """Articles the hourly leaderboard keeps and drops under each candidate grace.
+
+    An article behind its partition's stream time is dropped under grace
+    ``g`` exactly when ``stream_time - window_end >= g``, so one pass with a
+    conditional count per grace answers the whole sweep.
+    """
+    audit = audit_articles(views)
+    behind_end = F.col("stream_time_ms") - F.col("window_end_ms")
+    late = F.col("label") != ON_TIME
+    aggs = [F.count(F.lit(1)).alias("articles")]
+    aggs += [F.count(F.when(late & (behind_end >= g), 1)).alias(f"dropped_{i}") for i, g in enumerate(graces_ms)]
+    rows = ", ".join(f"{g}L, dropped_{i}" for i, g in enumerate(graces_ms))
+    swept = audit.agg(*aggs).selectExpr("articles", f"stack({len(graces_ms)}, {rows}) AS (grace_ms, dropped)")
+    return swept.select(
+        "grace_ms",
+        (F.col("articles") - F.col("dropped")).alias("kept"),
+        "dropped",
+        (F.col("dropped") / F.col("articles")).alias("drop_share"),
+    )
+
+
+def page_view_grace_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many article views each candidate grace would drop from the hourly leaderboard."""
+    return grace_sweep(page_views(spark, base_dir), GRACE_SWEEP_MS)
+
+
 def partition_profile(views: DataFrame) -> DataFrame:
     """Per log partition: disorder of arrival, worst lag and offset gaps."""
     timed = with_stream_time(
@@ -222,3 +252,13 @@ SELECT "partition", count(*) AS records,
        max("offset") - min("offset") + 1 - count(*) AS missing_offsets
 FROM timed GROUP BY ALL
 """
+
+PAGE_VIEW_GRACE_SWEEP_SQL = f"""
+WITH {_audit_sql(0)},
+graces(grace_ms) AS (VALUES {", ".join(f"({g})" for g in GRACE_SWEEP_MS)})
+SELECT CAST(grace_ms AS BIGINT) AS grace_ms,
+       count(*) FILTER (WHERE NOT (label <> 'on_time' AND window_end_ms + grace_ms <= stream_time_ms)) AS kept,
+       count(*) FILTER (WHERE label <> 'on_time' AND window_end_ms + grace_ms <= stream_time_ms) AS dropped,
+       count(*) FILTER (WHERE label <> 'on_time' AND window_end_ms + grace_ms <= stream_time_ms) / count(*) AS drop_share
+FROM audit, graces GROUP BY ALL
+"""

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from eventide.functions.text import is_article
 from eventide.functions.time import HOUR_MS, TEN_SECONDS_MS
 from eventide.operators.records import RAW_PARTITION, VIEW_PARTITION
+from eventide.functions.binary import utf8_bytes
+from eventide.plans import ticks
 from eventide.plans.views import decode_views, quarantined, registry
 from eventide.session import run_folder
 from eventide.sources.sinks import write_table
@@ -171,6 +173,51 @@ def top_articles_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_top_articles_stream_job(spark, base_dir, run_folder(spark, "top_articles_stream"))
 
 
+def tick_count_job(work_dir: str, grace_ms: int = ticks.JOB_GRACE_MS) -> WindowedCountJob:
+    """Ticks per symbol in 60 s windows every 10 s, late ticks left out beyond the grace."""
+
+    def decode(fresh: DataFrame, side_output: Callable[[str], str]) -> DataFrame:
+        reason = ticks.tick_reason()
+        write_table(
+            fresh.where(reason.isNotNull()).select(
+                "key", "value", "topic", "partition", "offset", "timestamp", reason.alias("reason")
+            ),
+            side_output("quarantine"),
+        )
+        return ticks.valid_ticks(fresh)
+
+    def as_records(updates: DataFrame) -> DataFrame:
+        # Published like the exchange window topic: window start and count as text.
+        flat = ticks.flat_counts(updates.withColumnRenamed("views", "ticks"))
+        return flat.select(utf8_bytes("window_start").alias("key"), utf8_bytes("ticks").alias("value"))
+
+    return WindowedCountJob(
+        work_dir=work_dir,
+        partition_cols=RAW_PARTITION,
+        ts_col="ts",
+        window_ms=ticks.WINDOW_MS,
+        slide_ms=ticks.SLIDE_MS,
+        grace_ms=grace_ms,
+        key_cols=["symbol"],
+        prepare=decode,
+        publish_updates=as_records,
+    )
+
+
+def run_tick_counts(
+    spark: SparkSession, stream: DataFrame, work_dir: str, trigger_seconds: int | None = None
+) -> DataFrame:
+    job = tick_count_job(work_dir)
+    job.run(spark, stream, trigger_seconds)
+    return job.counts(spark).select("symbol", "window_start_ms", F.col("views").alias("ticks"))
+
+
+def stream_tick_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hopping tick counts (24 h grace) maintained over the tick stream, exactly once."""
+    stream = read_table_stream(spark, base_dir, "tick_records", max_files_per_trigger=1)
+    return run_tick_counts(spark, stream, run_folder(spark, "stream_tick_counts"))
+
+
 def run_watermark_counts(
     spark: SparkSession, stream: DataFrame, work_dir: str, trigger_seconds: int | None = None
 ) -> DataFrame:

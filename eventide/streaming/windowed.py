@@ -65,7 +65,10 @@ class WindowedCountJob:
     when ``None``); ``key_cols`` are grouping keys besides the window;
     ``prepare`` maps fresh raw rows of a batch to rows with those columns (for
     example by decoding); it gets a function that names a new folder for a
-    side output of the batch attempt.
+    side output of the batch attempt. With ``slide_ms`` windows hop: a record
+    lies in ``window_ms / slide_ms`` windows and counts in those still open at
+    its stream time. ``publish_updates`` turns each batch's changed totals
+    into records for a topic folder.
     """
 
     work_dir: str
@@ -73,6 +76,7 @@ class WindowedCountJob:
     ts_col: str
     window_ms: int
     grace_ms: int = 0
+    slide_ms: int | None = None
     key_cols: list[str] = field(default_factory=list)
     counted: Callable[[], Column] | None = None
     prepare: Callable[[DataFrame, Callable[[str], str]], DataFrame] | None = None
@@ -80,6 +84,7 @@ class WindowedCountJob:
     item_col: str | None = None
     publish_final: bool = False
     publish_topic_records: bool = False
+    publish_updates: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def marks_dir(self) -> str:
@@ -161,11 +166,8 @@ class WindowedCountJob:
         rows = self.prepare(fresh, lambda kind: ledger.path(kind, batch_id, attempt)) if self.prepare else fresh
         is_counted = self.counted() if self.counted is not None else F.lit(True)
         ts_ms = epoch_ms(self.ts_col)
-        counted = (
-            rows.where(is_counted)
-            .withColumn("ts_ms", ts_ms)
-            .withColumn("window_start_ms", floor_ms(ts_ms, self.window_ms))
-        )
+        step = self.slide_ms or self.window_ms
+        counted = rows.where(is_counted).withColumn("ts_ms", ts_ms).withColumn("window_start_ms", floor_ms(ts_ms, step))
         timed = with_stream_time(counted, self.partition_cols, "ts_ms", dedupe=False)
         stream_time = F.col("stream_time_ms")
         if marks is not None:
@@ -173,8 +175,14 @@ class WindowedCountJob:
                 marks.select(*self.partition_cols, F.col(MARK_STREAM_TIME).alias("_mark")), self.partition_cols, "left"
             )
             stream_time = F.greatest(stream_time, F.col("_mark"))
+        timed = timed.withColumn("_stream", stream_time)
+        if self.slide_ms:
+            hops = F.explode(F.sequence(F.lit(0), F.lit(self.window_ms // self.slide_ms - 1))).alias("_hop")
+            timed = timed.select("*", hops).withColumn(
+                "window_start_ms", F.col("window_start_ms") - F.col("_hop") * F.lit(self.slide_ms)
+            )
         window_end = F.col("window_start_ms") + F.lit(self.window_ms)
-        kept = timed.where(stream_time.isNull() | (window_end + F.lit(self.grace_ms) > stream_time))
+        kept = timed.where(F.col("_stream").isNull() | (window_end + F.lit(self.grace_ms) > F.col("_stream")))
 
         deltas = (
             kept.groupBy(*self.count_key)
@@ -193,6 +201,8 @@ class WindowedCountJob:
         )
         write_table(totals, ledger.path("updates", batch_id, attempt))
         updates = self._read_attempt(spark, "updates", batch_id, attempt)
+        if self.publish_updates is not None:
+            write_table(self.publish_updates(updates), ledger.path("topic", batch_id, attempt))
 
         if self.top_n:
             self._revise_top(spark, updates, buckets, batch_id, attempt)

@@ -63,6 +63,8 @@ CASES = [
     (streams.stream_top_articles_running, lateness.TOP_ARTICLES_REPLAY_SQL),
     (streams.stream_top_articles_final, streams.STREAM_TOP_ARTICLES_FINAL_SQL),
     (streams.stream_tagged_event_counts, streams.STREAM_TAGGED_EVENT_COUNTS_SQL),
+    (streams.stream_tick_counts, ticks.TICK_WINDOW_JOB_SQL),
+    (lateness.page_view_grace_sweep, lateness.PAGE_VIEW_GRACE_SWEEP_SQL),
 ]
 
 

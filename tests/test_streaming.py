@@ -168,3 +168,20 @@ def test_leftovers_of_an_uncommitted_attempt_are_ignored(spark):
     crashed.process(spark, second, 1)
     assert spark_rows(crashed.counts(spark)) == spark_rows(clean.counts(spark))
     assert spark_rows(crashed.latest_boards(spark)) == spark_rows(clean.latest_boards(spark))
+
+
+def test_tick_stream_in_slices_equals_batch(spark):
+    from eventide.plans.ticks import JOB_GRACE_MS, hopping_counts
+    from eventide.schemas import RAW_RECORDS
+    from eventide.streaming.jobs import tick_count_job
+
+    raw = read_table(spark, data_dir("odd"), "tick_records")
+    ranked = raw.withColumn("slice", F.ntile(3).over(Window.partitionBy("topic", "partition").orderBy("offset")))
+    folder = tempfile.mkdtemp(prefix="ticks-", dir="/tmp")
+    for i in range(1, 4):
+        ranked.where(F.col("slice") == i).drop("slice").coalesce(1).write.parquet(f"{folder}/ticks/slice={i}")
+    stream = spark.readStream.schema(RAW_RECORDS).option("maxFilesPerTrigger", "1").parquet(f"{folder}/ticks/*")
+    job = tick_count_job(tempfile.mkdtemp(prefix="job-", dir="/tmp"))
+    job.run(spark, stream)
+    got = job.counts(spark).select("symbol", "window_start_ms", F.col("views").alias("ticks"))
+    assert spark_rows(got) == spark_rows(hopping_counts(raw, JOB_GRACE_MS))
