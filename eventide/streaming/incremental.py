@@ -16,7 +16,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.streaming.state import committed_attempts, latest_version_path, new_attempt, path_exists, version_path
+from eventide.streaming.state import (
+    committed_attempt,
+    committed_attempts,
+    latest_version_path,
+    new_attempt,
+    path_exists,
+    version_path,
+)
 
 MARK_OFFSET = "mark_offset"
 MARK_STREAM_TIME = "mark_stream_time_ms"
@@ -122,7 +129,7 @@ class BatchLedger:
 
     def begin(self, batch_id: int) -> str | None:
         """A new attempt id, or None when the batch is already committed."""
-        return None if batch_id in self.committed() else new_attempt()
+        return None if committed_attempt(self.spark, self.commits_dir, batch_id) else new_attempt()
 
     def path(self, kind: str, batch_id: int, attempt: str) -> str:
         return batch_output(f"{self.root}/{kind}", batch_id, attempt)

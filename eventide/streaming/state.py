@@ -63,6 +63,15 @@ def committed_attempts(spark: SparkSession, state_dir: str) -> dict[int, str]:
     return found
 
 
+def committed_attempt(spark: SparkSession, state_dir: str, version: int) -> str | None:
+    """The committed attempt of one version, found with a single glob."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _filesystem(spark, state_dir)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/{VERSION_PREFIX}{version:09d}-*/_SUCCESS")
+    names = sorted(st.getPath().getParent().getName() for st in (fs.globStatus(pattern) or []))
+    return names[0].split("-", 1)[1] if names else None
+
+
 def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(committed_attempts(spark, state_dir))
 
@@ -73,7 +82,15 @@ def committed_path(spark: SparkSession, state_dir: str, version: int) -> str | N
 
 
 def latest_version_path(spark: SparkSession, state_dir: str, before: int | None = None) -> str | None:
-    """Path of the newest committed version, below ``before`` when given."""
+    """Path of the newest committed version, below ``before`` when given.
+
+    A step normally follows the one before it, so version ``before - 1`` is
+    probed first; only a gap falls back to listing every version.
+    """
+    if before is not None and before > 0:
+        attempt = committed_attempt(spark, state_dir, before - 1)
+        if attempt is not None:
+            return version_path(state_dir, before - 1, attempt)
     attempts = committed_attempts(spark, state_dir)
     versions = [v for v in sorted(attempts) if before is None or v < before]
     return version_path(state_dir, versions[-1], attempts[versions[-1]]) if versions else None
