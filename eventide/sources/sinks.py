@@ -1,4 +1,4 @@
-"""Writing results: tables, raw record folders and the console.
+"""Writing results: versioned tables and raw record folders.
 
 A raw record folder holds Parquet files in the column layout of Spark's Kafka
 source and sink (``key, value, topic, partition, offset, timestamp``), so a
@@ -10,6 +10,9 @@ removes data that is already there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.streaming.state import latest_version_path, next_version, version_path
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
@@ -32,15 +35,11 @@ def write_version(spark: SparkSession, df: DataFrame, table_root: str) -> DataFr
     The newest committed version is the table's current content, so a new run
     replaces the previous run's output without removing it.
     """
-    from eventide.streaming.state import next_version, version_path
-
     return write_and_read(spark, df, version_path(table_root, next_version(spark, table_root)))
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The newest committed version of a versioned table, or None."""
-    from eventide.streaming.state import latest_version_path
-
     path = latest_version_path(spark, table_root)
     return spark.read.parquet(path) if path else None
 
@@ -62,8 +61,6 @@ def publish_records(
     if fmt == "kafka":
         out = records.select("key", "value", *([c for c in ["partition"] if c in records.columns]))
         if "timestamp" in records.columns:
-            from pyspark.sql import functions as F
-
             out = records.select(
                 "key",
                 "value",

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.schemas import TABLE_SCHEMAS, check_columns
+from eventide.schemas import RAW_RECORDS, TABLE_SCHEMAS, check_columns
+from eventide.streaming.state import is_directory
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -41,8 +42,6 @@ def read_table_stream(
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    from eventide.streaming.state import is_directory
-
     path = table_path(base_dir, name)
     if is_directory(spark, path):
         return reader.load(path)
@@ -66,8 +65,6 @@ def read_records_stream(
     ticks). ``fmt="parquet"`` reads landed record files from ``folder`` in the
     same layout, every file from the start.
     """
-    from eventide.schemas import RAW_RECORDS
-
     if fmt == "kafka":
         reader = (
             spark.readStream.format("kafka").option("subscribe", topic).option("startingOffsets", starting)
