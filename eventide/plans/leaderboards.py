@@ -28,6 +28,7 @@ from eventide.streaming.state import latest_version_path
 TABLE = "leaderboard_records"
 TOPIC = "top-pages-per-industry"
 GROUP = ["industry", "window_start_ms"]
+STATE_DDL = "industry string, window_start_ms bigint, offset bigint, partition int, value binary, timestamp timestamp"
 OFFSET_CHUNK = 1 << 16
 VERSION_CHUNK = 1 << 12
 
@@ -111,7 +112,7 @@ def run_leaderboard_upsert(spark: SparkSession, batches: list[DataFrame], table_
         write_version(spark, merge_updates(read_current(spark, state_dir), batch), state_dir)
     state = read_current(spark, state_dir)
     if state is None:
-        state = merge_updates(None, batches[0].limit(0)) if batches else None
+        state = spark.createDataFrame([], STATE_DDL)
     return write_version(spark, current_boards(state), f"{table_dir}/current")
 
 
