@@ -267,6 +267,7 @@ class WindowedCountJob:
     # -- running ----------------------------------------------------------------------
 
     def run(self, spark: SparkSession, stream: DataFrame, trigger_seconds: int | None = None) -> None:
+        """Process what is available and stop, or with ``trigger_seconds`` run until stopped."""
         run_stream(
             stream,
             lambda batch, batch_id: self.process(spark, batch, batch_id),
@@ -274,6 +275,16 @@ class WindowedCountJob:
             trigger_seconds,
         )
 
+    def start(self, spark: SparkSession, stream: DataFrame, trigger_seconds: int = 10):
+        """Start a continuous query committing every ``trigger_seconds``; returns the query."""
+        return run_stream(
+            stream,
+            lambda batch, batch_id: self.process(spark, batch, batch_id),
+            f"{self.work_dir}/checkpoint",
+            trigger_seconds,
+            wait=False,
+        )
+
     # -- results ------------------------------------------------------------------------
 
     def counts(self, spark: SparkSession) -> DataFrame:

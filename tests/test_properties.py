@@ -128,3 +128,12 @@ def test_no_python_outside_the_avro_decoder(spark):
 def test_article_filter_reaches_the_scan(spark):
     plan = articles.article_filter(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "StringContains(flags,ARTICLE)" in plan
+
+
+def test_arrival_order_shuffles_the_rows_once(spark):
+    lines = _plan(lateness.page_view_late_audit(spark, data_dir("sf0.001"))).split("\n")
+    exchanges = [line for line in lines if "Exchange hashpartitioning(" in line]
+    # One exchange of the rows (shared by deduplication and the running maximum) and one of the chunk maxima.
+    assert len([line for line in exchanges if "_arrival_chunk" in line]) == 2
+    # Deduplication adds no exchange of its own on the log position.
+    assert not [line for line in exchanges if "offset" in line and "_arrival_chunk" not in line]

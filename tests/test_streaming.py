@@ -185,3 +185,15 @@ def test_tick_stream_in_slices_equals_batch(spark):
     job.run(spark, stream)
     got = job.counts(spark).select("symbol", "window_start_ms", F.col("views").alias("ticks"))
     assert spark_rows(got) == spark_rows(hopping_counts(raw, JOB_GRACE_MS))
+
+
+def test_continuous_query_with_processing_time_trigger(spark):
+    base = data_dir("sf0.001")
+    folder = _sliced_folder(spark, read_table(spark, base, "page_views"), 2)
+    job = article_count_job(tempfile.mkdtemp(prefix="job-", dir="/tmp"), top=100)
+    query = job.start(spark, _stream(spark, folder), trigger_seconds=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark_rows(job.counts(spark).select("industry", "window_start_ms", "page", "views")) == _expected(spark, base)
