@@ -71,3 +71,39 @@ def collect_ordered(
             out_col
         )
     )
+
+
+def rank_by_sort(
+    spark,
+    df: DataFrame,
+    group_cols: list[str],
+    landing: str,
+    count_col: str = "views",
+    item_col: str = "page",
+    rank_col: str = "rank",
+) -> DataFrame:
+    """Like :func:`rank_within`, for groups too large to sort in one task.
+
+    A global sort range-partitions the rows on ``(group, -count, item)`` with
+    sampled bounds, so one huge group is spread over many tasks. Each row
+    keeps the id Spark gives it in sorted order (sort partition in the high
+    bits, position in the low bits); the sorted rows are landed at
+    ``landing`` so the ids stay fixed. A row's rank is the number of rows of
+    its group in earlier sort partitions plus its position in its own, which
+    needs only a small per-(group, partition) table.
+    """
+    ordered = df.orderBy(*[F.col(c) for c in group_cols], F.col(count_col).desc(), F.col(item_col).asc())
+    ordered.withColumn("_sort_id", F.monotonically_increasing_id()).write.parquet(landing)
+    landed = spark.read.parquet(landing).withColumn("_sort_part", F.shiftright("_sort_id", 33))
+    parts = landed.groupBy(*group_cols, "_sort_part").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_sort_id").alias("_first")
+    )
+    earlier = Window.partitionBy(*group_cols).orderBy("_sort_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *group_cols, "_sort_part", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    return (
+        landed.join(offsets, [*group_cols, "_sort_part"])
+        .withColumn(rank_col, (F.col("_before") + F.col("_sort_id") - F.col("_first") + 1).cast("int"))
+        .drop("_sort_id", "_sort_part", "_first", "_before")
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import console_line, is_article
 from eventide.functions.time import DAY_MS, HOUR_MS, epoch_ms, floor_ms
-from eventide.operators.ranking import collect_ordered, rank_within, render_ranked, top_n
+from eventide.operators.ranking import collect_ordered, rank_by_sort, render_ranked, top_n
 from eventide.operators.records import distinct_records
 from eventide.schemas import PAGE_VIEWS, check_columns
 from eventide.session import checkpoint_base, run_folder
@@ -121,9 +121,14 @@ def industry_page_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ranked_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct rank of every page within its industry and hour."""
+    """Distinct rank of every page within its industry and hour.
+
+    Every page is ranked, so no top-N cut applies; the ranking runs as a
+    distributed sort, which splits an hour with very many pages over tasks.
+    """
     counts = article_counts(page_views(spark, base_dir))
-    return rank_within(counts, GROUP).select(*GROUP, "rank", "page", "views")
+    landing = f"{run_folder(spark, 'ranked_page_counts')}/sorted"
+    return rank_by_sort(spark, counts, GROUP, landing).select(*GROUP, "rank", "page", "views")
 
 
 def top_articles_ranked(spark: SparkSession, base_dir: str) -> DataFrame:

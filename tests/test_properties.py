@@ -137,3 +137,20 @@ def test_arrival_order_shuffles_the_rows_once(spark):
     assert len([line for line in exchanges if "_arrival_chunk" in line]) == 2
     # Deduplication adds no exchange of its own on the log position.
     assert not [line for line in exchanges if "offset" in line and "_arrival_chunk" not in line]
+
+
+def test_rank_by_sort_equals_window_rank_across_many_sort_partitions(spark):
+    import tempfile
+
+    from eventide.operators.ranking import rank_by_sort, rank_within
+
+    counts = articles.article_counts(page_views(spark, data_dir("odd"))).repartition(7)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        landing = tempfile.mkdtemp(prefix="rank-", dir="/tmp") + "/sorted"
+        by_sort = rank_by_sort(spark, counts, articles.GROUP, landing).select(*articles.GROUP, "rank", "page", "views")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    by_window = rank_within(counts, articles.GROUP).select(*articles.GROUP, "rank", "page", "views")
+    assert spark_rows(by_sort) == spark_rows(by_window)
