@@ -108,3 +108,16 @@ def bucket_folders(spark: SparkSession, root: str, batch_id: int, attempt: str)
     pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/bucket_ms=*/batch_id={batch_id}/attempt={attempt}")
     statuses = fs.globStatus(pattern) or []
     return sorted(int(st.getPath().getParent().getParent().getName().split("=", 1)[1]) for st in statuses)
+
+
+def buckets_with_other_batches(spark: SparkSession, root: str, buckets: list[int], batch_id: int) -> list[int]:
+    """The buckets among ``buckets`` that hold output of any batch other than ``batch_id``."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _filesystem(spark, root)
+    found = []
+    for bucket in buckets:
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/bucket_ms={bucket}/batch_id=*")
+        names = [st.getPath().getName() for st in (fs.globStatus(pattern) or [])]
+        if any(name != f"batch_id={batch_id}" for name in names):
+            found.append(bucket)
+    return found

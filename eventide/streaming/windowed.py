@@ -49,7 +49,7 @@ from eventide.streaming.incremental import (
     read_latest,
     run_stream,
 )
-from eventide.streaming.state import bucket_folders, path_exists, version_path
+from eventide.streaming.state import bucket_folders, buckets_with_other_batches, path_exists, version_path
 
 
 # State is laid out by day of window start so a batch reads only the days it touched.
@@ -191,11 +191,15 @@ class WindowedCountJob:
         )
         self._write_bucketed(deltas, "deltas", batch_id, attempt)
         buckets = bucket_folders(spark, f"{self.work_dir}/deltas", batch_id, attempt)
-        history = self._read_buckets(spark, "deltas", buckets, current)
-        touched = history.where((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
-
+        # Only days that earlier batches wrote into need their history read.
+        shared = buckets_with_other_batches(spark, f"{self.work_dir}/deltas", buckets, batch_id)
+        touched = self._read_buckets(spark, "deltas", buckets, current).where(
+            (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
+        )
+        history = self._read_buckets(spark, "deltas", shared, current).where(F.col("batch_id") < batch_id)
         totals = (
-            history.groupBy(*self.count_key)
+            touched.unionByName(history)
+            .groupBy(*self.count_key)
             .agg(F.sum("views").cast("long").alias("views"))
             .join(touched.select(*self.count_key), self.count_key, "left_semi")
         )
@@ -215,7 +219,8 @@ class WindowedCountJob:
     def _revise_top(self, spark: SparkSession, updates: DataFrame, buckets: list[int], batch_id: int, attempt: str) -> None:
         groups = self.group_cols
         ledger = self.ledger(spark)
-        stored = self._read_buckets(spark, "top", buckets, (batch_id, attempt)).where(F.col("batch_id") < batch_id)
+        shared = buckets_with_other_batches(spark, f"{self.work_dir}/top", buckets, batch_id)
+        stored = self._read_buckets(spark, "top", shared, (batch_id, attempt)).where(F.col("batch_id") < batch_id)
         stored = stored.join(updates.select(*groups).distinct(), groups, "left_semi")
         newest = stored.groupBy(*groups).agg(F.max("batch_id").alias("batch_id"))
         previous = stored.join(newest, [*groups, "batch_id"], "left_semi").select(*groups, self.item_col, "views")
