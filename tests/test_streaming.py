@@ -197,3 +197,31 @@ def test_continuous_query_with_processing_time_trigger(spark):
     finally:
         query.stop()
     assert spark_rows(job.counts(spark).select("industry", "window_start_ms", "page", "views")) == _expected(spark, base)
+
+
+def test_avro_ingest_resumes_without_loss_or_repeats(spark):
+    from eventide.operators.records import RAW_KEY
+    from eventide.plans.views import INGEST_COLUMNS, decode_views, registry, run_page_view_ingest, typed_views
+    from eventide.schemas import RAW_RECORDS
+
+    base = data_dir("odd")
+    raw = read_table(spark, base, "view_records")
+    schemas = registry(spark, base)
+    ranked = raw.withColumn("slice", F.ntile(3).over(Window.partitionBy("topic", "partition").orderBy("offset")))
+    folder = tempfile.mkdtemp(prefix="views-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+
+    def land(i):
+        ranked.where(F.col("slice") == i).drop("slice").coalesce(1).write.parquet(f"{folder}/records/slice={i}")
+
+    def stream():
+        return spark.readStream.schema(RAW_RECORDS).option("maxFilesPerTrigger", "1").parquet(f"{folder}/records/*")
+
+    land(1)
+    land(2)
+    run_page_view_ingest(spark, stream(), schemas, work)
+    land(3)
+    got = run_page_view_ingest(spark, stream(), schemas, work)
+    want = typed_views(decode_views(raw.dropDuplicates(RAW_KEY), schemas)).select(*INGEST_COLUMNS)
+    assert got.count() == got.dropDuplicates(["partition", "offset"]).count()
+    assert spark_rows(got) == spark_rows(want)
