@@ -122,16 +122,16 @@ def leaderboard_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_leaderboard_readback(
-    spark: SparkSession, base_dir: str, work_dir: str, print_updates: bool = True
+    spark: SparkSession, stream: DataFrame, work_dir: str, print_updates: bool = True
 ) -> DataFrame:
     """Stream the topic from its first record, print each update's line, keep the latest.
 
-    The stream reads every landed file from the start; each micro-batch prints
-    the lines of its valid updates and merges them into a versioned state
-    table, so a restart resumes from the checkpoint without reprinting
-    committed batches.
+    ``stream`` is any stream of raw leaderboard records read from the start
+    (a Kafka topic with ``startingOffsets=earliest`` or the landed files);
+    each micro-batch prints the lines of its valid updates and merges them
+    into a versioned state table, so a restart resumes from the checkpoint
+    without reprinting committed batches.
     """
-    stream = read_table_stream(spark, base_dir, TABLE)
     state_dir = f"{work_dir}/state"
     ledger = BatchLedger(spark, work_dir, state_dir)
 
@@ -174,7 +174,8 @@ def _latest_version(spark: SparkSession, state_dir: str, before: int | None) ->
 
 def leaderboard_readback_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest leaderboard per industry and hour as ``industry@start=pages`` lines."""
-    return run_leaderboard_readback(spark, base_dir, run_folder(spark, "leaderboard_readback"))
+    stream = read_table_stream(spark, base_dir, TABLE)
+    return run_leaderboard_readback(spark, stream, run_folder(spark, "leaderboard_readback"))
 
 
 def history(raw: DataFrame) -> DataFrame:

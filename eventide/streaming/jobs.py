@@ -155,23 +155,30 @@ def avro_article_job(work_dir: str, schemas: dict[int, dict]) -> WindowedCountJo
 
 
 def run_top_articles_stream_job(
-    spark: SparkSession, base_dir: str, work_dir: str, trigger_seconds: int | None = None
+    spark: SparkSession,
+    stream: DataFrame,
+    schemas: dict[int, dict],
+    work_dir: str,
+    trigger_seconds: int | None = None,
 ) -> DataFrame:
     """Decode raw Avro views, drop late articles, publish every leaderboard revision.
 
-    Run continuously with ``trigger_seconds=COMMIT_SECONDS`` to update results
-    every 10 seconds; revisions are also written as records keyed by industry
-    and window start under ``<work_dir>/topic``.
+    ``stream`` is any stream of raw records (a Kafka topic or landed record
+    files). Run continuously with ``trigger_seconds=COMMIT_SECONDS`` to update
+    results every 10 seconds; revisions are also written as records keyed by
+    industry and window start under ``<work_dir>/topic``.
     """
-    stream = read_table_stream(spark, base_dir, "view_records", max_files_per_trigger=1)
-    job = avro_article_job(work_dir, registry(spark, base_dir))
+    job = avro_article_job(work_dir, schemas)
     job.run(spark, stream, trigger_seconds)
     return job.latest_boards(spark)
 
 
 def top_articles_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final published state of the streaming top-articles job over raw Avro records."""
-    return run_top_articles_stream_job(spark, base_dir, run_folder(spark, "top_articles_stream"))
+    stream = read_table_stream(spark, base_dir, "view_records", max_files_per_trigger=1)
+    return run_top_articles_stream_job(
+        spark, stream, registry(spark, base_dir), run_folder(spark, "top_articles_stream")
+    )
 
 
 def tick_count_job(work_dir: str, grace_ms: int = ticks.JOB_GRACE_MS) -> WindowedCountJob:
