@@ -95,3 +95,15 @@ def test_label_of_the_late_record(spark):
     labels = {r.offset: r.label for r in audit_records(raw_records(spark, _late_record_rows())).collect()}
     assert labels[12] == "dropped"
     assert labels[0] == "on_time"
+
+
+def test_batch_leaderboard_checks_its_input_first(spark):
+    import pytest
+
+    from eventide.schemas import SchemaMismatch
+
+    views = page_views(spark, LEADERBOARD_RULES)
+    with pytest.raises(SchemaMismatch, match="missing column user"):
+        top_articles_batch(views.drop("user"))
+    with pytest.raises(SchemaMismatch, match="column offset is string"):
+        top_articles_batch(views.withColumn("offset", F.col("offset").cast("string")))
