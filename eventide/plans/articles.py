@@ -175,7 +175,7 @@ def industry_hourly_article_views(spark: SparkSession, base_dir: str) -> DataFra
     return counts.groupBy(*GROUP).agg(
         F.sum("views").alias("views"),
         F.count(F.lit(1)).alias("pages"),
-        (F.max("views") / F.sum("views")).alias("top_share"),
+        F.try_divide(F.max("views"), F.sum("views")).alias("top_share"),
     )
 
 

@@ -61,7 +61,7 @@ def page_view_late_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(F.col("label") == DROPPED, 1)).alias("dropped"),
     )
     total = F.col("on_time") + F.col("out_of_order") + F.col("dropped")
-    return summary.withColumn("drop_share", F.col("dropped") / total)
+    return summary.withColumn("drop_share", F.try_divide(F.col("dropped"), total))
 
 
 def dropped_views(views: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def grace_sweep(views: DataFrame, graces_ms: list[int]) -> DataFrame:
         "grace_ms",
         (F.col("articles") - F.col("dropped")).alias("kept"),
         "dropped",
-        (F.col("dropped") / F.col("articles")).alias("drop_share"),
+        F.try_divide(F.col("dropped"), F.col("articles")).alias("drop_share"),
     )
 
 

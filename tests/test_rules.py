@@ -107,3 +107,13 @@ def test_batch_leaderboard_checks_its_input_first(spark):
         top_articles_batch(views.drop("user"))
     with pytest.raises(SchemaMismatch, match="column offset is string"):
         top_articles_batch(views.withColumn("offset", F.col("offset").cast("string")))
+
+
+def test_empty_log_gives_empty_or_null_ratios(spark):
+    from eventide.plans.lateness import GRACE_SWEEP_MS, grace_sweep
+
+    empty = page_views(spark, [])
+    rows = grace_sweep(empty, GRACE_SWEEP_MS).collect()
+    assert len(rows) == len(GRACE_SWEEP_MS)
+    assert all(r.kept == 0 and r.dropped == 0 and r.drop_share is None for r in rows)
+    assert top_articles_batch(empty).count() == 0
