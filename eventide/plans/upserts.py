@@ -32,12 +32,27 @@ from eventide.streaming.state import committed_attempts, latest_version_path, ne
 KEY = ["industry", "window_start_ms", "page"]
 
 
-def _seen_positions(spark: SparkSession, table_dir: str, committed: dict[int, str]) -> DataFrame | None:
+def _seen_positions(
+    spark: SparkSession, table_dir: str, committed: dict[int, str], articles: DataFrame
+) -> DataFrame | None:
+    """Remembered positions that could collide with the slice.
+
+    The slice's offset range per log partition (one row per partition) becomes
+    a filter that Parquet applies to row-group statistics; positions are
+    stored sorted, so only row groups overlapping the slice are read.
+    """
     paths = [f"{table_dir}/seen/slice_id={n}/attempt={a}" for n, a in sorted(committed.items())]
     paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
         return None
-    return spark.read.schema("partition int, offset bigint").parquet(*paths)
+    ranges = articles.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    if not ranges:
+        return None
+    overlap = None
+    for r in ranges:
+        term = (F.col("partition") == r["partition"]) & F.col("offset").between(r["lo"], r["hi"])
+        overlap = term if overlap is None else overlap | term
+    return spark.read.schema("partition int, offset bigint").parquet(*paths).where(overlap)
 
 
 def merge_slice(spark: SparkSession, views: DataFrame, table_dir: str) -> DataFrame:
@@ -51,11 +66,14 @@ def merge_slice(spark: SparkSession, views: DataFrame, table_dir: str) -> DataFr
         .select("partition", "offset", "industry", "page", floor_ms(epoch_ms("ts"), HOUR_MS).alias("window_start_ms"))
         .dropDuplicates(["partition", "offset"])
     )
-    seen = _seen_positions(spark, table_dir, committed)
+    seen = _seen_positions(spark, table_dir, committed, articles)
     new = articles if seen is None else articles.join(seen, ["partition", "offset"], "left_anti")
     landed = write_and_read(spark, new, f"{table_dir}/staging/slice_id={slice_id}/attempt={attempt}")
 
-    write_table(landed.select("partition", "offset"), f"{table_dir}/seen/slice_id={slice_id}/attempt={attempt}")
+    write_table(
+        landed.select("partition", "offset").sortWithinPartitions("partition", "offset"),
+        f"{table_dir}/seen/slice_id={slice_id}/attempt={attempt}",
+    )
     delta = landed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("views"))
     previous = latest_version_path(spark, counts_dir)
     if previous:
