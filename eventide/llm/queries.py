@@ -16,6 +16,7 @@ from eventide.llm.jaccard import near_duplicates
 from eventide.llm.language import fit_languages, identify_languages
 from eventide.llm.mixing import byte_tokens, mix_sources
 from eventide.llm.nearest import nearest_neighbours
+from eventide.llm.repeats import remove_repeats
 from eventide.llm.sharding import assign_shards
 from eventide.llm.tokens import count_tokens
 from eventide.llm.urls import Rule, example_sites, filter_urls, fit_url_filter
@@ -87,3 +88,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = table(spark, base_dir, "documents")
     model = fit_languages(documents.where(~is_held_out()))
     return identify_languages(documents.withColumn("held_out", is_held_out()), model, keep=["doc_id", "held_out"])
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages that earlier documents hold."""
+    return remove_repeats(table(spark, base_dir, "documents"))
