@@ -24,8 +24,6 @@ from pyspark.sql import types as T
 
 from eventide.functions.binary import bytes_to_int, registry_header, utf8_bytes, varint, zigzag
 
-MAX_REGISTRY_ROWS = 10_000
-
 NULL_VALUE = "null_value"
 SHORT = "short"
 BAD_MAGIC = "bad_magic"
@@ -34,20 +32,9 @@ BAD_BODY = "bad_body"
 OK = "ok"
 
 
-class RegistryTooLarge(ValueError):
-    pass
-
-
 def load_registry(schemas: DataFrame, subject: str) -> dict[int, dict]:
     """``{schema_id: {"version": v, "fields": [(name, type), ...]}}`` for one subject."""
-    rows = (
-        schemas.where(F.col("subject") == subject)
-        .select("schema_id", "version", "schema")
-        .limit(MAX_REGISTRY_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise RegistryTooLarge(f"subject {subject} has more than {MAX_REGISTRY_ROWS} schema versions")
+    rows = schemas.where(F.col("subject") == subject).select("schema_id", "version", "schema").collect()
     registry = {}
     for row in rows:
         parsed = json.loads(row["schema"])

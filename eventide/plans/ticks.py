@@ -27,7 +27,7 @@ from eventide.functions.time import DAY_MS, MINUTE_MS, TEN_SECONDS_MS, epoch_ms,
 from eventide.operators.arrival import with_stream_time
 from eventide.operators.records import RAW_KEY, RAW_PARTITION, distinct_records
 from eventide.session import run_folder
-from eventide.sources.sinks import publish_and_read, publish_records, write_and_read, write_table
+from eventide.sources.sinks import publish_and_read, write_and_read, write_table
 from eventide.sources.tables import read_table
 
 TABLE = "tick_records"
@@ -35,7 +35,7 @@ WINDOW_MS = 60 * 1_000
 SLIDE_MS = TEN_SECONDS_MS
 WINDOWS_PER_TICK = WINDOW_MS // SLIDE_MS
 JOB_GRACE_MS = DAY_MS
-COUNTS_TOPIC = "exchange-windows"
+EXPORT_TOPIC = "exchange-ticks-export"
 RECORDS_TOPIC = "exchange-window-counts"
 
 
@@ -156,30 +156,6 @@ def flat_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def run_tick_window_job(spark: SparkSession, raw: DataFrame, out_dir: str, grace_ms: int = JOB_GRACE_MS) -> DataFrame:
-    """Decode, set malformed ticks aside, count with grace and publish text records.
-
-    Malformed records are found by a filter (no shuffle) and copies among
-    them removed on their log position; counting runs on the valid rows.
-    """
-    malformed = raw.where(tick_reason().isNotNull()).select(
-        "key", "value", "topic", "partition", "offset", "timestamp", tick_reason().alias("reason")
-    )
-    write_table(distinct_records(malformed, RAW_KEY), f"{out_dir}/quarantine")
-    counts = write_and_read(spark, hopping_counts(raw, grace_ms), f"{out_dir}/counts")
-    flat = flat_counts(counts)
-    publish_records(
-        flat.select(
-            utf8_bytes("window_start").alias("key"),
-            utf8_bytes("ticks").alias("value"),
-            F.lit(COUNTS_TOPIC).alias("topic"),
-        ),
-        f"{out_dir}/topic",
-        COUNTS_TOPIC,
-    )
-    return counts
-
-
 def export_ticks(ticks: DataFrame) -> DataFrame:
     """Typed ticks back to raw records: UTF-8 symbol key, 8-byte big-endian value, event time."""
     return ticks.select(
@@ -191,10 +167,12 @@ def export_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
-def tick_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hopping tick counts with a 24 h grace, published as text records."""
-    out = run_folder(spark, "tick_window_job")
-    return run_tick_window_job(spark, read_table(spark, base_dir, TABLE), out)
+def tick_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed ticks written back out as message records with their event time."""
+    typed = decode_ticks(distinct_records(read_table(spark, base_dir, TABLE), RAW_KEY)).where("reason is null")
+    target = f"{run_folder(spark, 'tick_export')}/{EXPORT_TOPIC}"
+    written = publish_and_read(spark, export_ticks(typed).withColumn("topic", F.lit(EXPORT_TOPIC)), target, EXPORT_TOPIC)
+    return written.select("partition", "offset", "key", "value", "timestamp")
 
 
 def tick_counts_flat(spark: SparkSession, base_dir: str) -> DataFrame:

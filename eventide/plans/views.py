@@ -19,7 +19,7 @@ from eventide.plans.articles import page_views
 from eventide.session import run_folder
 from eventide.sources.sinks import publish_and_read, write_and_read, write_table
 from eventide.sources.tables import read_table, read_table_stream
-from eventide.streaming.incremental import BatchLedger, advance_marks, fresh_records, read_latest, run_stream
+from eventide.streaming.incremental import BatchLedger, run_stream, unseen_records
 
 SUBJECT = "pageviews-value"
 TOPIC = "pageviews"
@@ -95,9 +95,9 @@ def run_page_view_ingest(
 ) -> DataFrame:
     """Stream raw records into typed views and a quarantine, exactly once.
 
-    Each micro-batch skips redeliveries (offsets at or below the partition's
-    mark), decodes, and rewrites its own output folders, so a retried batch or
-    a restart from the checkpoint neither loses nor repeats a record.
+    Each micro-batch skips the log positions that earlier ones took in, in
+    whatever order they arrive, and writes its own output folders, so a retried
+    batch or a restart from the checkpoint neither loses nor repeats a record.
     """
     ledger = BatchLedger(spark, work_dir, f"{work_dir}/marks")
 
@@ -105,14 +105,15 @@ def run_page_view_ingest(
         attempt = ledger.begin(batch_id)
         if attempt is None:
             return
-        marks = read_latest(spark, ledger.commits_dir, batch_id)
-        fresh = fresh_records(batch, marks, RAW_PARTITION)
+        seen = ledger.read("positions", "topic string, partition int, offset bigint") if ledger.committed() else None
+        fresh = unseen_records(batch, seen, RAW_PARTITION)
         # Both outputs come from one decoding pass over the batch.
         decoded = decode_views(fresh, schemas).persist()
         try:
             write_table(typed_views(decoded), ledger.path("views", batch_id, attempt))
             write_table(quarantined(decoded), ledger.path("quarantine", batch_id, attempt))
-            ledger.commit(batch_id, attempt, advance_marks(marks, decoded, RAW_PARTITION))
+            write_table(decoded.select(*RAW_PARTITION, "offset"), ledger.path("positions", batch_id, attempt))
+            ledger.commit(batch_id, attempt)
         finally:
             decoded.unpersist()
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.streaming.state import latest_version_path, next_version, version_path
+from eventide.streaming.state import latest_version_path, next_version, path_exists, version_path
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
@@ -56,7 +56,8 @@ def publish_records(
     ``fmt="kafka"`` writes to the topic on the brokers given in ``options``
     (the Kafka sink sets its own record time, so event time travels in a
     ``timestamp`` header); ``fmt="parquet"`` appends to the folder ``target``
-    in the raw record layout, keeping ``timestamp`` as a column.
+    in the raw record layout. Records without a position get offsets after the
+    folder's highest, in partition 0, and those without a time the current one.
     """
     if fmt == "kafka":
         out = records.select("key", "value", *([c for c in ["partition"] if c in records.columns]))
@@ -76,7 +77,12 @@ def publish_records(
             writer = writer.option(key, value)
         writer.save()
         return
-    write_table(records, target, mode="append")
+    added = {"topic": F.lit(topic), "timestamp": F.current_timestamp()}
+    if "offset" not in records.columns:
+        spark = records.sparkSession
+        last = spark.read.parquet(target).agg(F.max("offset")).first()[0] if path_exists(spark, target) else None
+        added |= {"partition": F.lit(0), "offset": F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)}
+    write_table(records.withColumns({c: v for c, v in added.items() if c not in records.columns}), target, mode="append")
 
 
 def publish_and_read(spark: SparkSession, records: DataFrame, target: str, topic: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Per log partition a job keeps a *mark*: the highest offset it has consumed
 and the stream time (largest counted event time) so far. A log delivers each
 partition in offset order, so a record at or below the mark is a
-redelivery and is skipped; copies inside one batch share a position and are
+redelivery: it is looked up among the consumed positions and skipped, and a job
+stops rather than lose one that was never seen; copies inside one batch share a position and are
 collapsed. Marks are one row per log partition and are stored as versioned
 state tables (see :mod:`eventide.streaming.state`), so a retried batch sees
 the same marks and produces the same output.
@@ -34,17 +35,46 @@ def read_latest(spark: SparkSession, state_dir: str, before: int | None = None)
     return spark.read.parquet(path) if path else None
 
 
-def fresh_records(batch: DataFrame, marks: DataFrame | None, partition_cols: list[str]) -> DataFrame:
+class OutOfOrderDelivery(RuntimeError):
+    """A record arrived after later ones of its log partition had been counted."""
+
+
+def unseen_records(batch: DataFrame, seen: DataFrame | None, partition_cols: list[str]) -> DataFrame:
+    """Rows whose log position isn't among the ``seen`` ones, one per position, in any order.
+
+    Only the positions within the batch's offset range are read.
+    """
+    position = [*partition_cols, "offset"]
+    distinct = batch.dropDuplicates(position)
+    if seen is None:
+        return distinct
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    return distinct.join(seen.where(F.col("offset").between(low, high)).select(*position), position, "left_anti")
+
+
+def fresh_records(
+    batch: DataFrame, marks: DataFrame | None, partition_cols: list[str], seen: DataFrame | None = None
+) -> DataFrame:
     """Rows above their partition's mark, one per log position.
 
-    ``marks`` has one row per log partition, so the join's small side is
-    bounded by the topic's partition count; AQE broadcasts it.
+    With the consumed positions ``seen``, a row at or below the mark must be a
+    redelivery of one of them; else ``OutOfOrderDelivery`` is raised, since the
+    order of its partition can no longer be replayed. ``marks`` has one row per
+    log partition, so the join's small side is bounded by the topic's partition
+    count; AQE broadcasts it.
     """
     distinct = batch.dropDuplicates([*partition_cols, "offset"])
     if marks is None:
         return distinct
     joined = distinct.join(marks.select(*partition_cols, MARK_OFFSET), partition_cols, "left")
-    return joined.where(F.col(MARK_OFFSET).isNull() | (F.col("offset") > F.col(MARK_OFFSET))).drop(MARK_OFFSET)
+    above = F.col(MARK_OFFSET).isNull() | (F.col("offset") > F.col(MARK_OFFSET))
+    if seen is not None:
+        below = joined.where(~above)
+        if not below.isEmpty() and not (lost := unseen_records(below, seen, partition_cols)).isEmpty():
+            row = lost.first()
+            where = ", ".join(f"{c}={row[c]}" for c in [*partition_cols, "offset"])
+            raise OutOfOrderDelivery(f"a record at {where} arrived after later ones of its partition")
+    return joined.where(above).drop(MARK_OFFSET)
 
 
 def advance_marks(

@@ -1,7 +1,8 @@
 """The streaming jobs: hourly counts, running and final leaderboards, tagged counts.
 
 Each job reads its table as a file stream (a Kafka source with the same
-columns works the same way), runs micro-batches through
+columns works the same way) and takes the backlog as one batch, since landed
+files need not follow the log's order. It runs micro-batches through
 :class:`~eventide.streaming.windowed.WindowedCountJob` and returns the result
 table derived from what the batches wrote. ``trigger_seconds=None`` processes
 what is available and stops; a number keeps the query running and commits at
@@ -24,7 +25,7 @@ from eventide.plans import ticks
 from eventide.plans.views import decode_views, quarantined, registry
 from eventide.session import run_folder
 from eventide.sources.sinks import write_table
-from eventide.sources.tables import read_table_stream
+from eventide.sources.tables import read_table, read_table_stream
 from eventide.streaming.incremental import BatchLedger, run_stream
 from eventide.streaming.windowed import WindowedCountJob
 
@@ -32,7 +33,9 @@ LEADERBOARD_SIZE = 100
 COMMIT_SECONDS = 10
 
 
-def article_count_job(work_dir: str, top: int | None = None, publish_final: bool = False) -> WindowedCountJob:
+def article_count_job(
+    work_dir: str, top: int | None = None, publish_final: bool = False, expected_partitions: int = 1
+) -> WindowedCountJob:
     """Hourly article counts per industry and page over the page-view stream."""
     return WindowedCountJob(
         work_dir=work_dir,
@@ -45,11 +48,12 @@ def article_count_job(work_dir: str, top: int | None = None, publish_final: bool
         top_n=top,
         item_col="page",
         publish_final=publish_final,
+        expected_partitions=expected_partitions,
     )
 
 
 def page_view_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table_stream(spark, base_dir, "page_views", max_files_per_trigger=1)
+    return read_table_stream(spark, base_dir, "page_views")
 
 
 def run_hourly_counts(spark: SparkSession, stream: DataFrame, work_dir: str, trigger_seconds: int | None = None) -> DataFrame:
@@ -90,16 +94,17 @@ def top_articles_update_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_final_leaderboard(
-    spark: SparkSession, stream: DataFrame, work_dir: str, trigger_seconds: int | None = None
+    spark: SparkSession, stream: DataFrame, work_dir: str, expected_partitions: int, trigger_seconds: int | None = None
 ) -> DataFrame:
-    job = article_count_job(work_dir, top=LEADERBOARD_SIZE, publish_final=True)
+    job = article_count_job(work_dir, LEADERBOARD_SIZE, True, expected_partitions)
     job.run(spark, stream, trigger_seconds)
     return job.final_boards(spark)
 
 
 def stream_top_articles_final(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each hourly leaderboard published once, when its hour has closed in every partition."""
-    return run_final_leaderboard(spark, page_view_stream(spark, base_dir), run_folder(spark, "top_articles_final"))
+    partitions = read_table(spark, base_dir, "page_views").where(is_article("flags")).select("partition").distinct().count()
+    return run_final_leaderboard(spark, page_view_stream(spark, base_dir), run_folder(spark, "top_articles_final"), partitions)
 
 
 def tagged_count_job(work_dir: str, grace_ms: int = 0) -> WindowedCountJob:
@@ -122,7 +127,7 @@ def run_tagged_event_counts(
 
 def stream_tagged_event_counts(spark: SparkSession, base_dir: str, grace_ms: int = 0) -> DataFrame:
     """Tagged events per 10 s window on a stream, late events dropped beyond the grace."""
-    stream = read_table_stream(spark, base_dir, "tagged_event_records", max_files_per_trigger=1)
+    stream = read_table_stream(spark, base_dir, "tagged_event_records")
     return run_tagged_event_counts(spark, stream, run_folder(spark, "stream_tagged_event_counts"), grace_ms)
 
 
@@ -175,7 +180,7 @@ def run_top_articles_stream_job(
 
 def top_articles_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final published state of the streaming top-articles job over raw Avro records."""
-    stream = read_table_stream(spark, base_dir, "view_records", max_files_per_trigger=1)
+    stream = read_table_stream(spark, base_dir, "view_records")
     return run_top_articles_stream_job(
         spark, stream, registry(spark, base_dir), run_folder(spark, "top_articles_stream")
     )
@@ -208,6 +213,7 @@ def tick_count_job(work_dir: str, grace_ms: int = ticks.JOB_GRACE_MS) -> Windowe
         grace_ms=grace_ms,
         key_cols=["symbol"],
         prepare=decode,
+        topic="tick-window-counts",
         publish_updates=as_records,
     )
 
@@ -222,7 +228,7 @@ def run_tick_counts(
 
 def stream_tick_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hopping tick counts (24 h grace) maintained over the tick stream, exactly once."""
-    stream = read_table_stream(spark, base_dir, "tick_records", max_files_per_trigger=1)
+    stream = read_table_stream(spark, base_dir, "tick_records")
     return run_tick_counts(spark, stream, run_folder(spark, "stream_tick_counts"))
 
 
@@ -239,8 +245,10 @@ def run_watermark_counts(
     counts = (
         stream.where(is_article("flags"))
         .withWatermark("ts", "0 seconds")
-        .dropDuplicates(["partition", "offset", "ts"])
-        .groupBy(F.window("ts", "1 hour").alias("w"), "industry", "page")
+        .withColumn("w", F.window("ts", "1 hour"))
+        # Copies are looked for within an open hour, so a late view of one still counts.
+        .dropDuplicates(["partition", "offset", "w"])
+        .groupBy("w", "industry", "page")
         .agg(F.count(F.lit(1)).alias("views"))
         .select(
             "industry",

@@ -40,7 +40,7 @@ from eventide.functions.time import DAY_MS, epoch_ms, floor_ms
 from eventide.operators.arrival import with_stream_time
 from eventide.operators.changelog import latest_per_key
 from eventide.operators.ranking import render_ranked, top_n
-from eventide.sources.sinks import write_table
+from eventide.sources.sinks import publish_records, write_table
 from eventide.streaming.incremental import (
     MARK_STREAM_TIME,
     BatchLedger,
@@ -68,7 +68,9 @@ class WindowedCountJob:
     side output of the batch attempt. With ``slide_ms`` windows hop: a record
     lies in ``window_ms / slide_ms`` windows and counts in those still open at
     its stream time. ``publish_updates`` turns each batch's changed totals
-    into records for a topic folder.
+    into records for a topic folder. ``publish_final`` needs to know how many log
+    partitions will bring counted records (``expected_partitions``): until each
+    of them has, no window is closed in all of them.
     """
 
     work_dir: str
@@ -83,7 +85,9 @@ class WindowedCountJob:
     top_n: int | None = None
     item_col: str | None = None
     publish_final: bool = False
+    expected_partitions: int = 1
     publish_topic_records: bool = False
+    topic: str = "updates"
     publish_updates: Callable[[DataFrame], DataFrame] | None = None
 
     @property
@@ -109,6 +113,7 @@ class WindowedCountJob:
         keys = [f"{k} string" for k in self.key_cols]
         groups = [f"{k} string" for k in self.group_cols[:-1]]
         columns = {
+            "positions": [*(f"{c} {'int' if c == 'partition' else 'string'}" for c in self.partition_cols), "offset bigint"],
             "deltas": [*keys, "window_start_ms bigint", "views bigint", "bucket_ms bigint"],
             "updates": [*keys, "window_start_ms bigint", "views bigint"],
             "top": [*groups, "window_start_ms bigint", f"{self.item_col} string", "views bigint", "rank int", "bucket_ms bigint"],
@@ -152,8 +157,11 @@ class WindowedCountJob:
         if attempt is None:
             return
         marks = read_latest(spark, self.marks_dir, batch_id)
-        fresh = fresh_records(batch, marks, self.partition_cols).persist()
+        ledger = self.ledger(spark)
+        seen = ledger.read("positions", self._ddl("positions")) if marks is not None else None
+        fresh = fresh_records(batch, marks, self.partition_cols, seen).persist()
         try:
+            write_table(fresh.select(*self.partition_cols, "offset"), ledger.path("positions", batch_id, attempt))
             self._process(spark, fresh, marks, batch_id, attempt)
         finally:
             fresh.unpersist()
@@ -206,7 +214,7 @@ class WindowedCountJob:
         write_table(totals, ledger.path("updates", batch_id, attempt))
         updates = self._read_attempt(spark, "updates", batch_id, attempt)
         if self.publish_updates is not None:
-            write_table(self.publish_updates(updates), ledger.path("topic", batch_id, attempt))
+            self._publish(self.publish_updates(updates), batch_id, attempt, spark)
 
         if self.top_n:
             self._revise_top(spark, updates, buckets, batch_id, attempt)
@@ -216,6 +224,11 @@ class WindowedCountJob:
             self._publish_closed(spark, new_marks, batch_id, attempt)
         ledger.commit(batch_id, attempt, new_marks)
 
+    def _publish(self, records: DataFrame, batch_id: int, attempt: str, spark: SparkSession) -> None:
+        """Write records in the raw layout; each batch is a partition of its own, so no position repeats."""
+        records = records.withColumn("partition", F.lit(batch_id))
+        publish_records(records, self.ledger(spark).path("topic", batch_id, attempt), self.topic)
+
     def _revise_top(self, spark: SparkSession, updates: DataFrame, buckets: list[int], batch_id: int, attempt: str) -> None:
         groups = self.group_cols
         ledger = self.ledger(spark)
@@ -236,16 +249,16 @@ class WindowedCountJob:
         write_table(render_ranked(stored_top, groups, self.item_col), ledger.path("boards", batch_id, attempt))
         if self.publish_topic_records:
             written = self._read_attempt(spark, "boards", batch_id, attempt)
-            write_table(
-                written.select(
-                    windowed_key(groups[0], "window_start_ms").alias("key"), utf8_bytes("pages").alias("value")
-                ),
-                ledger.path("topic", batch_id, attempt),
+            records = written.select(
+                windowed_key(groups[0], "window_start_ms").alias("key"), utf8_bytes("pages").alias("value")
             )
+            self._publish(records, batch_id, attempt, spark)
 
     def _publish_closed(self, spark: SparkSession, marks: DataFrame, batch_id: int, attempt: str) -> None:
         """Publish, once, leaderboards of windows closed in every partition."""
-        low = marks.where(F.col(MARK_STREAM_TIME).isNotNull()).agg(F.min(MARK_STREAM_TIME)).first()[0]
+        started, low = marks.agg(F.count(MARK_STREAM_TIME), F.min(MARK_STREAM_TIME)).first()
+        if started < self.expected_partitions:
+            low = None
         previous = read_latest(spark, self.published_dir, batch_id)
         through = previous.first()["through_ms"] if previous is not None else None
         new_through = through if low is None else (low if through is None else max(through, low))
@@ -254,10 +267,14 @@ class WindowedCountJob:
             closing = window_end <= F.lit(new_through)
             if through is not None:
                 closing = closing & (window_end > F.lit(through))
+            days = [F.col("bucket_ms") <= floor_ms(F.lit(new_through), BUCKET_MS)]
+            if through is not None:
+                days.append(F.col("bucket_ms") >= floor_ms(F.lit(through - self.window_ms), BUCKET_MS))
+            deltas = self.ledger(spark).read("deltas", self._ddl("deltas"), (batch_id, attempt))
+            for day in days:
+                deltas = deltas.where(day)
             counts = (
-                self.ledger(spark)
-                .read("deltas", self._ddl("deltas"), (batch_id, attempt))
-                .where(closing)
+                deltas.where(closing)
                 .groupBy(*self.count_key)
                 .agg(F.sum("views").cast("long").alias("views"))
             )

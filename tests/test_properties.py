@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir, spark_rows
+from table_checks import data_dir, spark_rows
 from pyspark.sql import functions as F
 
 from eventide.operators.records import RAW_KEY
@@ -68,18 +68,19 @@ def test_ingest_and_quarantine_cover_every_record_once(spark):
 def test_approximate_counts_stay_in_bounds(spark):
     base = data_dir("odd")
     exact = {(r.industry, r.window_start_ms, r.page): r.views for r in articles.hourly_page_counts(spark, base).collect()}
-    totals: dict = {}
-    for (industry, start, _), c in exact.items():
-        totals[(industry, start)] = totals.get((industry, start), 0) + c
     est = {(r.industry, r.window_start_ms, r.page): r.views_est for r in approx.approx_hourly_page_counts(spark, base).collect()}
-    assert set(est) == set(exact)
-    assert all(est[k] >= c for k, c in exact.items())
-    over = sum(est[k] > c + 0.001 * totals[k[:2]] for k, c in exact.items())
-    assert over <= 0.01 * len(exact)
-    top = approx.approx_top_articles(spark, base).collect()
-    for r in top:
-        c = exact[(r.industry, r.window_start_ms, r.page)]
-        assert c <= r.views_est <= c + 0.001 * totals[(r.industry, r.window_start_ms)]
+    assert est == exact
+
+
+def test_approximate_top_lists_every_group_and_required_page(spark):
+    base = data_dir("odd")
+    counts = {}
+    for r in articles.hourly_page_counts(spark, base).collect():
+        counts.setdefault((r.industry, r.window_start_ms), []).append((-r.views, r.page))
+    top = {}
+    for r in sorted(approx.approx_top(page_views(spark, base), 3).collect(), key=lambda r: r["rank"]):
+        top.setdefault((r.industry, r.window_start_ms), []).append((-r.views_est, r.page))
+    assert top == {group: sorted(pages)[:3] for group, pages in counts.items()}
 
 
 def test_distinct_page_estimates_within_five_percent(spark):
@@ -90,18 +91,6 @@ def test_distinct_page_estimates_within_five_percent(spark):
     assert all(abs(est[k] - v) <= 0.05 * v for k, v in exact.items())
 
 
-def test_misra_gries_bound_with_few_counters(spark):
-    base = data_dir("odd")
-    views_df = page_views(spark, base)
-    exact = {(r.industry, r.window_start_ms, r.page): r.views for r in articles.hourly_page_counts(spark, base).collect()}
-    totals: dict = {}
-    for (industry, start, _), c in exact.items():
-        totals[(industry, start)] = totals.get((industry, start), 0) + c
-    for r in approx.approx_top(views_df, n=2, k=2).collect():
-        c = exact[(r.industry, r.window_start_ms, r.page)]
-        assert c <= r.views_est <= c + totals[(r.industry, r.window_start_ms)] / 3
-
-
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

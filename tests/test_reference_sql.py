@@ -6,7 +6,7 @@ Runs on the smallest scale and on the odd copy (nulls, copies, repeated keys).
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, data_dir, duck
+from table_checks import assert_same, data_dir, duck
 
 from eventide.plans import articles, changelog, lateness, leaderboards, tagged, ticks, upserts, views
 from eventide.streaming import jobs as streams
@@ -41,7 +41,6 @@ CASES = [
     (ticks.tick_ingest_job, ticks.TICK_INGEST_JOB_SQL),
     (ticks.tick_hopping_counts, ticks.TICK_HOPPING_COUNTS_SQL),
     (ticks.tick_hopping_counts_grace, ticks.TICK_HOPPING_COUNTS_GRACE_SQL),
-    (ticks.tick_window_job, ticks.TICK_WINDOW_JOB_SQL),
     (ticks.tick_counts_flat, ticks.TICK_COUNTS_FLAT_SQL),
     (ticks.tick_window_records, ticks.TICK_WINDOW_RECORDS_SQL),
     (ticks.tick_late_audit, ticks.TICK_LATE_AUDIT_SQL),

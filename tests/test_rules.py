@@ -64,14 +64,12 @@ def test_strings_compare_exactly(spark):
 
 
 def test_hopping_windows_cover_six_slides(spark):
-    rows = [
-        (0, n, T0 + n * 1000 + 200, b"VOD.L" if n % 2 == 0 else b"BP.L", be_long(100 + n)) for n in range(120)
-    ]
+    # Made-up ticks: one symbol ticks every second of a minute, the other once.
+    rows = [(0, n, T0 + n * 1000, b"TIDE", be_long(7)) for n in range(60)] + [(0, 60, T0 + 65_000, b"REEF", be_long(9))]
     counts = hopping_counts(raw_records(spark, rows))
-    for symbol in ["VOD.L", "BP.L"]:
-        got = sorted((r.window_start_ms, r.ticks) for r in counts.where(F.col("symbol") == symbol).collect())
-        assert [w for w, _ in got] == [T0 - 50_000 + 10_000 * i for i in range(17)]
-        assert [c for _, c in got] == [5, 10, 15, 20, 25, 30, 30, 30, 30, 30, 30, 30, 25, 20, 15, 10, 5]
+    got = {(r.symbol, (r.window_start_ms - T0) // 1000): r.ticks for r in counts.collect()}
+    tide = {("TIDE", start): 60 - abs(start) for start in range(-50, 60, 10)}
+    assert got == tide | {("REEF", start): 1 for start in range(10, 70, 10)}
 
 
 def _late_record_rows():

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import time
 
-from conftest import data_dir, spark_rows
+import pytest
+from table_checks import data_dir, spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from eventide.plans.articles import article_counts, leaderboard
 from eventide.schemas import PAGE_VIEWS
 from eventide.sources.tables import read_table
 from eventide.streaming.jobs import article_count_job
-from eventide.streaming.incremental import fresh_records
+from eventide.streaming.incremental import OutOfOrderDelivery, fresh_records
 
 
 def _slices(views, slices: int):
@@ -124,13 +126,63 @@ def test_avro_stream_leaderboard_equals_decode_then_replay(spark):
     assert spark_rows(top_articles_stream_job(spark, base)) == expected
 
 
-def test_watermark_counts_never_exceed_all_counts(spark):
-    from eventide.streaming.jobs import stream_late_drop_watermark
+def _land_views(spark, batches):
+    """Made-up article views ``(partition, offset, minute, page)``, one file per batch."""
+    folder = tempfile.mkdtemp(prefix="views-", dir="/tmp")
+    for i, rows in enumerate(batches):
+        made = spark.createDataFrame(rows, "partition int, offset long, minute long, page string").select(
+            "partition", "offset", F.timestamp_millis(F.lit(1_738_540_800_000) + F.col("minute") * 60_000).alias("ts"),
+            F.lit("u").alias("user"), "page", F.lit("media").alias("industry"), F.lit("ARTICLE").alias("flags"),
+        )
+        made.coalesce(1).write.parquet(f"{folder}/page_views/slice={i:03d}")
+        time.sleep(0.05)  # the file stream takes older files first
+    return folder
+
+
+def test_watermark_keeps_late_views_of_open_hours_only(spark):
+    from eventide.streaming.jobs import run_watermark_counts
+
+    folder = _land_views(spark, [[(0, 1, 40, "/a")], [(0, 2, 20, "/a"), (0, 3, 130, "/b")], [(0, 4, 125, "/b")], [(0, 5, 50, "/a")]])
+    got = run_watermark_counts(spark, _stream(spark, folder), tempfile.mkdtemp(prefix="job-", dir="/tmp"))
+    assert {r.page: r.views for r in got.collect()} == {"/a": 2, "/b": 2}
+
+
+def test_final_boards_wait_for_every_partition(spark):
+    from eventide.streaming.jobs import run_final_leaderboard
+
+    folder = _land_views(spark, [[(0, 1, 5, "/a"), (0, 2, 70, "/c")], [(1, 1, 6, "/b"), (1, 2, 7, "/b"), (1, 3, 80, "/d")]])
+    got = run_final_leaderboard(spark, _stream(spark, folder), tempfile.mkdtemp(prefix="job-", dir="/tmp"), 2)
+    assert [r.pages for r in got.collect()] == ["/b\n/a\n"]
 
-    base = data_dir("odd")
-    full = {(r.industry, r.window_start_ms, r.page): r.views for r in article_counts(read_table(spark, base, "page_views")).collect()}
-    got = stream_late_drop_watermark(spark, base).collect()
-    assert got and all(r.views <= full[(r.industry, r.window_start_ms, r.page)] for r in got)
+
+def test_tables_of_many_unordered_files_equal_the_replay(spark):
+    from eventide.plans.lateness import hourly_page_counts_no_grace, top_articles_replay
+    from eventide.plans.ticks import JOB_GRACE_MS, hopping_counts
+    from eventide.plans.views import INGEST_COLUMNS, page_view_ingest_job, decode_views, registry, typed_views
+    from eventide.operators.records import RAW_KEY
+    from eventide.streaming import jobs
+
+    base, folder = data_dir("odd"), tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    for name in ("page_views", "tick_records", "tagged_event_records", "view_records", "avro_schemas"):
+        whole = spark.read.parquet(f"{base}/{name}.parquet")
+        whole.repartition(5, F.rand(7)).write.parquet(f"{folder}/{name}.parquet")
+    assert spark_rows(jobs.stream_hourly_counts(spark, folder)) == spark_rows(hourly_page_counts_no_grace(spark, base))
+    assert spark_rows(jobs.stream_top_articles_running(spark, folder)) == spark_rows(top_articles_replay(spark, base))
+    assert spark_rows(jobs.stream_tagged_event_counts(spark, folder)) == spark_rows(jobs.stream_tagged_event_counts(spark, base))
+    assert spark_rows(jobs.stream_top_articles_final(spark, folder)) == spark_rows(jobs.stream_top_articles_final(spark, base))
+    ticks = hopping_counts(read_table(spark, base, "tick_records"), JOB_GRACE_MS)
+    assert spark_rows(jobs.stream_tick_counts(spark, folder)) == spark_rows(ticks.select("symbol", "window_start_ms", "ticks"))
+    decoded = decode_views(read_table(spark, base, "view_records").dropDuplicates(RAW_KEY), registry(spark, base))
+    assert spark_rows(page_view_ingest_job(spark, folder)) == spark_rows(typed_views(decoded).select(*INGEST_COLUMNS))
+
+
+def test_unseen_record_below_the_mark_stops_the_job(spark):
+    views = read_table(spark, data_dir("odd"), "page_views")
+    first, second = _slices(views, 2)
+    job = article_count_job(tempfile.mkdtemp(prefix="job-", dir="/tmp"))
+    job.process(spark, second, 0)
+    with pytest.raises(OutOfOrderDelivery):
+        job.process(spark, first, 1)
 
 
 def test_record_folder_stream_and_tick_export_round_trip(spark):
@@ -217,10 +269,10 @@ def test_avro_ingest_resumes_without_loss_or_repeats(spark):
     def stream():
         return spark.readStream.schema(RAW_RECORDS).option("maxFilesPerTrigger", "1").parquet(f"{folder}/records/*")
 
+    land(3)
     land(1)
-    land(2)
     run_page_view_ingest(spark, stream(), schemas, work)
-    land(3)
+    land(2)
     got = run_page_view_ingest(spark, stream(), schemas, work)
     want = typed_views(decode_views(raw.dropDuplicates(RAW_KEY), schemas)).select(*INGEST_COLUMNS)
     assert got.count() == got.dropDuplicates(["partition", "offset"]).count()
