@@ -159,8 +159,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, key
     def describe(with_signatures: bool):
         def kernel(data, offsets):
             hashes, bounds = shingles(data, offsets, words)
-            values = signatures(hashes, bounds, percent) if with_signatures else (hashes, bounds)
-            return np.diff(bounds), set_ids(hashes, bounds).view(np.int64), list_array(values[0].view(np.int64), values[1])
+            ids = set_ids(hashes, bounds)
+            values, ends = hashes, bounds
+            if with_signatures:
+                values, ends = signatures(hashes, bounds, percent)
+                # Of equal sets in a chunk one is signed, so copies don't pile up in its buckets.
+                signed = np.isin(np.arange(len(ids)), np.unique(ids, return_index=True)[1])
+                values, ends = values[np.repeat(signed, np.diff(ends))], np.concatenate(([0], np.cumsum(np.diff(ends) * signed)))
+            return np.diff(bounds), ids.view(np.int64), list_array(values.view(np.int64), ends)
 
         return lambda: kernel
 
@@ -171,8 +177,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, key
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"))
     sets = write_and_read(spark, sets, f"{folder}/distinct")
 
-    signed = described.where("n_shingles > 0").join(sets, ["set_id", "key"], "left_semi")
-    signed = signed.select("set_id", F.explode("signatures").alias("signature"))
+    signed = described.select("set_id", F.explode("signatures").alias("signature"))
     # Members of a signature's bucket hang on its smallest set: enough to form the candidate groups.
     hub = F.expr("min(set_id) over (partition by signature)")
     grouped = connected_components(signed.withColumn("hub", hub).where("hub != set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")))
