@@ -154,30 +154,33 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, key
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "near-duplicates")
-    longs = [StructField(n, LongType()) for n in ("n_shingles", "set_id")]
-
-    def describe(with_signatures: bool):
-        def kernel(data, offsets):
-            hashes, bounds = shingles(data, offsets, words)
-            ids = set_ids(hashes, bounds)
-            values, ends = hashes, bounds
-            if with_signatures:
-                values, ends = signatures(hashes, bounds, percent)
-                # Of equal sets in a chunk one is signed, so copies don't pile up in its buckets.
-                signed = np.isin(np.arange(len(ids)), np.unique(ids, return_index=True)[1])
-                values, ends = values[np.repeat(signed, np.diff(ends))], np.concatenate(([0], np.cumsum(np.diff(ends) * signed)))
-            return np.diff(bounds), ids.view(np.int64), list_array(values.view(np.int64), ends)
-
-        return lambda: kernel
-
-    described = map_texts(
-        documents.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", ["key"], [*longs, StructField("signatures", ArrayType(LongType()))], describe(True)
-    )
-    described = write_and_read(spark, described, f"{folder}/sets")
+    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    number = {n: StructField(n, LongType()) for n in ("n_shingles", "set_id")}
+
+    def describe(data, offsets):
+        hashes, bounds = shingles(data, offsets, words)
+        return np.diff(bounds), set_ids(hashes, bounds).view(np.int64)
+
+    def sign(data, offsets):
+        hashes, bounds = shingles(data, offsets, words)
+        ids = set_ids(hashes, bounds)
+        values, ends = signatures(hashes, bounds, percent)
+        # Of equal sets in a chunk one is signed, so copies don't pile up in its buckets.
+        signed = np.isin(np.arange(len(ids)), np.unique(ids, return_index=True)[1])
+        size = np.diff(ends)
+        return ids.view(np.int64), list_array(values[np.repeat(signed, size)].view(np.int64), np.concatenate(([0], np.cumsum(size * signed))))
+
+    def list_elements(data, offsets):
+        hashes, bounds = shingles(data, offsets, words)
+        return set_ids(hashes, bounds).view(np.int64), list_array(hashes.view(np.int64), bounds)
+
+    described = write_and_read(spark, map_texts(texts, "text", ["key"], [*number.values()], lambda: describe), f"{folder}/sets")
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"))
     sets = write_and_read(spark, sets, f"{folder}/distinct")
 
-    signed = described.select("set_id", F.explode("signatures").alias("signature"))
+    # Hashing the texts again costs less than storing every signature.
+    signed = map_texts(texts, "text", [], [number["set_id"], StructField("signatures", ArrayType(LongType()))], lambda: sign)
+    signed = signed.select("set_id", F.explode("signatures").alias("signature"))
     # Members of a signature's bucket hang on its smallest set: enough to form the candidate groups.
     hub = F.expr("min(set_id) over (partition by signature)")
     grouped = connected_components(signed.withColumn("hub", hub).where("hub != set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")))
@@ -186,9 +189,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, key
     # At most 24 blocks until they hold 4,096 members each; more blocks beyond.
     blocks = F.greatest(F.least(F.ceil(F.col("members") / GROUP_BLOCK), F.lit(24)), F.ceil(F.col("members") / 4096)).cast("int")
     members = grouped.join(members.withColumn("blocks", blocks), "component").join(sets.withColumnRenamed("set_id", "node"), "node")
-    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(members.select("key").distinct(), "key", "left_semi")
-    contents = map_texts(texts, "text", ["key"], [*longs, StructField("elements", ArrayType(LongType()))], describe(False))
-    contents = contents.select("key", F.col("set_id").alias("node"), "elements")
+    wanted = texts.join(members.select("key").distinct(), "key", "left_semi")
+    contents = map_texts(wanted, "text", ["key"], [number["set_id"], StructField("elements", ArrayType(LongType()))], lambda: list_elements)
+    contents = contents.withColumnRenamed("set_id", "node")
     pairs = (
         members.join(contents, ["key", "node"])
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
