@@ -15,6 +15,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from eventide.llm.urls import url_parts
+from eventide.session import run_folder
+from eventide.sources.sinks import write_and_read
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""", re.S
@@ -249,6 +251,8 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", keep:
         )
         .where(F.size("template") > 0)
     )
+    # Once written, its size is known: Spark broadcasts a small table, and pages stay where they are.
+    templates = write_and_read(pages.sparkSession, templates, f"{run_folder(pages.sparkSession, 'wrappers')}/templates")
     joined = pages.withColumn("_host", host).join(templates.withColumnRenamed("host", "_host").withColumnRenamed("template", "_template"), "_host", "left")
     schema = StructType([*(pages.schema[c] for c in keep), StructField("text", StringType()), StructField("n_chars", LongType())])
 
