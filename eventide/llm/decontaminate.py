@@ -47,11 +47,16 @@ class Tokens:
     bounds: np.ndarray
 
 
-def _lower(data: np.ndarray) -> np.ndarray:
-    """Lower case of A-Z and of the capital letters À to Þ."""
+def _capitals(data: np.ndarray) -> np.ndarray:
+    """Whether a capital letter, A to Z or À to Þ, starts at each byte."""
+    out = UPPER[data]
+    out[:-1] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    return out
+
+
+def _lower(data: np.ndarray, capitals: np.ndarray) -> np.ndarray:
     out = LOWER[data]
-    latin = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
-    out[latin] += 0x20
+    out[np.flatnonzero(capitals & (data == 0xC3)) + 1] += 0x20
     return out
 
 
@@ -75,18 +80,19 @@ def canonical(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     bounds = np.searchsorted(owner, np.arange(len(offsets)))
     if not len(starts):
         return Tokens(np.empty(0, U64), np.empty(0, U64), bounds)
-    exact = span_hashes(prefix_sums(_lower(data)), starts, ends)
+    capitals = _capitals(data)
+    exact = span_hashes(prefix_sums(_lower(data, capitals)), starts, ends)
     digits = np.concatenate(([0], np.cumsum(DIGIT[data])))
     stops = np.concatenate(([0], np.cumsum(SENTENCE_END[data])))
     before = np.concatenate(([0], ends[:-1]))
     opens = np.concatenate(([True], owner[1:] != owner[:-1])) | (stops[starts] > stops[before])
-    second = data[np.minimum(starts + 1, len(data) - 1)]
-    capital = (UPPER[data[starts]] & ~UPPER[second]) | ((data[starts] == 0xC3) & (second >= 0x80) & (second <= 0x9E))
+    second = starts + np.where(data[starts] == 0xC3, 2, 1)
+    capital = capitals[starts] & (second < ends) & ~capitals[np.minimum(second, len(data) - 1)]
     number = digits[ends] > digits[starts]
     follows = np.concatenate(([False], number[:-1] & (owner[1:] == owner[:-1])))
     unit = follows & ~number
     unit[unit] = np.isin(exact[unit], UNIT_HASHES)
-    name = capital & ~opens & ~number & ~unit & (ends - starts > 1)
+    name = capital & ~opens & ~number & ~unit
     template = np.select([number, unit, name], [NUMBER, UNIT, NAME], exact)
     return Tokens(template, exact, bounds)
 

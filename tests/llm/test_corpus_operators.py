@@ -208,6 +208,13 @@ def test_leaks_with_other_values_are_found(spark):
     assert all(not r.leaks for r in find_leaks(documents(spark, texts), items.limit(0)).collect())
 
 
+def test_leaks_in_capitals_are_found(spark):
+    item = "La mer était calme, où élan ému et épée usée dormaient à côté du vieux port éteint"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = find_leaks(documents(spark, [f"VOILÀ {item.upper()} ET PUIS", f"Voilà {item.lower()}", "LA MER"]), items).collect()
+    assert {r.doc_id: len(r.leaks) for r in got} == {0: 1, 1: 1, 2: 0}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, ["a"]).limit(0)
     assert near_duplicates(none).count() == 0
