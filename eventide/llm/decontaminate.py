@@ -98,7 +98,11 @@ def canonical(data: np.ndarray, offsets: np.ndarray) -> Tokens:
 
 
 def windows(tokens: Tokens, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows of ``size`` tokens that lie within one text, and their first tokens."""
+    """Hashes of all windows of ``size`` tokens that lie within one text, and their first tokens.
+
+    Each window comes by its template and by its exact words, as names go
+    unnoticed in a text without capitals.
+    """
     n = len(tokens.template) - size + 1
     if n <= 0:
         return np.empty(0, U64), np.empty(0, np.int64)
@@ -112,7 +116,8 @@ def windows(tokens: Tokens, size: int) -> tuple[np.ndarray, np.ndarray]:
     at = np.arange(n)
     text = np.searchsorted(tokens.bounds, at, "right") - 1
     inside = at + size <= tokens.bounds[text + 1]
-    return mix(np.where(plain, total, exact))[inside], at[inside]
+    template = mix(np.where(plain, total, exact))[inside]
+    return np.concatenate((template, mix(exact[inside]))), np.tile(at[inside], 2)
 
 
 @dataclass(frozen=True)
@@ -161,6 +166,9 @@ def find_items(index: BenchmarkIndex, data: np.ndarray, offsets: np.ndarray, lea
         # Matches along one diagonal, token after token, make a run.
         order = np.lexsort((at, at - place))
         at, place = at[order], place[order]
+        fresh = np.ones(len(at), bool)
+        fresh[1:] = (np.diff(at) != 0) | (np.diff(place) != 0)
+        at, place = at[fresh], place[fresh]
         item = np.searchsorted(index.tokens.bounds, place, "right") - 1
         text = np.searchsorted(tokens.bounds, at, "right") - 1
         new = np.ones(len(at), bool)
@@ -192,6 +200,7 @@ def find_leaks(
 
     A text holds an item if ``least_tokens`` template tokens in a row, or all of
     a shorter item, agree and their placeholders were replaced consistently.
+    The same words in other case agree as well.
     ``start`` and ``tokens`` give the longest such run. Null and empty texts hold
     nothing, and null or empty items are held by nothing. ``keep`` names the
     columns to keep, all by default; documents are read in place, never

@@ -204,12 +204,12 @@ def test_leaks_with_other_values_are_found(spark):
         "If Tom has some pears", "", None, item.lower().replace("tom", "he"),
     ]
     got = find_leaks(documents(spark, texts), items).collect()
-    assert {r.doc_id: [x.item_id for x in r.leaks] for r in got} == {0: [7], 1: [7], 2: [], 3: [], 4: [], 5: [], 6: []}
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in got} == {0: [7], 1: [7], 2: [], 3: [], 4: [], 5: [], 6: [7]}
     assert all(not r.leaks for r in find_leaks(documents(spark, texts), items.limit(0)).collect())
 
 
 def test_leaks_in_capitals_are_found(spark):
-    item = "La mer était calme, où élan ému et épée usée dormaient à côté du vieux port éteint"
+    item = "La mer était calme, où Élan ému et Jean Épée dormaient à côté du vieux port de Brest"
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     got = find_leaks(documents(spark, [f"VOILÀ {item.upper()} ET PUIS", f"Voilà {item.lower()}", "LA MER"]), items).collect()
     assert {r.doc_id: len(r.leaks) for r in got} == {0: 1, 1: 1, 2: 0}
