@@ -1,23 +1,23 @@
 """Schema-registry framed Avro records.
 
 A framed value is byte ``0x00``, the writer schema id as 4 big-endian bytes
-and then one Avro binary record written with that schema. The framing,
-status checks and the encoder are Spark expressions; only the body decoder is
-Python, run through an Arrow-batched pandas UDF because Spark's own Avro
-functions live in an optional package. The decoder is a small helper that
-covers the primitive types and unions the registry's record schemas use.
+and then one Avro binary record written with that schema. The framing, status
+checks, encoder and the cutting of texts are Spark expressions. Only finding
+the fields in a body is Python, as Spark's own Avro functions live in an
+optional package: an Arrow UDF steps through all bodies of a batch at once.
+Text fields can be read; fields of other primitive types are skipped.
 
 Writer schemas come from the registry table, never from code. The registry
-is metadata (one row per schema version), so it is read to the driver with an
-explicit bound on its size and shipped to tasks inside the UDF closure.
+is metadata (one row per schema version), so it is read to the driver and
+shipped to tasks inside the UDF closure.
 """
 
 from __future__ import annotations
 
 import json
-import struct
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,95 +51,90 @@ def latest_schema_id(registry: dict[int, dict]) -> int:
 # --- body decoding (runs inside tasks) --------------------------------------------
 
 
-class _Malformed(Exception):
-    pass
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    result, shift = 0, 0
-    while True:
-        if pos >= len(buf) or shift > 63:
-            raise _Malformed("varint")
-        byte = buf[pos]
-        pos += 1
-        result |= (byte & 0x7F) << shift
-        if not byte & 0x80:
-            break
-        shift += 7
-    return (result >> 1) ^ -(result & 1), pos
-
-
-def _read_value(buf: bytes, pos: int, schema) -> tuple[object, int]:
-    if isinstance(schema, list):
-        index, pos = _read_long(buf, pos)
-        if index < 0 or index >= len(schema):
-            raise _Malformed("union index")
-        return _read_value(buf, pos, schema[index])
-    if isinstance(schema, dict):
-        schema = schema.get("type")
-    if schema == "null":
-        return None, pos
-    if schema in ("string", "bytes"):
-        size, pos = _read_long(buf, pos)
-        if size < 0 or pos + size > len(buf):
-            raise _Malformed("length")
-        raw = bytes(buf[pos : pos + size])
-        if schema == "bytes":
-            return raw, pos + size
-        try:
-            return raw.decode("utf-8"), pos + size
-        except UnicodeDecodeError as exc:
-            raise _Malformed("utf-8") from exc
-    if schema in ("int", "long"):
-        return _read_long(buf, pos)
-    if schema == "boolean":
-        if pos >= len(buf) or buf[pos] > 1:
-            raise _Malformed("boolean")
-        return bool(buf[pos]), pos + 1
-    if schema in ("float", "double"):
-        width = 4 if schema == "float" else 8
-        if pos + width > len(buf):
-            raise _Malformed("float")
-        return struct.unpack("<f" if width == 4 else "<d", buf[pos : pos + width])[0], pos + width
-    raise _Malformed(f"unsupported type {schema!r}")
-
-
-def decode_record(buf: bytes, fields: list) -> dict | None:
-    """Decode exactly one record; ``None`` when the bytes are not one record."""
-    pos, values = 0, {}
-    try:
-        for name, schema in fields:
-            values[name], pos = _read_value(buf, pos, schema)
-    except _Malformed:
-        return None
-    return values if pos == len(buf) else None
-
-
-def body_decoder(registry: dict[int, dict], out_fields: list[str]):
-    """A pandas UDF ``(schema_id, body) -> struct<ok, *out_fields>``.
-
-    Fields of the reader list that the writer schema lacks come back null.
+class _Bodies:
+    """Read positions in a batch of record bodies, moved on field by field for many rows at once."""
+
+    def __init__(self, bodies: pa.Array):
+        bodies = bodies.fill_null(b"").cast(pa.large_binary())
+        _, offsets, data = bodies.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[bodies.offset : bodies.offset + len(bodies) + 1]
+        self.data = np.append(np.frombuffer(data or b"", np.uint8), np.uint8(0))
+        self.begin, self.end = bounds[:-1], bounds[1:]
+        self.at = self.begin.copy()
+        self.good = np.ones(len(bodies), bool)
+
+    def _skip(self, rows: np.ndarray, size: np.ndarray | int) -> None:
+        """Move past ``size`` bytes; rows that hold fewer are malformed and stay where they are."""
+        fits = (size >= 0) & (size <= self.end[rows] - self.at[rows])
+        self.good[rows] &= fits
+        self.at[rows] += np.where(fits, size, 0)
+
+    def _read_longs(self, rows: np.ndarray) -> np.ndarray:
+        """The zigzag varint of each row."""
+        value, more = np.zeros(len(rows), np.uint64), np.arange(len(rows))
+        for shift in range(0, 64, 7):
+            byte = self.data[self.at[rows[more]]].astype(np.uint64)
+            self._skip(rows[more], 1)
+            value[more] |= (byte & np.uint64(0x7F)) << np.uint64(shift)
+            if shift == 63:  # one bit is left
+                self.good[rows[more]] &= byte <= 1
+            more = more[(byte > 0x7F) & self.good[rows[more]]]
+        return (value >> np.uint64(1)).astype(np.int64) ^ -(value & np.uint64(1)).astype(np.int64)
+
+    def read(self, rows: np.ndarray, schema) -> tuple[np.ndarray, np.ndarray]:
+        """Move past one field; gives where its text starts in the body, and its bytes (-1: no text)."""
+        start, size = np.zeros(len(rows), np.int64), np.full(len(rows), -1)
+        if isinstance(schema, dict):
+            schema = schema.get("type")
+        if isinstance(schema, list):
+            branch = self._read_longs(rows)
+            self.good[rows] &= (branch >= 0) & (branch < len(schema))
+            for i, kind in enumerate(schema):
+                own = np.flatnonzero(branch == i)
+                start[own], size[own] = self.read(rows[own], kind)
+        elif schema in ("string", "bytes"):
+            size = self._read_longs(rows)
+            start = self.at[rows] - self.begin[rows]
+            self._skip(rows, size)
+        elif schema in ("int", "long"):
+            self._read_longs(rows)
+        elif schema == "boolean":
+            self.good[rows] &= self.data[self.at[rows]] <= 1
+            self._skip(rows, 1)
+        elif schema in ("float", "double"):
+            self._skip(rows, 4 if schema == "float" else 8)
+        elif schema != "null":
+            self.good[rows] = False
+        return start, size
+
+
+def body_locator(registry: dict[int, dict], out_fields: list[str]):
+    """An Arrow UDF ``(schema_id, body) -> struct<ok, start_0, size_0, ...>``.
+
+    It finds where each text field of ``out_fields`` lies in the body. A field
+    that is null, or that the writer schema lacks, has no place.
     """
-    result_type = T.StructType(
-        [T.StructField("ok", T.BooleanType())] + [T.StructField(f, T.StringType()) for f in out_fields]
-    )
+    places = [f"{part}_{i}" for i in range(len(out_fields)) for part in ("start", "size")]
+    result_type = T.StructType([T.StructField("ok", T.BooleanType()), *(T.StructField(p, T.IntegerType()) for p in places)])
     specs = {sid: entry["fields"] for sid, entry in registry.items()}
 
-    @F.pandas_udf(result_type)
-    def decode(ids: pd.Series, bodies: pd.Series) -> pd.DataFrame:
-        out = {"ok": []}
-        for f in out_fields:
-            out[f] = []
-        for sid, body in zip(ids, bodies):
-            fields = specs.get(int(sid)) if sid is not None and not pd.isna(sid) else None
-            values = decode_record(body, fields) if body is not None and fields is not None else None
-            out["ok"].append(None if body is None or fields is None else values is not None)
-            for f in out_fields:
-                v = values.get(f) if values else None
-                out[f].append(None if v is None else str(v))
-        return pd.DataFrame(out)
-
-    return decode
+    @F.arrow_udf(result_type)
+    def locate(ids: pa.Array, bodies: pa.Array) -> pa.Array:
+        records, found = _Bodies(bodies), {p: np.full(len(bodies), -1) for p in places}
+        known = ids.is_valid().to_numpy(zero_copy_only=False)
+        numbers = ids.fill_null(0).to_numpy(zero_copy_only=False)
+        for sid, fields in specs.items():
+            rows = np.flatnonzero(known & (numbers == sid))
+            for name, schema in fields:
+                start, size = records.read(rows, schema)
+                if name in out_fields:
+                    i = out_fields.index(name)
+                    found[f"start_{i}"][rows], found[f"size_{i}"][rows] = start, size
+        ok = records.good & (records.at == records.end)
+        columns = [pa.array(x, pa.int32(), mask=~ok | (x < 0)) for x in (np.where(ok, x, -1) for x in found.values())]
+        return pa.StructArray.from_arrays([pa.array(ok), *columns], names=["ok", *places])
+
+    return locate
 
 
 def frame_status(value: Column, known_ids: list[int]) -> tuple[Column, Column]:
@@ -160,16 +155,18 @@ def decode_framed(df: DataFrame, registry: dict[int, dict], out_fields: list[str
     value = F.col(value_col)
     pre_status, schema_id = frame_status(value, sorted(registry))
     body = F.when(pre_status.isNull(), F.expr(f"substring({value_col}, 6)"))
-    decoded = body_decoder(registry, out_fields)(schema_id, body)
-    staged = df.select("*", schema_id.alias("schema_id"), pre_status.alias("_pre"), decoded.alias("_body"))
-    status = F.coalesce(
-        F.col("_pre"), F.when(F.col("_body.ok"), F.lit(OK)).otherwise(F.lit(BAD_BODY))
-    )
-    return staged.select(
-        *[c for c in df.columns],
+    located = df.select("*", schema_id.alias("schema_id"), pre_status.alias("_pre"), body_locator(registry, out_fields)(schema_id, body).alias("_body"))
+    # The body starts at the value's sixth byte.
+    texts = [F.substring(value, F.col(f"_body.start_{i}") + 6, F.col(f"_body.size_{i}")).cast("string") for i in range(len(out_fields))]
+    valid = F.col("_body.ok")
+    for text in texts:
+        valid &= F.coalesce(F.is_valid_utf8(text), F.lit(True))
+    status = F.coalesce("_pre", F.when(valid, F.lit(OK)).otherwise(F.lit(BAD_BODY)))
+    return located.select(
+        *df.columns,
         "schema_id",
         status.alias("status"),
-        *[F.when(status == OK, F.col(f"_body.{f}")).alias(f) for f in out_fields],
+        *[F.when(status == OK, text).alias(f) for f, text in zip(out_fields, texts)],
     )
 
 

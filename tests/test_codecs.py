@@ -6,7 +6,7 @@ from fixtures import T0, be_long, raw_records, registry_table
 from pyspark.sql import functions as F
 
 from eventide.functions.binary import bytes_to_long, long_to_bytes, registry_header, windowed_key
-from eventide.operators.avro import decode_record, load_registry, with_framed_value
+from eventide.operators.avro import decode_framed, load_registry, with_framed_value
 from eventide.plans.leaderboards import decode_keys
 from eventide.plans.tagged import parse_payload
 from eventide.plans.ticks import decode_ticks
@@ -45,9 +45,28 @@ def test_avro_long_strings_use_multibyte_lengths(spark):
     registry = load_registry(registry_table(spark), SUBJECT)
     long_page = "/x?" + "q" * 3000 + "é"
     df = spark.createDataFrame([("", long_page, "telco", "")], "user string, page string, industry string, flags string")
-    value = bytes(with_framed_value(df, 2, registry[2]["fields"]).first().value)
-    decoded = decode_record(value[5:], registry[2]["fields"])
-    assert decoded == {"user": "", "page": long_page, "industry": "telco", "flags": ""}
+    written = with_framed_value(df, 2, registry[2]["fields"]).select("value")
+    decoded = decode_framed(written, registry, df.columns).select("status", *df.columns).first()
+    assert tuple(decoded) == ("ok", "", long_page, "telco", "")
+
+
+def test_avro_fields_between_texts_are_skipped(spark):
+    fields = [("n", "long"), ("x", "double"), ("b", "boolean"), ("u", ["null", "string"]), ("s", {"type": "string"})]
+    registry = {5: {"version": 1, "fields": fields}}
+    # Bodies made up for the test, most of them deliberately malformed.
+    bodies = {
+        "AC02" + "00" * 8 + "01" + "00" + "046869": ("ok", None, "hi"),
+        "01" + "00" * 8 + "00" + "020278" + "00": ("ok", "x", ""),
+        "01" + "00" * 8 + "02" + "00" + "046869": ("bad_body", None, None),  # no boolean
+        "01" + "00" * 8 + "01" + "04" + "046869": ("bad_body", None, None),  # no such branch
+        "FF" * 10 + "00" * 8 + "01" + "00" + "046869": ("bad_body", None, None),  # endless number
+        "01" + "00" * 5: ("bad_body", None, None),
+        "01" + "00" * 8 + "01" + "00" + "04C328": ("bad_body", None, None),  # no UTF-8
+        "01" + "00" * 8 + "01" + "00" + "0168": ("bad_body", None, None),  # negative length
+    }
+    df = spark.createDataFrame([(k, bytes.fromhex("0000000005" + k)) for k in bodies], "name string, value binary").coalesce(1)
+    got = {r.name: (r.status, r.u, r.s) for r in decode_framed(df, registry, ["u", "s", "missing"]).collect()}
+    assert got == bodies
 
 
 def test_avro_statuses(spark):
