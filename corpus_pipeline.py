@@ -31,10 +31,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    grouped = near_duplicates(docs, words=5, percent=80)
-    copies = grouped.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document, the one with the smallest id, of each group of near-duplicates.
+
+    Different texts under one id, or without any, are documents of their own.
+    """
+    named = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    grouped = near_duplicates(named, words=5, percent=80, key="_document")
+    copies = grouped.where("component_id != _document").select("_document").distinct()
+    return named.join(copies, "_document", "left_anti").dropDuplicates(["_document"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
