@@ -10,7 +10,9 @@ record with the highest offset, then partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.binary import bytes_to_long, utf8_bytes, windowed_key
@@ -20,10 +22,11 @@ from eventide.operators.changelog import latest_per_key, running_count, with_pre
 from eventide.operators.records import RAW_KEY, distinct_records
 from eventide.plans.articles import page_views, top_articles_batch
 from eventide.session import run_folder
-from eventide.sources.sinks import publish_and_read, read_current, write_version
+from eventide.sources.sinks import publish_and_read
 from eventide.sources.tables import read_table, read_table_stream
+from eventide.streaming.daily import DailyTable
 from eventide.streaming.incremental import BatchLedger
-from eventide.streaming.state import latest_version_path
+from eventide.streaming.state import next_version, version_name
 
 TABLE = "leaderboard_records"
 TOPIC = "top-pages-per-industry"
@@ -81,11 +84,25 @@ def merge_updates(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     ``state ∪ batch`` is order-independent and idempotent, so a replayed or
     reordered batch leaves the state unchanged.
     """
-    incoming = decode_keys(batch).where("valid_key").select(
-        *GROUP, "offset", "partition", "value", "timestamp"
-    )
-    combined = incoming if state is None else state.unionByName(incoming)
-    return latest_per_key(combined, GROUP, ["offset", "partition"], ["value", "timestamp"])
+    incoming = keyed_updates(batch)
+    return newest_updates(incoming if state is None else state.unionByName(incoming))
+
+
+def keyed_updates(batch: DataFrame) -> DataFrame:
+    return decode_keys(batch).where("valid_key").select(*GROUP, "offset", "partition", "value", "timestamp")
+
+
+def newest_updates(updates: DataFrame) -> DataFrame:
+    return latest_per_key(updates, GROUP, ["offset", "partition"], ["value", "timestamp"])
+
+
+def state_table(spark: SparkSession, table_dir: str) -> DailyTable:
+    """The newest update of every key, kept by day: a merge rewrites only the days it changes."""
+    return DailyTable(spark, f"{table_dir}/state", STATE_DDL)
+
+
+def merge_into(state: DailyTable, previous: str | None, version: str, batch: DataFrame) -> None:
+    state.merge(previous, version, newest_updates(keyed_updates(batch)), lambda old, new: newest_updates(old.unionByName(new)))
 
 
 def current_boards(state: DataFrame) -> DataFrame:
@@ -102,18 +119,11 @@ def current_boards(state: DataFrame) -> DataFrame:
 
 
 def run_leaderboard_upsert(spark: SparkSession, batches: list[DataFrame], table_dir: str) -> DataFrame:
-    """Merge each batch into the state table at ``table_dir``; return the current boards.
-
-    Each merge writes a new state version and reads it back, so every version
-    is a written table and lineage never grows across batches.
-    """
-    state_dir = f"{table_dir}/state"
+    """Merge each batch into the state table at ``table_dir``; return the current boards."""
+    state = state_table(spark, table_dir)
     for batch in batches:
-        write_version(spark, merge_updates(read_current(spark, state_dir), batch), state_dir)
-    state = read_current(spark, state_dir)
-    if state is None:
-        state = spark.createDataFrame([], STATE_DDL)
-    return write_version(spark, current_boards(state), f"{table_dir}/current")
+        merge_into(state, state.latest(), version_name(next_version(spark, state.index_dir)), batch)
+    return current_boards(state.read(state.latest()))
 
 
 def leaderboard_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,26 +138,22 @@ def run_leaderboard_readback(
 
     ``stream`` is any stream of raw leaderboard records read from the start
     (a Kafka topic with ``startingOffsets=earliest`` or the landed files);
-    each micro-batch prints the lines of its valid updates and merges them
-    into a versioned state table, so a restart resumes from the checkpoint
-    without reprinting committed batches.
+    each micro-batch prints the lines of its valid updates, in the tasks that
+    read them, and merges them into the state table, so a restart resumes from
+    the checkpoint without reprinting committed batches.
     """
-    state_dir = f"{work_dir}/state"
-    ledger = BatchLedger(spark, work_dir, state_dir)
+    state = state_table(spark, work_dir)
+    ledger = BatchLedger(spark, work_dir, state.index_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         attempt = ledger.begin(batch_id)
         if attempt is None:
             return
-        decoded = decode_keys(batch).where("valid_key")
         if print_updates:
-            lines = decoded.where(F.col("value").isNotNull()).select(
-                console_line("industry", "window_start_ms", F.col("value").cast("string")).alias("line")
-            )
-            for row in lines.toLocalIterator():
-                print(row.line)
+            line = console_line("industry", "window_start_ms", F.col("value").cast("string")).alias("line")
+            keyed_updates(batch).where("value is not null").select(line).foreachPartition(print_lines)
         # The merged state is the batch's only output, so writing it commits the batch.
-        ledger.commit(batch_id, attempt, merge_updates(_latest_version(spark, state_dir, batch_id), batch))
+        merge_into(state, state.latest(batch_id), version_name(batch_id, attempt), batch)
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -156,20 +162,16 @@ def run_leaderboard_readback(
         .start()
     )
     query.awaitTermination()
-    final = _latest_version(spark, state_dir, None)
-    if final is None:
-        return spark.createDataFrame([], "industry string, window_start_ms bigint, pages string, line string")
-    return final.where(F.col("value").isNotNull()).select(
+    return state.read(state.latest()).where(F.col("value").isNotNull()).select(
         *GROUP,
         F.col("value").cast("string").alias("pages"),
         console_line("industry", "window_start_ms", F.col("value").cast("string")).alias("line"),
     )
 
 
-def _latest_version(spark: SparkSession, state_dir: str, before: int | None) -> DataFrame | None:
-    """The newest committed state version (below ``before`` when given)."""
-    path = latest_version_path(spark, state_dir, before)
-    return spark.read.parquet(path) if path else None
+def print_lines(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(row.line)
 
 
 def leaderboard_readback_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ Each merge ``n``:
    by log partition);
 2. counts the new articles per industry, hour and page;
 3. writes the new positions under ``seen/slice_id=n/attempt=a``, then the
-   new counts as version ``n`` of attempt ``a``. The counts version's
-   ``_SUCCESS`` marker commits the slice: positions of attempts without a
+   totals of the days the new articles fall on as version ``n`` of the counts.
+   That version's index commits the slice: positions of attempts without a
    committed version are ignored, so a merge interrupted at any point can
    simply be run again, and nothing already written is replaced.
 """
@@ -27,7 +27,8 @@ from eventide.functions.time import HOUR_MS, epoch_ms, floor_ms
 from eventide.plans.articles import page_views
 from eventide.session import run_folder
 from eventide.sources.sinks import write_and_read, write_table
-from eventide.streaming.state import committed_attempts, latest_version_path, new_attempt, path_exists, version_path
+from eventide.streaming.daily import DailyTable
+from eventide.streaming.state import committed_attempts, new_attempt, path_exists, version_name
 
 KEY = ["industry", "window_start_ms", "page"]
 
@@ -57,16 +58,16 @@ def _seen_positions(
 
 def merge_slice(spark: SparkSession, views: DataFrame, table_dir: str) -> DataFrame:
     """Merge one slice of landed views into the counts table at ``table_dir``."""
-    counts_dir = f"{table_dir}/counts"
-    committed = committed_attempts(spark, counts_dir)
+    counts = _counts_table(spark, table_dir)
+    committed = committed_attempts(spark, counts.index_dir)
     slice_id = max(committed) + 1 if committed else 0
     attempt = new_attempt()
     articles = (
         views.where(is_article("flags"))
         .select("partition", "offset", "industry", "page", floor_ms(epoch_ms("ts"), HOUR_MS).alias("window_start_ms"))
-        .dropDuplicates(["partition", "offset"])
     )
     seen = _seen_positions(spark, table_dir, committed, articles)
+    articles = articles.dropDuplicates(["partition", "offset"])
     new = articles if seen is None else articles.join(seen, ["partition", "offset"], "left_anti")
     landed = write_and_read(spark, new, f"{table_dir}/staging/slice_id={slice_id}/attempt={attempt}")
 
@@ -75,20 +76,22 @@ def merge_slice(spark: SparkSession, views: DataFrame, table_dir: str) -> DataFr
         f"{table_dir}/seen/slice_id={slice_id}/attempt={attempt}",
     )
     delta = landed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("views"))
-    previous = latest_version_path(spark, counts_dir)
-    if previous:
-        delta = spark.read.parquet(previous).unionByName(delta).groupBy(*KEY).agg(F.sum("views").cast("long").alias("views"))
-    # Writing the counts version commits the slice and its remembered positions.
-    write_table(delta, version_path(counts_dir, slice_id, attempt))
+    counts.merge(counts.latest(), version_name(slice_id, attempt), delta, _add_counts)
     return current_counts(spark, table_dir)
 
 
+def _counts_table(spark: SparkSession, table_dir: str) -> DailyTable:
+    return DailyTable(spark, f"{table_dir}/counts", "industry string, window_start_ms bigint, page string, views bigint")
+
+
+def _add_counts(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.unionByName(new).groupBy(*KEY).agg(F.sum("views").cast("long").alias("views"))
+
+
 def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed counts table."""
-    path = latest_version_path(spark, f"{table_dir}/counts")
-    if not path:
-        return spark.createDataFrame([], "industry string, window_start_ms bigint, page string, views bigint")
-    return spark.read.parquet(path).select("industry", "window_start_ms", "page", "views")
+    counts = _counts_table(spark, table_dir)
+    return counts.read(counts.latest())
 
 
 def run_hourly_counts_upsert(spark: SparkSession, slices: list[DataFrame], table_dir: str) -> DataFrame:

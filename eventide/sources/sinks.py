@@ -9,6 +9,8 @@ removes data that is already there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,8 +87,12 @@ def publish_records(
     write_table(records.withColumns({c: v for c, v in added.items() if c not in records.columns}), target, mode="append")
 
 
+def kafka_sink(topic: str, options: dict[str, str]) -> Callable[[DataFrame], None]:
+    """A sink for streaming jobs: publishes each batch's records to ``topic`` on the brokers in ``options``."""
+    return lambda records: publish_records(records, "", topic, "kafka", options)
+
+
 def publish_and_read(spark: SparkSession, records: DataFrame, target: str, topic: str) -> DataFrame:
     """Publish ``records`` once to the record folder ``target`` and return what was written."""
     publish_records(records, target, topic)
     return spark.read.parquet(target)
-

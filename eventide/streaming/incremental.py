@@ -53,12 +53,15 @@ def unseen_records(batch: DataFrame, seen: DataFrame | None, partition_cols: lis
 
 
 def fresh_records(
-    batch: DataFrame, marks: DataFrame | None, partition_cols: list[str], seen: DataFrame | None = None
+    batch: DataFrame,
+    marks: DataFrame | None,
+    partition_cols: list[str],
+    seen: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Rows above their partition's mark, one per log position.
 
-    With the consumed positions ``seen``, a row at or below the mark must be a
-    redelivery of one of them; else ``OutOfOrderDelivery`` is raised, since the
+    ``seen`` gives the consumed positions and is only called when a row lies at
+    or below the mark: it must be a redelivery of one of them; else ``OutOfOrderDelivery`` is raised, since the
     order of its partition can no longer be replayed. ``marks`` has one row per
     log partition, so the join's small side is bounded by the topic's partition
     count; AQE broadcasts it.
@@ -70,7 +73,7 @@ def fresh_records(
     above = F.col(MARK_OFFSET).isNull() | (F.col("offset") > F.col(MARK_OFFSET))
     if seen is not None:
         below = joined.where(~above)
-        if not below.isEmpty() and not (lost := unseen_records(below, seen, partition_cols)).isEmpty():
+        if not below.isEmpty() and not (lost := unseen_records(below, seen(), partition_cols)).isEmpty():
             row = lost.first()
             where = ", ".join(f"{c}={row[c]}" for c in [*partition_cols, "offset"])
             raise OutOfOrderDelivery(f"a record at {where} arrived after later ones of its partition")

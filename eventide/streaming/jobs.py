@@ -131,7 +131,9 @@ def stream_tagged_event_counts(spark: SparkSession, base_dir: str, grace_ms: int
     return run_tagged_event_counts(spark, stream, run_folder(spark, "stream_tagged_event_counts"), grace_ms)
 
 
-def avro_article_job(work_dir: str, schemas: dict[int, dict]) -> WindowedCountJob:
+def avro_article_job(
+    work_dir: str, schemas: dict[int, dict], sink: Callable[[DataFrame], None] | None = None
+) -> WindowedCountJob:
     """Hourly top-100 over raw Avro page-view records, with a per-batch quarantine."""
 
     def decode(fresh: DataFrame, side_output: Callable[[str], str]) -> DataFrame:
@@ -156,6 +158,7 @@ def avro_article_job(work_dir: str, schemas: dict[int, dict]) -> WindowedCountJo
         top_n=LEADERBOARD_SIZE,
         item_col="page",
         publish_topic_records=True,
+        sink=sink,
     )
 
 
@@ -165,15 +168,16 @@ def run_top_articles_stream_job(
     schemas: dict[int, dict],
     work_dir: str,
     trigger_seconds: int | None = None,
+    sink: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Decode raw Avro views, drop late articles, publish every leaderboard revision.
 
     ``stream`` is any stream of raw records (a Kafka topic or landed record
     files). Run continuously with ``trigger_seconds=COMMIT_SECONDS`` to update
-    results every 10 seconds; revisions are also written as records keyed by
-    industry and window start under ``<work_dir>/topic``.
+    results every 10 seconds; revisions are also published as records keyed by
+    industry and window start: to ``sink``, or under ``<work_dir>/topic``.
     """
-    job = avro_article_job(work_dir, schemas)
+    job = avro_article_job(work_dir, schemas, sink)
     job.run(spark, stream, trigger_seconds)
     return job.latest_boards(spark)
 
@@ -186,7 +190,9 @@ def top_articles_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def tick_count_job(work_dir: str, grace_ms: int = ticks.JOB_GRACE_MS) -> WindowedCountJob:
+def tick_count_job(
+    work_dir: str, grace_ms: int = ticks.JOB_GRACE_MS, sink: Callable[[DataFrame], None] | None = None
+) -> WindowedCountJob:
     """Ticks per symbol in 60 s windows every 10 s, late ticks left out beyond the grace."""
 
     def decode(fresh: DataFrame, side_output: Callable[[str], str]) -> DataFrame:
@@ -215,13 +221,23 @@ def tick_count_job(work_dir: str, grace_ms: int = ticks.JOB_GRACE_MS) -> Windowe
         prepare=decode,
         topic="tick-window-counts",
         publish_updates=as_records,
+        sink=sink,
     )
 
 
 def run_tick_counts(
-    spark: SparkSession, stream: DataFrame, work_dir: str, trigger_seconds: int | None = None
+    spark: SparkSession,
+    stream: DataFrame,
+    work_dir: str,
+    trigger_seconds: int | None = None,
+    sink: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    job = tick_count_job(work_dir)
+    """Count ticks of ``stream`` and publish changed counts to ``sink``, or under ``<work_dir>/topic``.
+
+    A live topic read with ``read_records_stream(..., starting="latest")`` is
+    counted from new records on.
+    """
+    job = tick_count_job(work_dir, sink=sink)
     job.run(spark, stream, trigger_seconds)
     return job.counts(spark).select("symbol", "window_start_ms", F.col("views").alias("ticks"))
 

@@ -23,9 +23,13 @@ def new_attempt() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def version_name(version: int, attempt: str | None = None) -> str:
+    """Folder name of a new attempt at ``version`` (a fresh attempt id unless given)."""
+    return f"{VERSION_PREFIX}{version:09d}-{attempt or new_attempt()}"
+
+
 def version_path(state_dir: str, version: int, attempt: str | None = None) -> str:
-    """Folder for a new attempt at ``version`` (a fresh attempt id unless given)."""
-    return f"{state_dir}/{VERSION_PREFIX}{version:09d}-{attempt or new_attempt()}"
+    return f"{state_dir}/{version_name(version, attempt)}"
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -46,20 +50,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 def committed_attempts(spark: SparkSession, state_dir: str) -> dict[int, str]:
     """``{version: attempt}`` for every version with a completed attempt."""
-    fs, root = _filesystem(spark, state_dir)
-    if not fs.exists(root):
-        return {}
-    jvm = spark.sparkContext._jvm
+    fs, pattern = _filesystem(spark, f"{state_dir}/{VERSION_PREFIX}*-*/_SUCCESS")
     found: dict[int, str] = {}
-    for status in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(VERSION_PREFIX) or "-" not in name:
-            continue
-        digits, attempt = name[len(VERSION_PREFIX):].split("-", 1)
-        if not digits.isdigit() or int(digits) in found:
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found[int(digits)] = attempt
+    for name in sorted(st.getPath().getParent().getName() for st in (fs.globStatus(pattern) or [])):
+        digits, attempt = name[len(VERSION_PREFIX) :].split("-", 1)
+        found.setdefault(int(digits), attempt)
     return found
 
 
@@ -76,11 +71,6 @@ def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(committed_attempts(spark, state_dir))
 
 
-def committed_path(spark: SparkSession, state_dir: str, version: int) -> str | None:
-    attempt = committed_attempts(spark, state_dir).get(version)
-    return version_path(state_dir, version, attempt) if attempt else None
-
-
 def latest_version_path(spark: SparkSession, state_dir: str, before: int | None = None) -> str | None:
     """Path of the newest committed version, below ``before`` when given.
 
@@ -99,25 +89,3 @@ def latest_version_path(spark: SparkSession, state_dir: str, before: int | None
 def next_version(spark: SparkSession, state_dir: str) -> int:
     versions = committed_versions(spark, state_dir)
     return versions[-1] + 1 if versions else 0
-
-
-def bucket_folders(spark: SparkSession, root: str, batch_id: int, attempt: str) -> list[int]:
-    """Values ``B`` of the folders ``root/bucket_ms=B/batch_id=<batch_id>/attempt=<attempt>``."""
-    jvm = spark.sparkContext._jvm
-    fs, _ = _filesystem(spark, root)
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/bucket_ms=*/batch_id={batch_id}/attempt={attempt}")
-    statuses = fs.globStatus(pattern) or []
-    return sorted(int(st.getPath().getParent().getParent().getName().split("=", 1)[1]) for st in statuses)
-
-
-def buckets_with_other_batches(spark: SparkSession, root: str, buckets: list[int], batch_id: int) -> list[int]:
-    """The buckets among ``buckets`` that hold output of any batch other than ``batch_id``."""
-    jvm = spark.sparkContext._jvm
-    fs, _ = _filesystem(spark, root)
-    found = []
-    for bucket in buckets:
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/bucket_ms={bucket}/batch_id=*")
-        names = [st.getPath().getName() for st in (fs.globStatus(pattern) or [])]
-        if any(name != f"batch_id={batch_id}" for name in names):
-            found.append(bucket)
-    return found

@@ -9,12 +9,11 @@ earlier in its log partition. Each micro-batch
 1. skips redeliveries against the per-partition marks and collapses copies;
 2. computes each record's stream time inside the batch with the chunked
    running maximum, raised to the partition's mark from earlier batches;
-3. writes the batch's count deltas under ``bucket_ms=<day>/batch_id=<b>/attempt=<a>``;
-4. writes the changed totals of the keys it touched, reading only the
-   folders of the days it touched, so the work per batch stays bounded;
-5. optionally revises the top-N of each touched group from the previous
-   top-N plus the changed totals (counts only grow, so nothing else can
-   enter), storing at most N rows per group;
+3. adds the batch's counts to the current totals, which are kept by day
+   (:mod:`eventide.streaming.daily`), so only the days it touched are read
+   and written, however many batches came before;
+4. writes the totals it changed;
+5. optionally ranks each group with a changed total anew;
 6. optionally publishes, once, the leaderboards of hours that have closed in
    every partition;
 7. writes the new marks as version ``b`` of the marks: the commit.
@@ -40,7 +39,8 @@ from eventide.functions.time import DAY_MS, epoch_ms, floor_ms
 from eventide.operators.arrival import with_stream_time
 from eventide.operators.changelog import latest_per_key
 from eventide.operators.ranking import render_ranked, top_n
-from eventide.sources.sinks import publish_records, write_table
+from eventide.sources.sinks import publish_records, write_and_read, write_table
+from eventide.streaming.daily import DailyTable
 from eventide.streaming.incremental import (
     MARK_STREAM_TIME,
     BatchLedger,
@@ -49,11 +49,7 @@ from eventide.streaming.incremental import (
     read_latest,
     run_stream,
 )
-from eventide.streaming.state import bucket_folders, buckets_with_other_batches, path_exists, version_path
-
-
-# State is laid out by day of window start so a batch reads only the days it touched.
-BUCKET_MS = DAY_MS
+from eventide.streaming.state import latest_version_path, version_name, version_path
 
 
 @dataclass
@@ -68,7 +64,10 @@ class WindowedCountJob:
     side output of the batch attempt. With ``slide_ms`` windows hop: a record
     lies in ``window_ms / slide_ms`` windows and counts in those still open at
     its stream time. ``publish_updates`` turns each batch's changed totals
-    into records for a topic folder. ``publish_final`` needs to know how many log
+    into ``key``/``value`` records. They and, with ``publish_topic_records``, the
+    leaderboard revisions go to ``sink`` (see ``sources.sinks.kafka_sink``), or
+    into a topic folder under ``work_dir`` without one. A batch that is retried
+    after a failure reaches a sink again, with the same records. ``publish_final`` needs to know how many log
     partitions will bring counted records (``expected_partitions``): until each
     of them has, no window is closed in all of them.
     """
@@ -89,6 +88,7 @@ class WindowedCountJob:
     publish_topic_records: bool = False
     topic: str = "updates"
     publish_updates: Callable[[DataFrame], DataFrame] | None = None
+    sink: Callable[[DataFrame], None] | None = None
 
     @property
     def marks_dir(self) -> str:
@@ -114,41 +114,25 @@ class WindowedCountJob:
         groups = [f"{k} string" for k in self.group_cols[:-1]]
         columns = {
             "positions": [*(f"{c} {'int' if c == 'partition' else 'string'}" for c in self.partition_cols), "offset bigint"],
-            "deltas": [*keys, "window_start_ms bigint", "views bigint", "bucket_ms bigint"],
+            "totals": [*keys, "window_start_ms bigint", "views bigint", "changed boolean"],
             "updates": [*keys, "window_start_ms bigint", "views bigint"],
-            "top": [*groups, "window_start_ms bigint", f"{self.item_col} string", "views bigint", "rank int", "bucket_ms bigint"],
             "boards": [*groups, "window_start_ms bigint", "pages string"],
             "final": [*groups, "window_start_ms bigint", "pages string"],
         }[kind]
         return ", ".join(columns)
 
-    def _read_attempt(self, spark: SparkSession, kind: str, batch_id: int, attempt: str) -> DataFrame:
-        path = self.ledger(spark).path(kind, batch_id, attempt)
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], self._ddl(kind))
-        return spark.read.schema(self._ddl(kind)).parquet(path)
-
-    def _write_bucketed(self, df: DataFrame, kind: str, batch_id: int, attempt: str) -> None:
-        """Append under ``<kind>/bucket_ms=B/batch_id=N/attempt=A``: new folders only."""
-        (
-            df.withColumn("batch_id", F.lit(batch_id))
-            .withColumn("attempt", F.lit(attempt))
-            .write.mode("append")
-            .partitionBy("bucket_ms", "batch_id", "attempt")
-            .parquet(f"{self.work_dir}/{kind}")
-        )
+    def totals(self, spark: SparkSession) -> DailyTable:
+        """Current counts per key; ``changed`` marks those that their day's last batch changed."""
+        return DailyTable(spark, f"{self.work_dir}/totals", self._ddl("totals"))
+
+    def add_counts(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        rows = old.withColumn("changed", F.lit(False)).unionByName(new.withColumn("changed", F.lit(True)))
+        return rows.groupBy(*self.count_key).agg(F.sum("views").cast("long").alias("views"), F.max("changed").alias("changed"))
 
-    def _read_buckets(
-        self, spark: SparkSession, kind: str, buckets: list[int], current: tuple[int, str]
-    ) -> DataFrame:
-        """Committed rows (and the current attempt's) in the given buckets; only those folders are listed."""
-        root = f"{self.work_dir}/{kind}"
-        paths = [p for p in (f"{root}/bucket_ms={b}" for b in buckets) if path_exists(spark, p)]
-        ddl = f"{self._ddl(kind)}, batch_id int, attempt string"
-        if not paths:
-            return spark.createDataFrame([], ddl)
-        rows = spark.read.schema(ddl).option("basePath", root).parquet(*paths)
-        return rows.join(self.ledger(spark).committed_pairs(current), ["batch_id", "attempt"], "left_semi")
+    def _committed(self, spark: SparkSession, before: int | None = None) -> str | None:
+        """Name of the newest committed version of the marks, which the totals share."""
+        path = latest_version_path(spark, self.marks_dir, before)
+        return path.rsplit("/", 1)[1] if path else None
 
     # -- one micro-batch -------------------------------------------------------------
 
@@ -158,8 +142,9 @@ class WindowedCountJob:
             return
         marks = read_latest(spark, self.marks_dir, batch_id)
         ledger = self.ledger(spark)
-        seen = ledger.read("positions", self._ddl("positions")) if marks is not None else None
-        fresh = fresh_records(batch, marks, self.partition_cols, seen).persist()
+        fresh = fresh_records(
+            batch, marks, self.partition_cols, lambda: ledger.read("positions", self._ddl("positions"))
+        ).persist()
         try:
             write_table(fresh.select(*self.partition_cols, "offset"), ledger.path("positions", batch_id, attempt))
             self._process(spark, fresh, marks, batch_id, attempt)
@@ -170,7 +155,6 @@ class WindowedCountJob:
         self, spark: SparkSession, fresh: DataFrame, marks: DataFrame | None, batch_id: int, attempt: str
     ) -> None:
         ledger = self.ledger(spark)
-        current = (batch_id, attempt)
         rows = self.prepare(fresh, lambda kind: ledger.path(kind, batch_id, attempt)) if self.prepare else fresh
         is_counted = self.counted() if self.counted is not None else F.lit(True)
         ts_ms = epoch_ms(self.ts_col)
@@ -192,32 +176,15 @@ class WindowedCountJob:
         window_end = F.col("window_start_ms") + F.lit(self.window_ms)
         kept = timed.where(F.col("_stream").isNull() | (window_end + F.lit(self.grace_ms) > F.col("_stream")))
 
-        deltas = (
-            kept.groupBy(*self.count_key)
-            .agg(F.count(F.lit(1)).alias("views"))
-            .withColumn("bucket_ms", floor_ms("window_start_ms", BUCKET_MS))
-        )
-        self._write_bucketed(deltas, "deltas", batch_id, attempt)
-        buckets = bucket_folders(spark, f"{self.work_dir}/deltas", batch_id, attempt)
-        # Only days that earlier batches wrote into need their history read.
-        shared = buckets_with_other_batches(spark, f"{self.work_dir}/deltas", buckets, batch_id)
-        touched = self._read_buckets(spark, "deltas", buckets, current).where(
-            (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
-        )
-        history = self._read_buckets(spark, "deltas", shared, current).where(F.col("batch_id") < batch_id)
-        totals = (
-            touched.unionByName(history)
-            .groupBy(*self.count_key)
-            .agg(F.sum("views").cast("long").alias("views"))
-            .join(touched.select(*self.count_key), self.count_key, "left_semi")
-        )
-        write_table(totals, ledger.path("updates", batch_id, attempt))
-        updates = self._read_attempt(spark, "updates", batch_id, attempt)
+        counts = kept.groupBy(*self.count_key).agg(F.count(F.lit(1)).alias("views"))
+        version = version_name(batch_id, attempt)
+        totals = self.totals(spark).merge(self._committed(spark, batch_id), version, counts, self.add_counts)
+        updates = totals.where("changed").drop("changed")
+        write_table(updates, ledger.path("updates", batch_id, attempt))
         if self.publish_updates is not None:
             self._publish(self.publish_updates(updates), batch_id, attempt, spark)
-
         if self.top_n:
-            self._revise_top(spark, updates, buckets, batch_id, attempt)
+            self._rank_changed(spark, totals, batch_id, attempt)
 
         new_marks = advance_marks(marks, fresh, self.partition_cols, counted.select(*self.partition_cols, "ts_ms"))
         if self.publish_final:
@@ -225,33 +192,24 @@ class WindowedCountJob:
         ledger.commit(batch_id, attempt, new_marks)
 
     def _publish(self, records: DataFrame, batch_id: int, attempt: str, spark: SparkSession) -> None:
-        """Write records in the raw layout; each batch is a partition of its own, so no position repeats."""
+        if self.sink is not None:
+            self.sink(records)
+            return
+        # In the raw layout each batch is a partition of its own, so no position repeats.
         records = records.withColumn("partition", F.lit(batch_id))
         publish_records(records, self.ledger(spark).path("topic", batch_id, attempt), self.topic)
 
-    def _revise_top(self, spark: SparkSession, updates: DataFrame, buckets: list[int], batch_id: int, attempt: str) -> None:
+    def _rank_changed(self, spark: SparkSession, totals: DataFrame, batch_id: int, attempt: str) -> None:
+        """Write the leaderboards of all groups in which a total changed."""
         groups = self.group_cols
-        ledger = self.ledger(spark)
-        shared = buckets_with_other_batches(spark, f"{self.work_dir}/top", buckets, batch_id)
-        stored = self._read_buckets(spark, "top", shared, (batch_id, attempt)).where(F.col("batch_id") < batch_id)
-        stored = stored.join(updates.select(*groups).distinct(), groups, "left_semi")
-        newest = stored.groupBy(*groups).agg(F.max("batch_id").alias("batch_id"))
-        previous = stored.join(newest, [*groups, "batch_id"], "left_semi").select(*groups, self.item_col, "views")
-        candidates = updates.select(*groups, self.item_col, "views").unionByName(previous)
-        best = candidates.groupBy(*groups, self.item_col).agg(F.max("views").alias("views"))
-        ranked = top_n(best, groups, self.top_n, "views", self.item_col)
-        self._write_bucketed(
-            ranked.withColumn("bucket_ms", floor_ms("window_start_ms", BUCKET_MS)), "top", batch_id, attempt
+        grouped = totals.withColumn("_group", F.struct(*groups))
+        touched = grouped.join(grouped.where("changed").select("_group").distinct(), "_group", "left_semi")
+        ranked = top_n(touched.select(*groups, self.item_col, "views"), groups, self.top_n, "views", self.item_col)
+        boards = write_and_read(
+            spark, render_ranked(ranked, groups, self.item_col), self.ledger(spark).path("boards", batch_id, attempt)
         )
-        stored_top = self._read_buckets(spark, "top", buckets, (batch_id, attempt)).where(
-            (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
-        )
-        write_table(render_ranked(stored_top, groups, self.item_col), ledger.path("boards", batch_id, attempt))
         if self.publish_topic_records:
-            written = self._read_attempt(spark, "boards", batch_id, attempt)
-            records = written.select(
-                windowed_key(groups[0], "window_start_ms").alias("key"), utf8_bytes("pages").alias("value")
-            )
+            records = boards.select(windowed_key(groups[0], "window_start_ms").alias("key"), utf8_bytes("pages").alias("value"))
             self._publish(records, batch_id, attempt, spark)
 
     def _publish_closed(self, spark: SparkSession, marks: DataFrame, batch_id: int, attempt: str) -> None:
@@ -267,17 +225,9 @@ class WindowedCountJob:
             closing = window_end <= F.lit(new_through)
             if through is not None:
                 closing = closing & (window_end > F.lit(through))
-            days = [F.col("bucket_ms") <= floor_ms(F.lit(new_through), BUCKET_MS)]
-            if through is not None:
-                days.append(F.col("bucket_ms") >= floor_ms(F.lit(through - self.window_ms), BUCKET_MS))
-            deltas = self.ledger(spark).read("deltas", self._ddl("deltas"), (batch_id, attempt))
-            for day in days:
-                deltas = deltas.where(day)
-            counts = (
-                deltas.where(closing)
-                .groupBy(*self.count_key)
-                .agg(F.sum("views").cast("long").alias("views"))
-            )
+            first = float("-inf") if through is None else (through - self.window_ms) // DAY_MS * DAY_MS
+            totals = self.totals(spark).read(version_name(batch_id, attempt), lambda day: first <= day <= new_through)
+            counts = totals.where(closing).select(*self.count_key, "views")
             ranked = top_n(counts, self.group_cols, self.top_n, "views", self.item_col)
             write_table(
                 render_ranked(ranked, self.group_cols, self.item_col),
@@ -311,12 +261,7 @@ class WindowedCountJob:
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """Current totals per key over every committed batch."""
-        return (
-            self.ledger(spark)
-            .read("deltas", self._ddl("deltas"))
-            .groupBy(*self.count_key)
-            .agg(F.sum("views").cast("long").alias("views"))
-        )
+        return self.totals(spark).read(self._committed(spark)).drop("changed")
 
     def changed_counts(self, spark: SparkSession) -> DataFrame:
         """The log of totals emitted after each committed batch, with its batch id."""

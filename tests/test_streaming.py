@@ -18,6 +18,7 @@ from eventide.schemas import PAGE_VIEWS
 from eventide.sources.tables import read_table
 from eventide.streaming.jobs import article_count_job
 from eventide.streaming.incremental import OutOfOrderDelivery, fresh_records
+from eventide.streaming.state import version_name
 
 
 def _slices(views, slices: int):
@@ -212,11 +213,12 @@ def test_leftovers_of_an_uncommitted_attempt_are_ignored(spark):
     clean.process(spark, second, 1)
     crashed = article_count_job(tempfile.mkdtemp(prefix="job-", dir="/tmp"), top=100)
     crashed.process(spark, first, 0)
-    # An attempt at batch 1 that wrote some deltas and died before committing.
-    partial = article_counts(second).select("industry", "window_start_ms", "page", "views").withColumn(
-        "bucket_ms", F.col("window_start_ms") - F.col("window_start_ms") % 86_400_000
-    )
-    crashed._write_bucketed(partial, "deltas", 1, "crashed0001")
+    before = spark_rows(crashed.counts(spark))
+    # An attempt at batch 1 that wrote new totals and died before committing.
+    partial = article_counts(second).select("industry", "window_start_ms", "page", "views")
+    table = crashed.totals(spark)
+    table.merge(table.latest(), version_name(1, "0crashed"), partial, crashed.add_counts)
+    assert spark_rows(crashed.counts(spark)) == before
     crashed.process(spark, second, 1)
     assert spark_rows(crashed.counts(spark)) == spark_rows(clean.counts(spark))
     assert spark_rows(crashed.latest_boards(spark)) == spark_rows(clean.latest_boards(spark))
@@ -277,3 +279,39 @@ def test_avro_ingest_resumes_without_loss_or_repeats(spark):
     want = typed_views(decode_views(raw.dropDuplicates(RAW_KEY), schemas)).select(*INGEST_COLUMNS)
     assert got.count() == got.dropDuplicates(["partition", "offset"]).count()
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_merges_leave_other_days_where_they_are(spark):
+    from eventide.streaming.daily import DailyTable
+
+    def add(old, new):
+        return old.unionByName(new).groupBy("window_start_ms").agg(F.sum("n").alias("n"))
+
+    day, ddl = 86_400_000, "window_start_ms long, n long"
+    table = DailyTable(spark, tempfile.mkdtemp(prefix="daily-", dir="/tmp"), ddl)
+    table.merge(None, version_name(0, "a"), spark.createDataFrame([(5, 1), (day, 1), (-1, 1), (None, 1)], ddl), add)
+    changed = table.merge(table.latest(), version_name(1, "b"), spark.createDataFrame([(day, 2), (day + 1, 2)], ddl), add)
+    assert spark_rows(changed) == [(day, 3), (day + 1, 2)]
+    table.merge(table.latest(), version_name(2, "c"), spark.createDataFrame([], ddl), add)
+    assert table._index(table.latest()) == {-day: version_name(0, "a"), 0: version_name(0, "a"), day: version_name(1, "b")}
+    assert spark_rows(table.read(table.latest())) == sorted([(-1, 1), (5, 1), (None, 1), (day, 3), (day + 1, 2)], key=repr)
+
+
+def test_jobs_publish_to_the_given_sink(spark):
+    from eventide.plans.leaderboards import decode_keys
+    from eventide.plans.views import registry
+    from eventide.sources.tables import read_table_stream
+    from eventide.streaming.jobs import run_tick_counts, run_top_articles_stream_job
+
+    base, published = data_dir("odd"), []
+    work = tempfile.mkdtemp(prefix="job-", dir="/tmp")
+    boards = run_top_articles_stream_job(
+        spark, read_table_stream(spark, base, "view_records"), registry(spark, base), f"{work}/boards",
+        sink=lambda records: published.extend(decode_keys(records).collect()),
+    )
+    assert {(r.industry, r.window_start_ms, r.value.decode()) for r in published} == {tuple(r) for r in boards.collect()}
+    published.clear()
+    ticks = run_tick_counts(
+        spark, read_table_stream(spark, base, "tick_records"), f"{work}/ticks", sink=lambda records: published.extend(records.collect())
+    )
+    assert sorted(int(r.value) for r in published) == sorted(r.ticks for r in ticks.collect())
