@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import DAY_MS, floor_ms
-from eventide.streaming.state import latest_version_path
+from eventide.streaming.state import latest_version_path, partition_values
 
 DAY = "day_ms"
 
@@ -42,8 +42,10 @@ class DailyTable:
 
     def read(self, version: str | None, wanted: Callable[[int], bool] = lambda day: True) -> DataFrame:
         """The rows of a version (none for ``None``), only from the days that are ``wanted``."""
-        days = sorted(self._index(version).items())
-        paths = [f"{self.root}/days/{holder}/{DAY}={day}" for day, holder in days if wanted(day)]
+        return self._read(self._index(version), wanted)
+
+    def _read(self, index: dict[int, str], wanted: Callable[[int], bool]) -> DataFrame:
+        paths = [f"{self.root}/days/{holder}/{DAY}={day}" for day, holder in sorted(index.items()) if wanted(day)]
         if not paths:
             return self.spark.createDataFrame([], self.ddl)
         return self.spark.read.schema(self.ddl).parquet(*paths)
@@ -55,16 +57,19 @@ class DailyTable:
 
         Returns the rows of those days.
         """
-        new = new.persist()
-        try:
-            day = F.coalesce(floor_ms(self.time, DAY_MS), F.lit(0)).alias(DAY)
-            changed = {r[DAY] for r in new.select(day).distinct().collect()}
-            if changed:
-                merged = combine(self.read(previous, changed.__contains__), new)
-                merged.withColumn(DAY, day).write.partitionBy(DAY).parquet(f"{self.root}/days/{version}")
-        finally:
+        index, folder = self._index(previous), f"{self.root}/days/{version}"
+        day = F.coalesce(floor_ms(self.time, DAY_MS), F.lit(0)).alias(DAY)
+        old = self.read(None)
+        if index:
+            new = new.persist()
+            touched = {r[DAY] for r in new.select(day).distinct().collect()}
+            old = self._read(index, touched.__contains__)
+        # Few files a day, yet no day's rows all in one task if they are many.
+        combine(old, new).withColumn(DAY, day).hint("rebalance", DAY).write.partitionBy(DAY).parquet(folder)
+        if index:
             new.unpersist()
-        index = self._index(previous) | dict.fromkeys(changed, version)
+        changed = partition_values(self.spark, folder, DAY)
+        index |= dict.fromkeys(changed, version)
         rows = self.spark.createDataFrame(sorted(index.items()), f"{DAY} long, version string")
         rows.coalesce(1).write.parquet(f"{self.index_dir}/{version}")
-        return self.read(version, changed.__contains__)
+        return self._read(index, changed.__contains__)

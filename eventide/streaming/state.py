@@ -48,6 +48,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def partition_values(spark: SparkSession, root: str, column: str) -> list[int]:
+    """Values ``v`` of the folders ``root/<column>=v``."""
+    fs, pattern = _filesystem(spark, f"{root}/{column}=*")
+    return [int(st.getPath().getName().split("=", 1)[1]) for st in (fs.globStatus(pattern) or [])]
+
+
 def committed_attempts(spark: SparkSession, state_dir: str) -> dict[int, str]:
     """``{version: attempt}`` for every version with a completed attempt."""
     fs, pattern = _filesystem(spark, f"{state_dir}/{VERSION_PREFIX}*-*/_SUCCESS")
