@@ -91,8 +91,7 @@ def _run_entries(length: int):
             new[1:] = (gram[1:] != gram[:-1]) | (content[1:] != content[:-1])
             done = key > key[np.maximum.accumulate(np.where(new, np.arange(len(gram)), 0))]
             gram = np.where(done, mix(key.astype(U64) ^ mix(place.astype(U64))), gram)
-            content = (content >> U64(32)).astype(np.uint32).view(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram.view(np.int64), content, key, place, done)], names=["gram", "content", "key", "place", "done"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram.view(np.int64), content.view(np.int64), key, place, done)], names=["gram", "content", "key", "place", "done"])
 
     return run
 
@@ -199,13 +198,15 @@ def _repeated_places(texts: DataFrame, length: int, batch_bytes: int, folder: st
     found = []
     for n, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
         batch = texts.where((F.lit(True) if low is None else F.col("key") > low) & (F.lit(True) if high is None else F.col("key") <= high))
-        entries = batch.mapInArrow(_run_entries(length), "gram long, content int, key long, place long, done boolean")
+        entries = batch.mapInArrow(_run_entries(length), "gram long, content long, key long, place long, done boolean")
         if high is not None:
             entries = write_and_read(spark, entries, f"{folder}/entries-{n}")
         everything = entries
         for _, level in levels:
             everything = everything.unionByName(level.withColumn("done", F.lit(False)))
         matched = write_and_read(spark, _match(everything), f"{folder}/matched-{n}")
+        # Spark deletes a finished shuffle's files once its objects are collected; these are the largest.
+        spark.sparkContext._jvm.System.gc()
         places = matched.where("not done").groupBy("key").agg(F.collect_list("place").alias("places"))
         contexts = texts.join(places, "key").select("key", "text", "places").mapInArrow(_open_contexts(length), "gram long, key long, start long, bytes binary")
         settled = contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_settle_contexts(length), "key long, place long")

@@ -23,8 +23,9 @@ from eventide.llm.jaccard import near_duplicates
 from eventide.llm.language import fit_languages, identify_languages
 from eventide.llm.mixing import byte_tokens, mix_sources
 from eventide.llm.nearest import nearest_neighbours
-from eventide.llm.repeats import remove_repeats
+from eventide.llm.repeats import anchored_runs, remove_repeats
 from eventide.llm.sharding import assign_shards
+from eventide.llm.text import U64
 from eventide.llm.tokens import TokenCounter, count_tokens
 from eventide.llm.urls import Rule, apply_rules, example_sites, filter_urls, fit_url_filter
 
@@ -91,6 +92,14 @@ def test_removed_repeats_equal_brute_force(spark, batch_bytes):
     assert len(got) == len(texts) + 1
 
 
+def test_different_passages_with_nearly_equal_hashes_are_kept(spark):
+    # Random letters made up for the test: one anchor, and content hashes that agree in their upper 32 bits.
+    texts = ["cojufwvkhyltkyrdvqrcimuwdzidrefxopspunjjvqbvtxpeyw", "qmlwryvvhzgiqzgxyeusavliuzaorrfxopspunjjvqbvtxpeyw"]
+    anchor, content, *_ = anchored_runs(np.frombuffer("".join(texts).encode(), np.uint8), np.array([0, 50, 100]), 50)
+    assert anchor[0] == anchor[1] and content[0] >> U64(32) == content[1] >> U64(32) and content[0] != content[1]
+    assert {r.doc_id: r.n_removed for r in remove_repeats(documents(spark, texts)).collect()} == {0: 0, 1: 0}
+
+
 def vocabulary() -> str:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         return f.read()
