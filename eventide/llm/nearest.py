@@ -97,8 +97,8 @@ def nearest_neighbours(
 
     ``queries`` is a condition that picks the query rows. Every other row is a
     candidate; a query never finds its own key. Each query visits cells until
-    they hold ``reranked_share`` of the vectors, and the vectors in them are
-    ranked by their exact inner product in double precision, ties by the
+    they hold ``reranked_share`` of the vectors and more than ``k``, or all there
+    are, and the vectors in them are ranked by their exact inner product in double precision, ties by the
     smaller key. The share is what the recall asks for: directions spread evenly
     over 64 dimensions need more than half of the rows, clustered ones few.
 
@@ -133,7 +133,8 @@ def nearest_neighbours(
         counts[r["cell"]] = r["count"]
     shared = spark.sparkContext.broadcast(Codebook(codebook.first, codebook.second, counts))
     blocks = max(1, -(-int(counts.sum()) // VECTOR_BLOCK))
-    wanted = reranked_share * counts.sum()
+    # One more than k: a query's own vector is no neighbour of it.
+    wanted = max(reranked_share * counts.sum(), k + 1)
 
     def pack_vectors(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["ids"].to_numpy()

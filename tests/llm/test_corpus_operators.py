@@ -176,6 +176,14 @@ def test_nearest_neighbours_recall_and_ties(spark):
     assert found[100] == list(range(101, 121))
 
 
+@pytest.mark.parametrize("n", [10, 30])
+def test_small_tables_give_every_neighbour_asked_for(spark, n):
+    x = np.random.default_rng(6).normal(size=(n, 8))
+    got = nearest_neighbours(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), F.lit(True)).collect()
+    found = {q: [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] for q in range(n)}
+    assert all(len(set(v)) == len(v) == min(20, n - 1) for v in found.values())
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i % 7, i, 10 + i % 50) for i in range(3000)] + [(1, -1, 5_000), (2, -2, None)]
     frame = spark.createDataFrame(rows, "k long, v long, size long").withColumn("shard", F.lit("old"))
