@@ -225,6 +225,26 @@ def test_leaks_with_other_values_are_found(spark):
     assert all(not r.leaks for r in find_leaks(documents(spark, texts), items.limit(0)).collect())
 
 
+def test_leaks_by_equal_words_openers_and_numbers_are_found(spark):
+    # Made-up questions and altered copies of them.
+    items = [
+        "If Tom has 12 apples and gives 5 apples to Mary, how many apples are left for Tom?",
+        "Tom has 12 apples. Tom gives 5 apples to Anna. How many apples are left?",
+        "What is 17 + 25 * 3?",
+    ]
+    texts = {
+        "If Tom has 12 apples and gives 5 apples to Mary, how many apples are left for Bob?": [0],
+        "Ben has 30 apples. Ben gives 7 apples to Lucy. How many apples are left?": [1],
+        "Ben has 30 apples. Ben gives 7 apples to Lucy, how many apples are left?": [1],
+        "Ben has 30 apples. Max gives 7 apples to Lucy. How many apples are left?": [],
+        "So tell me. What is 31 + 40 * 2?": [2],
+        "What is 31 + 31 * 2?": [],
+        "There were 17, 25 and 3 of them.": [],
+    }
+    found = find_leaks(documents(spark, list(texts)), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {r.text: [x.item_id for x in r.leaks] for r in found} == texts
+
+
 def test_leaks_in_capitals_are_found(spark):
     item = "La mer était calme, où Élan ému et Jean Épée dormaient à côté du vieux port de Brest"
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
