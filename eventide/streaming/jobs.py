@@ -2,7 +2,8 @@
 
 Each job reads its table as a file stream (a Kafka source with the same
 columns works the same way) and takes the backlog as one batch, since landed
-files need not follow the log's order. It runs micro-batches through
+files need not follow the log's order; only the job that relies on Spark's
+watermark takes it in slices. It runs micro-batches through
 :class:`~eventide.streaming.windowed.WindowedCountJob` and returns the result
 table derived from what the batches wrote. ``trigger_seconds=None`` processes
 what is available and stops; a number keeps the query running and commits at
@@ -25,12 +26,14 @@ from eventide.plans import ticks
 from eventide.plans.views import decode_views, quarantined, registry
 from eventide.session import run_folder
 from eventide.sources.sinks import write_table
-from eventide.sources.tables import read_table, read_table_stream
+from eventide.sources.tables import read_table, read_table_stream, table_path
 from eventide.streaming.incremental import BatchLedger, run_stream
 from eventide.streaming.windowed import WindowedCountJob
 
 LEADERBOARD_SIZE = 100
 COMMIT_SECONDS = 10
+#: Batches that a landed backlog is cut into where a watermark has to advance.
+BACKLOG_SLICES = 8
 
 
 def article_count_job(
@@ -291,9 +294,26 @@ def run_watermark_counts(
     return latest.select("industry", "window_start_ms", "window_end_ms", "page", "views")
 
 
+def backlog_slices(views: DataFrame, slices: int) -> list[DataFrame]:
+    """Cut landed views into ``slices`` parts, each a later range of equal length of every partition's offsets."""
+    ranges = views.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    part = F.floor((F.col("offset") - F.col("low")) * slices / (F.col("high") - F.col("low") + 1))
+    cut = views.join(F.broadcast(ranges), "partition").withColumn("slice", part)
+    return [cut.where(F.col("slice") == n).select(*views.columns) for n in range(slices)]
+
+
 def stream_late_drop_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly article counts where Spark's stream-wide watermark drops late views."""
-    return run_watermark_counts(spark, page_view_stream(spark, base_dir), run_folder(spark, "watermark_counts"))
+    """Hourly article counts where Spark's stream-wide watermark drops late views.
+
+    The landed views are streamed in ``BACKLOG_SLICES`` batches in the order of
+    their offsets, so the watermark advances as it does on a live topic.
+    """
+    folder = run_folder(spark, "watermark_counts")
+    for part in backlog_slices(read_table(spark, base_dir, "page_views"), BACKLOG_SLICES):
+        write_table(part, table_path(f"{folder}/landed", "page_views"), mode="append")
+        # Each run takes what was landed since the last one and goes on from its checkpoint.
+        counts = run_watermark_counts(spark, page_view_stream(spark, f"{folder}/landed"), folder)
+    return counts
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------

@@ -148,6 +148,17 @@ def test_watermark_keeps_late_views_of_open_hours_only(spark):
     assert {r.page: r.views for r in got.collect()} == {"/a": 2, "/b": 2}
 
 
+def test_watermark_drops_late_views_of_a_landed_backlog(spark):
+    from eventide.streaming.jobs import stream_late_drop_watermark
+
+    # Made-up views of one page a minute for 6 hours; the last one belongs to the first hour.
+    rows = [(0, n, n, "/a") for n in range(360)] + [(0, 360, 5, "/late")]
+    folder = _land_views(spark, [rows])
+    spark.read.parquet(f"{folder}/page_views").drop("slice").coalesce(1).write.parquet(f"{folder}/page_views.parquet")
+    got = stream_late_drop_watermark(spark, folder).collect()
+    assert {r.page for r in got} == {"/a"} and sum(r.views for r in got) == 360
+
+
 def test_final_boards_wait_for_every_partition(spark):
     from eventide.streaming.jobs import run_final_leaderboard
 
