@@ -18,6 +18,7 @@ from eventide.llm.mixing import byte_tokens, mix_sources
 from eventide.llm.nearest import nearest_neighbours
 from eventide.llm.repeats import remove_repeats
 from eventide.llm.sharding import assign_shards
+from eventide.llm.simhash import simhash_groups
 from eventide.llm.tokens import count_tokens
 from eventide.llm.urls import Rule, example_sites, filter_urls, fit_url_filter
 from eventide.sources.tables import table_path
@@ -93,3 +94,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte passages that earlier documents hold."""
     return remove_repeats(table(spark, base_dir, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents whose SimHash fingerprints differ in two bits at most, by linked group."""
+    return simhash_groups(table(spark, base_dir, "documents"))
