@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.collocations import mine_phrases
 from eventide.llm.decontaminate import find_leaks
 from eventide.llm.html import extract_text
 from eventide.llm.jaccard import near_duplicates
@@ -99,3 +100,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents whose SimHash fingerprints differ in two bits at most, by linked group."""
     return simhash_groups(table(spark, base_dir, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most exclusively."""
+    return mine_phrases(table(spark, base_dir, "documents"))
