@@ -31,9 +31,9 @@ BETWEEN = BREAK.copy()
 BETWEEN[[0x20, 0x09]] = True
 
 #: Counts that a task holds before it hands them over.
-HELD_ROWS = 1 << 20
+HELD_ROWS = 1 << 18
 #: Positions that are counted at a time.
-SLICE = 1 << 21
+SLICE = 1 << 18
 #: Bits of the filter of frequent phrases, 16 MiB whatever the corpus. When more
 #: phrases fill it, it lets more rare ones through; the counts sort those out.
 FILTER_BITS = 27
@@ -86,7 +86,7 @@ def summed(parts: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
 
 def _sum(parts: list[pa.Table]) -> pa.Table:
     names = parts[0].column_names
-    total = pa.concat_tables(parts).group_by(names[:-1]).aggregate([("n", "sum")])
+    total = pa.concat_tables(parts).group_by(names[:-1], use_threads=False).aggregate([("n", "sum")])
     return total.select([*names[:-1], "n_sum"]).rename_columns(names).combine_chunks()
 
 
