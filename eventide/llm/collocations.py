@@ -185,7 +185,8 @@ def name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _frequent_pairs(relation: DataFrame, shorter: DataFrame, least: int) -> DataFrame:
     """The frequent phrases of one word more, with the counts of all their beginnings and ends."""
-    pairs = relation.mapInArrow(count_pairs, "first long, second long, n long")
+    # Tasks have added up what they could: dealing the counts out first saves a second, useless attempt.
+    pairs = relation.mapInArrow(count_pairs, "first long, second long, n long").repartition("first", "second")
     pairs = pairs.groupBy("first", "second").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     pairs = pairs.mapInArrow(name_pairs, "first long, second long, a long, key long")
     start = shorter.select(F.col("key").alias("first"), "lang", "phrase", F.col("a").alias("start_n"), "starts")
@@ -223,7 +224,7 @@ def mine_phrases(
     folder = run_folder(spark, "phrases")
     texts = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
-    counted = texts.mapInArrow(count_words, "lang string, phrase string, key long, n long")
+    counted = texts.mapInArrow(count_words, "lang string, phrase string, key long, n long").repartition("lang", "phrase", "key")
     counted = counted.groupBy("lang", "phrase", "key").agg(F.sum("n").alias("a")).where((F.col("a") >= least) | F.col("phrase").isNull())
     counted = write_and_read(spark, counted, f"{folder}/phrases-1")
     totals = counted.where("phrase is null").select("lang", F.col("a").alias("n"))
