@@ -31,9 +31,9 @@ BETWEEN = BREAK.copy()
 BETWEEN[[0x20, 0x09]] = True
 
 #: Counts that a task holds before it hands them over.
-HELD_ROWS = 1 << 18
+HELD_ROWS = 1 << 19
 #: Positions that are counted at a time.
-SLICE = 1 << 18
+SLICE = 1 << 19
 #: Bits of the filter of frequent phrases, 16 MiB whatever the corpus. When more
 #: phrases fill it, it lets more rare ones through; the counts sort those out.
 FILTER_BITS = 27
