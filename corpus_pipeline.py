@@ -15,6 +15,7 @@ from eventide.llm.jaccard import near_duplicates
 from eventide.llm.language import UNKNOWN, fit_languages, identify_languages
 from eventide.llm.mixing import byte_tokens, mix_sources
 from eventide.llm.queries import SHARD_BYTES, is_held_out, table
+from eventide.llm.selection import split_matches
 from eventide.llm.sharding import assign_shards
 from eventide.session import run_folder
 from eventide.sources.sinks import write_and_read
@@ -36,9 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     Different texts under one id, or without any, are documents of their own.
     """
     named = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    grouped = near_duplicates(named, words=5, percent=80, key="_document")
+    folder = run_folder(spark, "near-duplicate-removal")
+    grouped = write_and_read(spark, near_duplicates(named, words=5, percent=80, key="_document"), f"{folder}/groups")
     copies = grouped.where("component_id != _document").select("_document").distinct()
-    return named.join(copies, "_document", "left_anti").dropDuplicates(["_document"]).select(*docs.columns)
+    repeated = grouped.groupBy("_document").agg(F.count("*").alias("rows")).where("rows > 1").select("_document")
+    # Only texts of copies and repeated documents are shuffled; the others stay in place.
+    maybe, others = split_matches(named, copies.union(repeated), "_document")
+    kept = maybe.join(copies, "_document", "left_anti").dropDuplicates(["_document"])
+    return others.union(kept.select(*others.columns)).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
