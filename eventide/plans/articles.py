@@ -84,6 +84,23 @@ def article_counts(views: DataFrame, size_ms: int = HOUR_MS) -> DataFrame:
     return windowed_counts(distinct_records(narrow), size_ms)
 
 
+def rising_pages(articles: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Per industry and hour, the ``n`` pages whose views rose most over the hour directly before.
+
+    Every view counts in its own hour and as a previous view of the next one,
+    so one aggregation gives both figures.
+    """
+    hour = floor_ms(epoch_ms("ts"), HOUR_MS)
+    roles = F.explode(F.array(F.lit(0), F.lit(1))).alias("later")
+    seen = articles.select("industry", "page", hour.alias("hour"), roles)
+    own = F.col("later") == 0
+    counts = seen.groupBy("industry", (F.col("hour") + F.col("later") * HOUR_MS).alias("window_start_ms"), "page").agg(
+        F.count(F.when(own, 1)).alias("views"), F.count(F.when(~own, 1)).alias("previous_views")
+    )
+    rising = counts.withColumn("rise", F.col("views") - F.col("previous_views")).where("rise > 0")
+    return top_n(rising, GROUP, n, "rise").select(*GROUP, "rank", "page", "views", "previous_views")
+
+
 # --- named queries --------------------------------------------------------------
 
 
@@ -179,6 +196,12 @@ def industry_hourly_article_views(spark: SparkSession, base_dir: str) -> DataFra
     )
 
 
+def trending_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 pages per industry and hour whose views rose most over the hour before."""
+    narrow = page_views(spark, base_dir).where(is_article("flags")).select("partition", "offset", "ts", "industry", "page")
+    return rising_pages(distinct_records(narrow))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 DISTINCT_ARTICLES_SQL = """
@@ -270,3 +293,15 @@ SELECT industry, window_start_ms, sum(views)::BIGINT AS views, count(*) AS pages
        max(views) / sum(views) AS top_share
 FROM counts GROUP BY ALL
 """
+
+TRENDING_ARTICLES_SQL = f"""
+WITH counts AS ({HOURLY_PAGE_COUNTS_SQL}),
+risen AS (
+  SELECT c.industry, c.window_start_ms, c.page, c.views, coalesce(p.views, 0) AS previous_views
+  FROM counts c LEFT JOIN counts p
+    ON c.industry = p.industry AND c.page = p.page AND p.window_start_ms = c.window_start_ms - 3600000
+)
+SELECT industry, window_start_ms, page, views, previous_views,
+       row_number() OVER (PARTITION BY industry, window_start_ms ORDER BY views - previous_views DESC, page) AS rank
+FROM risen WHERE views > previous_views QUALIFY rank <= 100
+"""

@@ -19,11 +19,11 @@ windows are always the latest ``m`` of the six.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.binary import bytes_to_long, long_to_bytes, utf8_bytes, utf8_text, windowed_key
-from eventide.functions.time import DAY_MS, MINUTE_MS, TEN_SECONDS_MS, epoch_ms, floor_ms
+from eventide.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, TEN_SECONDS_MS, epoch_ms, floor_ms
 from eventide.operators.arrival import with_stream_time
 from eventide.operators.records import RAW_KEY, RAW_PARTITION, distinct_records
 from eventide.session import run_folder
@@ -35,6 +35,10 @@ WINDOW_MS = 60 * 1_000
 SLIDE_MS = TEN_SECONDS_MS
 WINDOWS_PER_TICK = WINDOW_MS // SLIDE_MS
 JOB_GRACE_MS = DAY_MS
+LARGEST_LONG = (1 << 63) - 1
+#: Trading hours, from midnight UTC.
+SESSION_OPEN_MS = 8 * HOUR_MS
+SESSION_CLOSE_MS = 16 * HOUR_MS + 30 * MINUTE_MS
 EXPORT_TOPIC = "exchange-ticks-export"
 RECORDS_TOPIC = "exchange-window-counts"
 
@@ -216,11 +220,92 @@ def tick_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def priced_ticks(raw: DataFrame) -> DataFrame:
+    """Distinct valid ticks with their ``value``."""
+    valid = raw.where(tick_reason().isNull()).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"), utf8_text("key").alias("symbol"), bytes_to_long("value").alias("value")
+    )
+    return distinct_records(valid, RAW_KEY)
+
+
+#: A tick with its time in front: the smallest is a group's first and the largest its last.
+PLACED_TICK = ["ts", "offset", "partition", "value"]
+
+
+def price_bars(raw: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
+    """First, highest, lowest and last price per symbol and window of ``size_ms``.
+
+    A tick at or below zero or at the largest long carries no price. First and
+    last are a minimum and a maximum, so each task sums up its ticks before the
+    shuffle and none orders them.
+    """
+    prices = priced_ticks(raw).where((F.col("value") > 0) & (F.col("value") < LARGEST_LONG))
+    placed = F.struct(*PLACED_TICK)
+    bars = prices.groupBy("symbol", floor_ms(epoch_ms("ts"), size_ms).alias("window_start_ms")).agg(
+        F.min(placed).alias("first"),
+        F.max("value").alias("high"),
+        F.min("value").alias("low"),
+        F.max(placed).alias("last"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+    return bars.select(
+        "symbol", "window_start_ms", F.col("first.value").alias("open"), "high", "low", F.col("last.value").alias("close"), "ticks"
+    )
+
+
+def tick_bars_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-minute price bars per symbol, written as a table."""
+    bars = price_bars(read_table(spark, base_dir, TABLE))
+    return write_and_read(spark, bars, f"{run_folder(spark, 'tick_bars')}/bars")
+
+
+def session_summary(raw: DataFrame) -> DataFrame:
+    """Ticks, first and last price and largest gap per symbol and trading session.
+
+    Ticks are ordered within a minute only. A minute's summary (first, last,
+    largest gap) joins with the next one's, so a busy symbol's session is a few
+    hundred rows where it comes together.
+    """
+    ms = epoch_ms("ts")
+    day = F.floor(ms / DAY_MS)
+    ticks = priced_ticks(raw).withColumns({"ms": ms, "minute": floor_ms(ms, MINUTE_MS), "day": day})
+    time, weekday = F.col("ms") - F.col("day") * DAY_MS, F.pmod(F.col("day") + 3, F.lit(7))  # day 0 was a Thursday
+    ticks = ticks.where((time >= SESSION_OPEN_MS) & (time < SESSION_CLOSE_MS) & (weekday < 5))
+
+    within = Window.partitionBy("symbol", "minute").orderBy("ms")
+    placed = F.struct(*PLACED_TICK, "ms")
+    minutes = (
+        ticks.withColumn("gap", F.col("ms") - F.lag("ms").over(within))
+        .groupBy("symbol", "minute", "day")
+        .agg(F.count(F.lit(1)).alias("ticks"), F.min(placed).alias("first"), F.max(placed).alias("last"), F.max("gap").alias("gap"))
+    )
+    between = Window.partitionBy("symbol", "day").orderBy("minute")
+    pause = F.col("first.ms") - F.lag("last.ms").over(between)
+    sessions = minutes.withColumn("gap", F.greatest("gap", pause)).groupBy("symbol", "day").agg(
+        F.sum("ticks").alias("ticks"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("gap").alias("max_gap_ms")
+    )
+    return sessions.select(
+        "symbol",
+        F.date_from_unix_date(F.col("day").cast("int")).alias("session_date"),
+        "ticks",
+        F.col("first.value").alias("first_price"),
+        F.col("last.value").alias("last_price"),
+        "max_gap_ms",
+    )
+
+
+def tick_session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each symbol's trading sessions (weekdays, 08:00 to 16:30 UTC): ticks, first and last price, largest gap."""
+    return session_summary(read_table(spark, base_dir, TABLE))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
-_VALID_TICKS_SQL = """
+
+def _valid_ticks_sql(source: str) -> str:
+    return f"""
 recs AS (
-  SELECT * FROM tick_records
+  SELECT * FROM {source}
   QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1
 ),
 ticks AS (
@@ -232,13 +317,16 @@ ticks AS (
 )"""
 
 
-def _hopping_sql(grace_ms: int | None) -> str:
+_VALID_TICKS_SQL = _valid_ticks_sql("tick_records")
+
+
+def _hopping_sql(grace_ms: int | None, source: str = "tick_records") -> str:
     if grace_ms is None:
         open_cond = "true"
     else:
         open_cond = f"(stream_time_ms IS NULL OR slot - k * 10000 + 60000 + {grace_ms} > stream_time_ms)"
     return f"""
-WITH {_VALID_TICKS_SQL},
+WITH {_valid_ticks_sql(source)},
 timed AS (
   SELECT *, ts_ms - ts_ms % 10000 AS slot,
          max(ts_ms) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
@@ -295,3 +383,32 @@ TICK_TUMBLING_COUNTS_SQL = f"""
 WITH {_VALID_TICKS_SQL}
 SELECT symbol, ts_ms - ts_ms % 60000 AS window_start_ms, count(*) AS ticks FROM ticks GROUP BY ALL
 """
+
+TICK_BARS_SQL = f"""
+WITH ticks AS ({TICK_INGEST_JOB_SQL}),
+prices AS (
+  SELECT *, epoch_us(ts) // 60000000 * 60000 AS window_start_ms FROM ticks WHERE value > 0 AND value < 9223372036854775807
+)
+SELECT symbol, window_start_ms, max(value) AS high, min(value) AS low, count(*) AS ticks,
+       first(value ORDER BY ts, "offset", "partition") AS open, last(value ORDER BY ts, "offset", "partition") AS close
+FROM prices GROUP BY ALL
+"""
+
+TICK_SESSION_SUMMARY_SQL = f"""
+WITH ticks AS ({TICK_INGEST_JOB_SQL}),
+timed AS (
+  SELECT *, CAST(ts AS DATE) AS session_date, epoch_us(ts) // 1000 AS ms FROM ticks
+  WHERE isodow(ts) <= 5 AND ms % 86400000 >= 8 * 3600000 AND ms % 86400000 < 16.5 * 3600000
+),
+gaps AS (SELECT *, ms - lag(ms) OVER (PARTITION BY symbol, session_date ORDER BY ts) AS gap FROM timed)
+SELECT symbol, session_date, count(*) AS ticks, max(gap) AS max_gap_ms,
+       first(value ORDER BY ts, "offset", "partition") AS first_price, last(value ORDER BY ts, "offset", "partition") AS last_price
+FROM gaps GROUP BY ALL
+"""
+
+TICK_LIVE_WINDOW_SQL = _hopping_sql(JOB_GRACE_MS, """(
+  SELECT t.* FROM tick_records t JOIN (
+    SELECT topic, "partition", min("offset") AS low FROM tick_records
+    WHERE "timestamp" >= '2025-02-17' GROUP BY ALL
+  ) s ON t.topic = s.topic AND t."partition" = s."partition" AND t."offset" >= s.low
+)""")

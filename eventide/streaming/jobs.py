@@ -13,6 +13,7 @@ that interval (the leaderboard commits every 10 seconds).
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from eventide.functions.binary import utf8_bytes
 from eventide.plans import ticks
 from eventide.plans.views import decode_views, quarantined, registry
 from eventide.session import run_folder
-from eventide.sources.sinks import write_table
+from eventide.sources.sinks import read_current, write_table, write_version
 from eventide.sources.tables import read_table, read_table_stream, table_path
 from eventide.streaming.incremental import BatchLedger, run_stream
 from eventide.streaming.windowed import WindowedCountJob
@@ -34,6 +35,8 @@ LEADERBOARD_SIZE = 100
 COMMIT_SECONDS = 10
 #: Batches that a landed backlog is cut into where a watermark has to advance.
 BACKLOG_SLICES = 8
+#: Where live tick counts start unless told otherwise: a Monday within the landed ticks.
+LIVE_START = datetime(2025, 2, 17, tzinfo=UTC)
 
 
 def article_count_job(
@@ -251,6 +254,52 @@ def stream_tick_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_tick_counts(spark, stream, run_folder(spark, "stream_tick_counts"))
 
 
+def start_positions(records: DataFrame, start: datetime | None = None) -> DataFrame:
+    """``first``, the offset from which each log partition of ``records`` is read.
+
+    That is its end, or with ``start`` the lowest offset whose record time is at
+    or after it, if there is one.
+    """
+    end = F.max("offset") + 1
+    if start is not None:
+        later = F.unix_micros("timestamp") >= int(start.timestamp() * 1_000_000)
+        end = F.coalesce(F.min(F.when(later, F.col("offset"))), end)
+    return records.groupBy(*RAW_PARTITION).agg(end.alias("first"))
+
+
+def from_positions(stream: DataFrame, positions: DataFrame) -> DataFrame:
+    """Leave out records before their partition's position; a partition without one is read from its first record."""
+    placed = stream.join(F.broadcast(positions), RAW_PARTITION, "left")  # a row per log partition
+    return placed.where(F.col("first").isNull() | (F.col("offset") >= F.col("first"))).select(*stream.columns)
+
+
+def run_live_tick_counts(
+    spark: SparkSession,
+    records: DataFrame,
+    stream: DataFrame,
+    work_dir: str,
+    start: datetime | None = None,
+    trigger_seconds: int | None = None,
+    sink: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Count ticks that arrive from the first start of this job on, or from the time ``start`` on.
+
+    ``records`` holds what the topic has now and ``stream`` brings it and all
+    that follows. The positions are set once, at the first start: a restart with
+    the same ``work_dir`` goes on where the job stopped.
+    """
+    positions = read_current(spark, f"{work_dir}/start-positions")
+    if positions is None:
+        positions = write_version(spark, start_positions(records, start), f"{work_dir}/start-positions")
+    return run_tick_counts(spark, from_positions(stream, positions), work_dir, trigger_seconds, sink)
+
+
+def tick_live_window_job(spark: SparkSession, base_dir: str, start: datetime | None = LIVE_START) -> DataFrame:
+    """Hopping tick counts over the records that follow a start time, or the topic's end if it is None."""
+    records, stream = read_table(spark, base_dir, "tick_records"), read_table_stream(spark, base_dir, "tick_records")
+    return run_live_tick_counts(spark, records, stream, run_folder(spark, "tick_live_windows"), start)
+
+
 def run_watermark_counts(
     spark: SparkSession, stream: DataFrame, work_dir: str, trigger_seconds: int | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -49,6 +50,8 @@ def _norm(value):
     if isinstance(value, pd.Timestamp):
         value = value.tz_convert("UTC") if value.tzinfo else value.tz_localize("UTC")
         return value.value // 1000
+    if type(value) is date:
+        return _norm(pd.Timestamp(value))
     if hasattr(value, "isoformat") and hasattr(value, "tzinfo"):
         return _norm(pd.Timestamp(value))
     if isinstance(value, (bytes, bytearray, memoryview)):

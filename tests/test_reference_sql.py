@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from table_checks import assert_same, data_dir, duck
 
-from eventide.plans import articles, changelog, lateness, leaderboards, tagged, ticks, upserts, views
+from eventide.plans import articles, board_audit, changelog, lateness, leaderboards, readers, tagged, ticks, upserts, views
 from eventide.streaming import jobs as streams
 
 CASES = [
@@ -64,6 +64,14 @@ CASES = [
     (streams.stream_tagged_event_counts, streams.STREAM_TAGGED_EVENT_COUNTS_SQL),
     (streams.stream_tick_counts, ticks.TICK_WINDOW_JOB_SQL),
     (lateness.page_view_grace_sweep, lateness.PAGE_VIEW_GRACE_SWEEP_SQL),
+    (streams.tick_live_window_job, ticks.TICK_LIVE_WINDOW_SQL),
+    (readers.article_next_reads, readers.ARTICLE_NEXT_READS_SQL),
+    (readers.page_view_reader_sessions, readers.READER_SESSIONS_SQL),
+    (board_audit.leaderboard_repair_job, board_audit.LEADERBOARD_REPAIR_SQL),
+    (board_audit.leaderboard_drift, board_audit.LEADERBOARD_DRIFT_SQL),
+    (ticks.tick_session_summary, ticks.TICK_SESSION_SUMMARY_SQL),
+    (articles.trending_articles, articles.TRENDING_ARTICLES_SQL),
+    (ticks.tick_bars_job, ticks.TICK_BARS_SQL),
 ]
 
 

@@ -326,3 +326,29 @@ def test_jobs_publish_to_the_given_sink(spark):
         spark, read_table_stream(spark, base, "tick_records"), f"{work}/ticks", sink=lambda records: published.extend(records.collect())
     )
     assert sorted(int(r.value) for r in published) == sorted(r.ticks for r in ticks.collect())
+
+
+def test_live_tick_counts_start_at_the_end_and_survive_a_restart(spark):
+    from eventide.plans.ticks import JOB_GRACE_MS, hopping_counts
+    from eventide.schemas import RAW_RECORDS
+    from eventide.streaming.jobs import run_live_tick_counts
+
+    records = read_table(spark, data_dir("odd"), "tick_records")
+    spread = records.groupBy("partition").agg(F.expr("percentile(offset, array(0.3, 0.6))").alias("cut")).collect()
+    first, second = (F.coalesce(*[F.when(F.col("partition") == r.partition, F.lit(r.cut[i])) for r in spread]) for i in (0, 1))
+    silent = spread[0].partition  # brings nothing new after the job's first start
+    parts = [
+        records.where((F.col("offset") <= first) | (F.col("partition") == silent)),
+        records.where((F.col("offset") > first) & (F.col("offset") <= second) & (F.col("partition") != silent)),
+        records.where((F.col("offset") > second) & (F.col("partition") != silent)),
+    ]
+    folder, work = tempfile.mkdtemp(prefix="ticks-", dir="/tmp"), tempfile.mkdtemp(prefix="job-", dir="/tmp")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/ticks")
+        landed = spark.read.parquet(f"{folder}/ticks")
+        stream = spark.readStream.schema(RAW_RECORDS).parquet(f"{folder}/ticks")
+        counts = run_live_tick_counts(spark, landed, stream, work)
+        if part is parts[0]:
+            assert counts.count() == 0
+    assert spark_rows(counts) == spark_rows(hopping_counts(parts[1].union(parts[2]), JOB_GRACE_MS))
+    assert counts.count() > 0
