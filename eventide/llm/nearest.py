@@ -1,4 +1,10 @@
-"""Approximate nearest neighbours by an inverted multi-index."""
+"""Approximate nearest neighbours by an inverted multi-index.
+
+Each half of a vector is assigned to its nearest centroid, and a pair of
+centroids is a cell of the index. A query visits cells in order of nearness and
+is compared with the vectors in them alone. How far it has to go depends on the
+data, so the index measures that on a few queries before it answers the rest.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +22,13 @@ from pyspark.sql.window import Window
 from eventide.session import run_folder
 from eventide.sources.sinks import write_and_read
 
-CENTROIDS = 32
+#: Centroids of each half grow with the root of the vectors, between these numbers.
+CENTROIDS = (8, 256)
+VECTORS_PER_CELL = 64
 TRAINING_ROWS = 20_000
-#: Vectors and queries that meet in one matrix product: 64 MB of scores.
+#: Queries that are compared with every vector to learn how many cells the recall takes.
+MEASURED_QUERIES = 256
+#: Vectors and queries that meet in one task's product: at most 64 MB of scores.
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 1024
 
@@ -36,7 +46,7 @@ class Codebook:
         half = self.first.shape[1]
         return _nearest(vectors[:, :half], self.first) * len(self.second) + _nearest(vectors[:, half:], self.second)
 
-    def visited(self, query: np.ndarray, wanted: float) -> np.ndarray:
+    def visits(self, query: np.ndarray, wanted: float) -> np.ndarray:
         """Cells in order of nearness until they hold ``wanted`` vectors.
 
         Each half's centroids are sorted by inner product with the query's
@@ -46,19 +56,19 @@ class Codebook:
         half = self.first.shape[1]
         a, b = self.first @ query[:half], self.second @ query[half:]
         i_order, j_order = np.argsort(-a, kind="stable"), np.argsort(-b, kind="stable")
-        a, b = a[i_order], b[j_order]
-        out = np.zeros(len(a) * len(b), bool)
-        heap, held, found = [(-(a[0] + b[0]), 0, 0)], {(0, 0)}, 0
+        a, b = a[i_order].tolist(), b[j_order].tolist()
+        heap, held, found, out = [(-(a[0] + b[0]), 0, 0)], {(0, 0)}, 0, []
         while heap and found < wanted:
             _, i, j = heapq.heappop(heap)
-            cell = i_order[i] * len(b) + j_order[j]
-            out[cell] = True
-            found += self.counts[cell]
+            cell = int(i_order[i]) * len(b) + int(j_order[j])
+            if self.counts[cell]:
+                out.append(cell)
+                found += self.counts[cell]
             for p, q in ((i + 1, j), (i, j + 1)):
                 if p < len(a) and q < len(b) and (p, q) not in held:
                     held.add((p, q))
                     heapq.heappush(heap, (-(a[p] + b[q]), p, q))
-        return out
+        return np.array(out, np.int64)
 
 
 def _nearest(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -85,24 +95,41 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
+def _best(scores: np.ndarray, ids: np.ndarray, starts: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the ``k`` best scores and their vectors, equal scores by key.
+
+    ``ids[starts[i]:starts[i + 1]]`` are the ascending keys of vector i; ``own`` is left out.
+    """
+    if len(scores) > k + 1:
+        # Every vector that ties with the last place stays, as its keys may be smaller. One more than k: own's vector.
+        at = np.flatnonzero(scores >= np.partition(scores, len(scores) - k - 1)[len(scores) - k - 1])
+    else:
+        at = np.arange(len(scores))
+    at = at[scores[at] > -np.inf]
+    sizes = starts[at + 1] - starts[at]
+    vector = np.repeat(at, sizes)
+    keys = ids[np.repeat(starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+    vector, keys = vector[keys != own], keys[keys != own]
+    order = np.lexsort((keys, -scores[vector]))[:k]
+    return keys[order], vector[order]
+
+
 def nearest_neighbours(
-    vectors: DataFrame,
-    queries: Column,
-    k: int = 20,
-    key: str = "vec_id",
-    vector: str = "embedding",
-    reranked_share: float = 0.6,
+    vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding", recall: float = 0.95
 ) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query, from the nearest cells of the index.
 
     ``queries`` is a condition that picks the query rows. Every other row is a
-    candidate; a query never finds its own key. Each query visits cells until
-    they hold ``reranked_share`` of the vectors and more than ``k``, or all there
-    are, and the vectors in them are ranked by their exact inner product in double precision, ties by the
-    smaller key. The share is what the recall asks for: directions spread evenly
-    over 64 dimensions need more than half of the rows, clustered ones few.
+    candidate; a query never finds its own key. The vectors in the visited cells
+    are ranked by their exact inner product in double precision, ties by the
+    smaller key. Up to ``MEASURED_QUERIES`` queries, picked by hash, are first
+    compared with every vector: the share of vectors that holds ``recall`` of
+    their neighbours is what each query visits, and always more than ``k``
+    vectors or all there are. Directions spread evenly over 64 dimensions take
+    about half of the rows, clustered ones few.
 
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Vectors
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id``, ``score`` and
+    ``n_scored``, the distinct vectors that the query was compared with. Vectors
     that are null, zero, hold a null or non-finite component or differ in length
     from most others take no part. A row repeated with the same key and vector
     counts once. Equal vectors are scored once and stand for their ``k + 1``
@@ -114,81 +141,120 @@ def nearest_neighbours(
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v"), F.coalesce(queries, F.lit(False)).alias("is_query"))
     rows = rows.where(usable(F.col("v")) & F.col("id").isNotNull())
     sizes = rows.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    result = "query_id long, rank int, vec_id long, score double"
     if sizes is None:
-        return spark.createDataFrame([], result)
-    rows = rows.where(F.size("v") == sizes["d"])
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double, n_scored long")
+    dimensions = sizes["d"]
+    rows = rows.where(F.size("v") == dimensions)
     order = Window.partitionBy("v").orderBy("id")
     same = rows.select("id", "v").withColumn("n", F.dense_rank().over(order)).where(F.col("n") <= k + 1)
     index = write_and_read(spark, same.groupBy("v").agg(F.sort_array(F.collect_set("id")).alias("ids")), f"{folder}/index")
 
+    total = index.count()
+    centroids = int(np.clip((total / VECTORS_PER_CELL) ** 0.5, *CENTROIDS))
     sample = _matrix(index.select("v").orderBy(F.xxhash64("v")).limit(TRAINING_ROWS).toPandas()["v"])
-    half = (sizes["d"] + 1) // 2
-    codebook = Codebook(_k_means(sample[:, :half], CENTROIDS), _k_means(sample[:, half:], CENTROIDS), np.empty(0))
+    half = (dimensions + 1) // 2
+    codebook = Codebook(_k_means(sample[:, :half], centroids), _k_means(sample[:, half:], centroids), np.empty(0))
     shared = spark.sparkContext.broadcast(codebook)
     cells = F.pandas_udf(lambda v: pd.Series(shared.value.cells(_matrix(v)).astype(np.int32)), "int")
     index = write_and_read(spark, index.withColumn("cell", cells("v")), f"{folder}/cells")
-    counts = np.zeros(len(codebook.first) * len(codebook.second))
+    counts = np.zeros(len(codebook.first) * len(codebook.second), np.int64)
     for r in index.groupBy("cell").count().collect():
         counts[r["cell"]] = r["count"]
-    shared = spark.sparkContext.broadcast(Codebook(codebook.first, codebook.second, counts))
-    blocks = max(1, -(-int(counts.sum()) // VECTOR_BLOCK))
+    codebook = Codebook(codebook.first, codebook.second, counts)
+    shared = spark.sparkContext.broadcast(codebook)
+    asked = rows.where("is_query").select("id", "v").distinct()
     # One more than k: a query's own vector is no neighbour of it.
-    wanted = max(reranked_share * counts.sum(), k + 1)
+    wanted = max(_share_for(recall, asked, index, codebook, k) * total, k + 1)
+
+    # Cells lie in blocks in the order of their numbers; one that is larger than a block has several.
+    block_of = np.concatenate(([0], np.cumsum(np.maximum(counts, 1))[:-1])) // VECTOR_BLOCK
+    parts = -(-counts // VECTOR_BLOCK)
+    placing = spark.createDataFrame(pd.DataFrame({"cell": np.arange(len(counts), dtype=np.int32), "block": block_of, "parts": np.maximum(parts, 1)}))
 
     def pack_vectors(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("cell")
         ids = group["ids"].to_numpy()
-        return pd.DataFrame(
-            {
-                "block": group["block"].iloc[:1],
-                "v": [_matrix(group["v"]).tobytes()],
-                "cell": [group["cell"].to_numpy(np.int32).tobytes()],
-                "ids": [np.concatenate(ids).astype(np.int64).tobytes()],
-                "sizes": [np.array([len(x) for x in ids], np.int64).tobytes()],
-            }
-        )
-
-    def pack_queries(group: pd.DataFrame) -> pd.DataFrame:
-        q = _matrix(group["v"])
-        visited = np.stack([shared.value.visited(x, wanted) for x in q])
-        return pd.DataFrame({"q": [q.tobytes()], "q_ids": [group["id"].to_numpy(np.int64).tobytes()], "visited": [np.packbits(visited, axis=1).tobytes()]})
-
-    packed = (
-        index.withColumn("block", F.pmod(F.xxhash64("v"), F.lit(blocks)).cast("int"))
-        .groupBy("block")
-        .applyInPandas(pack_vectors, "block int, v binary, cell binary, ids binary, sizes binary")
-    )
-    asked = rows.where("is_query").select("id", "v").distinct()
-    asked_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    asked = (
-        asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(asked_blocks)).alias("part"))
-        .applyInPandas(pack_queries, "q binary, q_ids binary, visited binary")
-    )
-    asked = write_and_read(spark, asked, f"{folder}/queries").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    dimensions = sizes["d"]
+        packed = {
+            "v": _matrix(group["v"]),
+            "cell": group["cell"].to_numpy(np.int64),
+            "ids": np.concatenate(ids).astype(np.int64),
+            "sizes": np.array([len(x) for x in ids], np.int64),
+        }
+        return pd.DataFrame({"block": group["block"].iloc[:1].to_numpy(), **{name: [x.tobytes()] for name, x in packed.items()}})
+
+    placed = index.join(F.broadcast(placing), "cell").withColumn("part", F.pmod(F.xxhash64("v"), "parts"))
+    packed = placed.groupBy("block", "part").applyInPandas(pack_vectors, "block long, v binary, cell binary, ids binary, sizes binary")
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sends each query to the blocks that hold cells it visits, with a mark for each of them."""
+        for batch in batches:
+            for first in range(0, len(batch), QUERY_BLOCK):
+                ids = batch.column(0)[first : first + QUERY_BLOCK].to_numpy()
+                q = batch.column(1)[first : first + QUERY_BLOCK].flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
+                visited = np.zeros((len(ids), len(counts)), bool)
+                for own, x in zip(visited, q):
+                    own[shared.value.visits(x, wanted)] = True
+                scored = visited @ counts
+                out = []
+                for block in np.unique(block_of[visited.any(axis=0)]):
+                    here = block_of == block
+                    come = visited[:, here].any(axis=1)
+                    marks = visited[come][:, here]
+                    out.append((int(block), q[come].tobytes(), ids[come].tobytes(), scored[come].tobytes(), marks.tobytes(), int(np.argmax(here))))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], names=["block", "q", "q_ids", "scored", "marks", "first_cell"])
+
+    asked = asked.mapInArrow(route, "block long, q binary, q_ids binary, scored binary, marks binary, first_cell long")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 v, q = (np.frombuffer(row[c]).reshape(-1, dimensions) for c in ("v", "q"))
-                q_ids, ids, sizes = (np.frombuffer(row[c], np.int64) for c in ("q_ids", "ids", "sizes"))
-                cell = np.frombuffer(row["cell"], np.int32)
-                visited = np.unpackbits(np.frombuffer(row["visited"], np.uint8).reshape(len(q), -1), axis=1).astype(bool)
+                q_ids, scored, ids, sizes, cell = (np.frombuffer(row[c], np.int64) for c in ("q_ids", "scored", "ids", "sizes", "cell"))
+                marks = np.frombuffer(row["marks"], bool).reshape(len(q), -1)
                 starts = np.concatenate(([0], np.cumsum(sizes)))
+                edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1), len(cell)]
+                near = np.full((len(q), len(v)), -np.inf)
+                for a, b in zip(edges[:-1], edges[1:]):
+                    come = np.flatnonzero(marks[:, cell[a] - row["first_cell"]])
+                    near[come, a:b] = q[come] @ v[a:b].T
                 found = []
-                for first in range(0, len(q), 256):
-                    near = np.where(visited[first : first + 256][:, cell], q[first : first + 256] @ v.T, -np.inf)
-                    # One more than k: a query's own vector may hold no other key.
-                    top = np.argpartition(-near, k, axis=1)[:, : k + 1] if near.shape[1] > k + 1 else np.tile(np.arange(near.shape[1]), (len(near), 1))
-                    for n, (own, at) in enumerate(zip(q_ids[first : first + 256], top)):
-                        at = at[near[n, at] > -np.inf]
-                        keys = np.concatenate([ids[starts[a] : starts[a + 1]] for a in at]) if len(at) else ids[:0]
-                        scores = np.repeat(near[n, at], sizes[at])[keys != own]
-                        keys = keys[keys != own]
-                        best = np.lexsort((keys, -scores))[:k]
-                        found.append((np.full(len(best), own), keys[best], scores[best]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query_id", "vec_id", "score"])
-
-    near = packed.join(asked, "block").mapInArrow(score, "query_id long, vec_id long, score double")
+                for n, own in enumerate(q_ids):
+                    keys, at = _best(near[n], ids, starts, own, k)
+                    found.append((np.full(len(at), own), keys, near[n, at], np.full(len(at), scored[n])))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query_id", "vec_id", "score", "n_scored"])
+
+    near = packed.join(asked, "block").select("v", "cell", "ids", "sizes", "q", "q_ids", "scored", "marks", "first_cell")
+    near = near.mapInArrow(score, "query_id long, vec_id long, score double, n_scored long")
     ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "n_scored")
+
+
+def _share_for(recall: float, asked: DataFrame, index: DataFrame, codebook: Codebook, k: int) -> float:
+    """The share of the vectors that queries must visit to find ``recall`` of their true neighbours."""
+    some = asked.orderBy(F.xxhash64("id")).limit(MEASURED_QUERIES).toPandas()
+    if not len(some):
+        return 0.0
+    q, own = _matrix(some["v"]), some["id"].to_numpy(np.int64)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            v = batch.column(0).flatten().to_numpy().astype(np.float64).reshape(len(batch), -1)
+            ids, cell = batch.column(1), batch.column(2).to_numpy()
+            starts = ids.offsets.to_numpy().astype(np.int64)
+            keys = ids.flatten().to_numpy()
+            near, found = q @ v.T, []
+            for n, row in enumerate(near):
+                best, at = _best(row, keys, starts - starts[0], own[n], k)
+                found.append((np.full(len(at), n), best, row[at], cell[at]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["n", "id", "score", "cell"])
+
+    near = index.select("v", "ids", "cell").mapInArrow(compare, "n long, id long, score double, cell int")
+    best = Window.partitionBy("n").orderBy(F.desc("score"), "id")
+    true = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).select("n", "cell").toPandas()
+    needed = []
+    for n, cells in true.groupby("n")["cell"]:
+        visits = codebook.visits(q[n], np.inf)
+        reached = np.zeros(len(codebook.counts))
+        reached[visits] = np.cumsum(codebook.counts[visits]) / codebook.counts.sum()
+        needed.append(reached[cells])
+    return float(np.quantile(np.concatenate(needed), recall)) if needed else 0.0

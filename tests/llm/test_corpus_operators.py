@@ -172,10 +172,28 @@ def test_nearest_neighbours_recall_and_ties(spark):
     assert sorted(found) == list(range(0, 600, 20)) and all(len(v) == 20 for v in found.values())
     exact = x.astype(np.float64) @ x.T.astype(np.float64)
     hits = sum(len(set(v) & {i for i in np.argsort(-exact[q], kind="stable")[:21] if i != q}) for q, v in found.items())
-    assert hits >= 0.85 * 20 * len(found)
+    assert hits >= 0.9 * 20 * len(found)
     assert found[100] == list(range(101, 121))
 
 
+def test_different_vectors_of_equal_score_rank_by_key(spark):
+    # The first component decides every score; the others differ.
+    x = np.column_stack((np.ones(400), np.arange(400) % 20, np.arange(400) // 20))
+    rows = [(int(i), v.tolist()) for i, v in zip(np.random.default_rng(8).permutation(400), x)] + [(1000, [1.0, 0.0, 0.0])]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1000, recall=1.0)
+    assert [r.vec_id for r in got.orderBy("rank").collect()] == list(range(20))
+
+
+def test_clustered_vectors_are_found_in_few_cells(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(40, 16))[rng.integers(0, 40, 4000)] * 5 + rng.normal(size=(4000, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(frame, F.col("vec_id") % 20 == 0).toPandas()
+    exact = np.argsort(-(x[::20] @ x.T), axis=1, kind="stable")
+    hits = sum(len(set(g["vec_id"]) & {i for i in exact[q // 20][:21] if i != q}) for q, g in got.groupby("query_id"))
+    assert hits >= 0.9 * 20 * 200 and got["n_scored"].mean() < 0.5 * 4000
+
+
 @pytest.mark.parametrize("n", [10, 30])
 def test_small_tables_give_every_neighbour_asked_for(spark, n):
     x = np.random.default_rng(6).normal(size=(n, 8))
