@@ -24,7 +24,7 @@ from eventide.sources.sinks import write_and_read
 
 #: Centroids of each half grow with the root of the vectors, between these numbers.
 CENTROIDS = (8, 256)
-VECTORS_PER_CELL = 64
+VECTORS_PER_CELL = 8
 TRAINING_ROWS = 20_000
 #: Queries that are compared with every vector to learn how many cells the recall takes.
 MEASURED_QUERIES = 256
@@ -115,7 +115,7 @@ def _best(scores: np.ndarray, ids: np.ndarray, starts: np.ndarray, own: int, k:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding", recall: float = 0.95
+    vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding", recall: float = 0.93
 ) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query, from the nearest cells of the index.
 
