@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
@@ -25,8 +25,24 @@ LEAST_WORDS = 3
 #: Up to so many sentence openers of a window are taken as words or names each on
 #: its own; in lists of more, all are words or all are names.
 SINGLE_OPENERS = 3
-#: Benchmark items that are compared with the documents in one pass.
+#: Benchmark items, and bytes of them, that are compared with the documents in one pass.
 ITEMS_PER_PASS = 200_000
+BYTES_PER_PASS = 32 << 20
+
+#: Typographic signs and spaces by the plain one they are read as. Invisible ones are left out.
+TYPOGRAPHIC = {
+    " ": "\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000",
+    "'": "‘’‚‛′´",
+    '"': "“”„‟″«»‹›",
+    "-": "‐‑‒–—―−",
+    ".": "…。",
+    ",": "，、",
+    "?": "¿？",
+    "!": "¡！",
+    ":": "：；",
+    "*": "•·×÷",
+}
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles metre metres meter meters kilometre kilometres kilometer "
@@ -245,6 +261,12 @@ def find_items(index: BenchmarkIndex, data: np.ndarray, offsets: np.ndarray, lea
     return [sorted(x.values(), key=lambda m: m["item_id"]) for x in found]
 
 
+def plain_signs(text: Column) -> Column:
+    """The text with typographic signs as plain ones, so that they separate words alike."""
+    plain = "".join(sign * len(others) for sign, others in TYPOGRAPHIC.items())
+    return F.translate(text, "".join(TYPOGRAPHIC.values()) + INVISIBLE, plain)
+
+
 LEAK = StructType([StructField("item_id", LongType()), *(StructField(n, IntegerType()) for n in ("start", "tokens", "item_tokens"))])
 
 
@@ -260,14 +282,15 @@ def find_leaks(
     ``start`` and ``tokens`` give the longest such run. Null and empty texts hold
     nothing, and null or empty items are held by nothing. ``keep`` names the
     columns to keep, all by default; documents are read in place, never
-    shuffled, once per ``ITEMS_PER_PASS`` benchmark items.
+    shuffled, once per ``ITEMS_PER_PASS`` benchmark items or ``BYTES_PER_PASS`` of them.
     """
     spark = documents.sparkSession
     keep = [c for c in (documents.columns if keep is None else keep) if c != "leaks"]
-    items = benchmark.select(F.col(item).cast("long").alias("item"), F.col("text")).where("item is not null and trim(text) != ''").distinct()
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    items = benchmark.select(F.col(item).cast("long").alias("item"), plain_signs(F.col("text")).alias("text")).where("item is not null and trim(text) != ''").distinct()
+    count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    passes = max(1, -(-count // ITEMS_PER_PASS), -(-size // BYTES_PER_PASS))
     leaks = pa.list_(pa.struct([pa.field("item_id", pa.int64()), *(pa.field(n, pa.int32()) for n in ("start", "tokens", "item_tokens"))]))
-    out, made = documents, []
+    out, made = documents.withColumn("_plain", plain_signs(F.col(text))), []
     for n in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == n).orderBy("item").collect()
         shared = spark.sparkContext.broadcast(index_items([r["item"] for r in rows], [r["text"] for r in rows]))
@@ -275,7 +298,7 @@ def find_leaks(
         def make_kernel(shared=shared):
             return lambda data, offsets: (pa.array(find_items(shared.value, data, offsets, least_tokens), leaks),)
 
-        kept = list(dict.fromkeys([*keep, *made, *([text] if n < passes - 1 else [])]))
+        kept = list(dict.fromkeys([*keep, *made, *(["_plain"] if n < passes - 1 else [])]))
         made.append(f"_leaks_{n}")
-        out = map_texts(out, text, kept, [StructField(made[-1], ArrayType(LEAK))], make_kernel)
+        out = map_texts(out, "_plain", kept, [StructField(made[-1], ArrayType(LEAK))], make_kernel)
     return out.select(*keep, F.concat(*made).alias("leaks"))

@@ -47,7 +47,7 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np
     """Signatures of each set, at least one of them common to any two similar but unequal sets.
 
     A pair is looked for in the band of its larger set; the smaller one may lie
-    a band lower, so a set near the end of its band also enters the next. With D
+    in a lower one, so a set enters every band that a larger partner can lie in. With D
     the most differences a set can have to a partner there, it indexes its
     D + 1 fullest segments: two similar sets agree on all but D segments, and
     the fullest of those they agree on is among the D + 1 fullest of both. In
@@ -57,13 +57,16 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np
     brings strangers together.
     """
     sizes = np.diff(bounds)
-    starts = size_bands(int(sizes.max(initial=1)) * 2)
+    reach = 100 * sizes // percent
+    starts = size_bands(int(reach.max(initial=1)) * 2)
     own = np.searchsorted(starts, sizes, "right") - 1
     out, owners = [], []
-    for ahead in (0, 1):
-        band = own + ahead
+    for ahead in range(len(starts)):
+        band = np.minimum(own + ahead, len(starts) - 2)
+        if not (reach >= starts[band]).any():
+            break
         last = starts[band + 1] - 1
-        partner = np.minimum(last, 100 * sizes // percent)
+        partner = np.minimum(last, reach)
         use = (sizes > 0) & (partner >= starts[band])
         most = differences(sizes, partner, percent)
         use &= most > 0

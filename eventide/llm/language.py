@@ -27,6 +27,12 @@ class LanguageModel:
     log_prior: np.ndarray
     log_likelihood: np.ndarray
 
+    def usual_fit(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and standard deviation of an n-gram's log-probability in each language's own texts."""
+        p = np.exp(self.log_likelihood.astype(np.float64))
+        mean = (p * self.log_likelihood).sum(axis=0)
+        return mean, np.sqrt((p * (self.log_likelihood - mean) ** 2).sum(axis=0))
+
 
 @lru_cache(maxsize=1)
 def _characters() -> np.ndarray:
@@ -115,20 +121,27 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
     The score is the language's posterior probability. A text that is null or
     has no letter is ``und`` with score 0, and so is every text when nothing
-    was learned. Ties go to the language that sorts first. ``keep`` names the
-    columns to keep, all by default.
+    was learned. Ties go to the language that sorts first.
+
+    The posterior only compares the learned languages, so any other language
+    gets a high one too. ``fit`` tells them apart: how far the log-probability
+    of the text's n-grams lies above or below what is usual in the predicted
+    language, on average, with three standard errors in a short text's favour. It
+    is null where there is no language. ``keep`` names the columns to keep, all
+    by default.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("fit", DoubleType())]
 
     def make_kernel():
         languages, prior, likelihood = shared.value.languages, shared.value.log_prior, shared.value.log_likelihood
         names = np.array([*languages, UNKNOWN], object)
+        usual, spread = shared.value.usual_fit()
 
         def kernel(data, offsets):
             n = len(offsets) - 1
             if not languages:
-                return pa.array([UNKNOWN] * n), np.zeros(n)
+                return pa.array([UNKNOWN] * n), np.zeros(n), pa.nulls(n, pa.float64())
             buckets, bounds, known = ngram_buckets(data, offsets)
             total = np.empty((n, len(languages)))
             for k in range(len(languages)):
@@ -136,7 +149,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
                 total[:, k] = prior[k] + sums[bounds[1:]] - sums[bounds[:-1]]
             best = total.argmax(axis=1)
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-            return pa.array(names[np.where(known, best, len(languages))], pa.string()), np.where(known, score, 0.0)
+            grams = np.maximum(np.diff(bounds), 1)
+            fit = (total[np.arange(n), best] - prior[best]) / grams - usual[best] + 3 * spread[best] / np.sqrt(grams)
+            return (
+                pa.array(names[np.where(known, best, len(languages))], pa.string()),
+                np.where(known, score, 0.0),
+                pa.array(fit, mask=~known),
+            )
 
         return kernel
 

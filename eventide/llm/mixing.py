@@ -24,9 +24,9 @@ def byte_tokens(text: Column) -> Column:
 def temperature(sources: DataFrame, budget: float | None, max_repetition: float, target_entropy: float | None) -> float:
     """The exponent in [0, 1] that the shares of ``sources`` are raised to.
 
-    With ``target_entropy`` (nats), the largest exponent whose weights reach
-    it; else the smallest whose most repeated source stays within
-    ``max_repetition`` passes. Both move one way with the exponent, so the
+    The smallest whose most repeated source stays within ``max_repetition``
+    passes; with ``target_entropy`` (nats), the largest whose weights reach it,
+    unless that would repeat a source more often. Both move one way with the exponent, so the
     interval is narrowed around the switch, a grid of exponents per pass.
     ``sources`` has a row per source with its ``share``; only sums leave Spark.
     """
@@ -57,7 +57,7 @@ def temperature(sources: DataFrame, budget: float | None, max_repetition: float,
         else:
             k = min((k for k in range(GRID + 1) if within(k)), default=GRID)
             low, high = grid[max(k - 1, 0)], grid[k]
-    return low if target_entropy is not None else high
+    return high if target_entropy is None else max(low, temperature(sources, budget, max_repetition, None))
 
 
 def mix_sources(

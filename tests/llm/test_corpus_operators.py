@@ -19,7 +19,7 @@ from table_checks import data_dir
 
 from eventide.llm import html, queries
 from eventide.llm.decontaminate import find_leaks
-from eventide.llm.jaccard import near_duplicates
+from eventide.llm.jaccard import near_duplicates, signatures
 from eventide.llm.language import fit_languages, identify_languages
 from eventide.llm.mixing import byte_tokens, mix_sources
 from eventide.llm.nearest import nearest_neighbours
@@ -71,6 +71,15 @@ def test_near_duplicates_equal_brute_force(spark, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_sets_two_size_bands_apart_share_a_signature():
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        large = np.sort(rng.integers(0, 1 << 63, 20).astype(U64))
+        small = np.sort(large[rng.permutation(20)[:12]])
+        values, bounds = signatures(np.concatenate((large, small)), np.array([0, 20, 32]), 60)
+        assert np.intersect1d(values[: bounds[1]], values[bounds[1] :]).size
+
+
 @pytest.mark.parametrize("batch_bytes", [1 << 30, 6_000])
 def test_removed_repeats_equal_brute_force(spark, batch_bytes):
     texts = made_texts(2)
@@ -134,6 +143,21 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(rows, fit_languages(labelled.limit(0))).collect()} == {"und"}
 
 
+def test_other_languages_and_junk_fit_badly(spark):
+    # Norwegian, Polish and letters typed at random, made up for the test.
+    texts = [
+        "Det regnet hele dagen i dalen, og elven steg. Om kvelden var det stille, og folk gikk hjem.",
+        "Przez cały dzień padał deszcz w dolinie, a rzeka wezbrała. Wieczorem było cicho.",
+        "asdf jkl qwer zxcv uiop hjkl fdsa rewq vcxz poiu lkjh mnbv qazwsx edcrfv tgbyhn ujmik",
+    ]
+    known = queries.table(spark, data_dir("sf0.01"), "documents")
+    model = fit_languages(known.where(~queries.is_held_out()))
+    got = [(r.doc_id, r.score, round(r.fit, 2)) for r in identify_languages(documents(spark, texts), model).collect()]
+    assert all(score > 0.9 and fit < -4 for _, score, fit in got), got
+    own = identify_languages(known.where(queries.is_held_out()), model)
+    assert own.where("lang_pred != 'und' and fit < -4").count() == 0
+
+
 def test_main_text_leaves_out_everything_else(spark):
     page = """<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class="cookie-notice">Accept</div>
       <article><h1>Caf&eacute; &amp; tea</h1><p>One <b>two</b>
@@ -226,6 +250,10 @@ def test_mix_reaches_target_weights(spark):
     assert 780 <= uses[None][0] <= 800 and 800 < uses["small"][0] < 1600
     thinned = mix_sources(frame, byte_tokens(F.col("text")), budget=50_000).agg(F.sum(byte_tokens(F.col("text")))).first()[0]
     assert 45_000 <= thinned <= 50_000
+    # A tiny source can't reach the entropy within the allowed repetitions: those come first.
+    tiny = frame.where("source = 'big'").union(frame.where("source is null").limit(1))
+    flat = mix_sources(tiny, byte_tokens(F.col("text")), max_repetition=4.0, target_entropy=0.69)
+    assert flat.groupBy("source").agg(F.max("epoch").alias("last")).agg(F.max("last")).first()[0] <= 3
     assert mix_sources(frame.limit(0), byte_tokens(F.col("text"))).count() == 0
 
 
@@ -241,6 +269,15 @@ def test_leaks_with_other_values_are_found(spark):
     got = find_leaks(documents(spark, texts), items).collect()
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in got} == {0: [7], 1: [7], 2: [], 3: [], 4: [], 5: [], 6: [7]}
     assert all(not r.leaks for r in find_leaks(documents(spark, texts), items.limit(0)).collect())
+    assert find_leaks(documents(spark, texts).limit(0), items).count() == 0
+
+
+def test_typographic_signs_dont_hide_a_copy(spark):
+    item = "It's said that Tom's \"old\" house - built on sand - doesn't stand for long, isn't it?"
+    copy = item.replace("'", "’").replace(' "old" ', " “old” ").replace(" - ", " – ").replace(" ", "\u00a0")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = find_leaks(documents(spark, [copy, f"And\u2003{copy}\u200b so on", "It’s said that"]), items)
+    assert {r.doc_id: len(r.leaks) for r in got.collect()} == {0: 1, 1: 1, 2: 0}
 
 
 def test_leaks_by_equal_words_openers_and_numbers_are_found(spark):
