@@ -20,15 +20,15 @@ from eventide.llm.sharding import assign_shards
 from eventide.session import run_folder
 from eventide.sources.sinks import write_and_read
 
-#: Below this probability no learned language fits a text.
-LEAST_SCORE = 0.5
+#: A text whose n-grams lie further below what is usual in its best language is in none of them.
+LEAST_FIT = -4.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without letters or in none of the learned languages."""
     model = fit_languages(docs.where(~is_held_out()))
     judged = identify_languages(docs, model)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("fit") >= LEAST_FIT)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
