@@ -168,8 +168,9 @@ def longer_relation(frequent: FrequentKeys) -> Callable:
             column = batch.column(0)
             keys = relation_keys(column)
             out = np.zeros(len(keys), U64)
-            both = np.flatnonzero((keys[:-1] != 0) & (keys[1:] != 0))
-            out[both] = frequent.keep(pair_keys(keys[both], keys[both + 1]))
+            for at in range(0, len(keys), SLICE):
+                both = at + np.flatnonzero((keys[at : at + SLICE][: len(keys) - at - 1] != 0) & (keys[at + 1 : at + SLICE + 1] != 0))
+                out[both] = frequent.keep(pair_keys(keys[both], keys[both + 1]))
             bounds = column.offsets.to_numpy()
             yield pa.RecordBatch.from_arrays([list_array(out.view(np.int64), bounds - bounds[0])], names=["keys"])
 
