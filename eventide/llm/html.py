@@ -316,7 +316,7 @@ def main_text(source: str, template: set[int]) -> str:
     return "\n".join(text for path, _, text in found if not template or fingerprint(path, text) not in template)
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
+def induce_wrappers(pages: DataFrame, folder: str) -> DataFrame:
     """``host`` and ``template``, the constant blocks of each host's pages, from ``host, page`` rows.
 
     Each task aligns the pages of a host and layout with the first one it
@@ -345,6 +345,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     read = pages.where("page is not null and host != ''").select("host", "page", F.xxhash64("page").alias("print"))
     seen = read.mapInArrow(align, "host string, layout long, print long, mark long")
     counts = seen.distinct().groupBy("host", "layout", "mark").agg(F.count("*").alias("n"))
+    counts = write_and_read(pages.sparkSession, counts, f"{folder}/counts")
     # The row without a mark counts the layout's pages.
     pages_of = F.max(F.when(F.col("mark").isNull(), F.col("n")))
     by_layout = counts.groupBy("host", "layout").agg(pages_of.alias("pages"), F.count("mark").alias("marks"))
@@ -364,9 +365,10 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", keep:
     """
     keep = [c for c in (pages.columns if keep is None else keep) if c not in ("text", "n_chars")]
     host = url_parts(F.col(url))[0]
-    templates = induce_wrappers(pages.select(host.alias("host"), F.col(source).alias("page")))
+    folder = run_folder(pages.sparkSession, "wrappers")
+    templates = induce_wrappers(pages.select(host.alias("host"), F.col(source).alias("page")), folder)
     # Once written, its size is known: Spark broadcasts a small table, and pages stay where they are.
-    templates = write_and_read(pages.sparkSession, templates, f"{run_folder(pages.sparkSession, 'wrappers')}/templates")
+    templates = write_and_read(pages.sparkSession, templates, f"{folder}/templates")
     joined = pages.withColumn("_host", host).join(templates.toDF("_host", "_template"), "_host", "left")
     schema = StructType([*(pages.schema[c] for c in keep), StructField("text", StringType()), StructField("n_chars", LongType())])
 
