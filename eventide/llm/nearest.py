@@ -24,7 +24,7 @@ from eventide.sources.sinks import write_and_read
 
 #: Centroids of each half grow with the root of the vectors, between these numbers.
 CENTROIDS = (8, 256)
-VECTORS_PER_CELL = 8
+VECTORS_PER_CELL = 32
 TRAINING_ROWS = 20_000
 #: Queries that are compared with every vector to learn how many cells the recall takes.
 MEASURED_QUERIES = 256
