@@ -31,9 +31,9 @@ BETWEEN = BREAK.copy()
 BETWEEN[[0x20, 0x09]] = True
 
 #: Counts that a task holds before it hands them over.
-HELD_ROWS = 1 << 19
+HELD_ROWS = 1 << 18
 #: Positions that are counted at a time.
-SLICE = 1 << 19
+SLICE = 1 << 18
 #: Bits of the filter of frequent phrases, 16 MiB whatever the corpus. When more
 #: phrases fill it, it lets more rare ones through; the counts sort those out.
 FILTER_BITS = 27
@@ -91,7 +91,7 @@ def _sum(parts: list[pa.Table]) -> pa.Table:
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``lang, phrase, key, n`` of the words, and without a phrase the total of every language."""
+    """``lang, text, n`` of the words, and without a text the total of every language."""
 
     def parts():
         for data, starts, ends, keys, owner, _, names, which in tokenised(batches):
@@ -99,12 +99,18 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.bincount(which[owner], minlength=len(names))
             lang = pa.concat_arrays([names.take(pa.array(which[owner[first]])), names])
             phrase = pa.concat_arrays([spans(data, starts[first], ends[first]), pa.nulls(len(names), pa.string())])
-            key = np.concatenate((keys[first], np.zeros(len(names), U64))).view(np.int64)
-            yield pa.table({"lang": lang, "phrase": phrase, "key": key, "n": np.concatenate((n, total))})
+            yield pa.table({"lang": lang, "text": phrase, "n": np.concatenate((n, total))})
 
     return summed(parts())
 
 
+def name_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``key`` of every word; a row's text is one word."""
+    for batch in batches:
+        keys = np.concatenate([np.empty(0, U64), *(keys for _, _, _, keys, *_ in tokenised([batch]))])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], names=["lang", "text", "a", "key"])
+
+
 class FrequentKeys:
     """A set of keys of fixed size: it may also hold others, but misses none."""
 
@@ -225,12 +231,13 @@ def mine_phrases(
     folder = run_folder(spark, "phrases")
     texts = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
-    counted = texts.mapInArrow(count_words, "lang string, phrase string, key long, n long").repartition("lang", "phrase", "key")
-    counted = counted.groupBy("lang", "phrase", "key").agg(F.sum("n").alias("a")).where((F.col("a") >= least) | F.col("phrase").isNull())
-    counted = write_and_read(spark, counted, f"{folder}/phrases-1")
-    totals = counted.where("phrase is null").select("lang", F.col("a").alias("n"))
+    counted = texts.mapInArrow(count_words, "lang string, text string, n long").repartition("lang", "text")
+    counted = counted.groupBy("lang", "text").agg(F.sum("n").alias("a")).where((F.col("a") >= least) | F.col("text").isNull())
+    counted = write_and_read(spark, counted, f"{folder}/words")
+    totals = counted.where("text is null").select("lang", F.col("a").alias("n"))
     none = F.array().cast("array<long>")
-    shorter = counted.where("phrase is not null").select("lang", "phrase", "key", "a", F.col("phrase").alias("last_word"), none.alias("starts"), none.alias("ends"))
+    shorter = counted.where("text is not null").mapInArrow(name_words, "lang string, text string, a long, key long")
+    shorter = shorter.select("lang", F.col("text").alias("phrase"), "key", "a", F.col("text").alias("last_word"), none.alias("starts"), none.alias("ends"))
 
     relation = write_and_read(spark, texts.mapInArrow(word_relation(FrequentKeys(shorter)), "keys array<long>"), f"{folder}/relation-1")
     levels = []
