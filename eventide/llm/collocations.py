@@ -13,6 +13,7 @@ position without a frequent phrase, and the start of every piece.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,11 @@ BETWEEN[[0x20, 0x09]] = True
 HELD_ROWS = 1 << 18
 #: Positions that are counted at a time.
 SLICE = 1 << 18
-#: Bits of the filter of frequent phrases, 16 MiB whatever the corpus. When more
+#: Texts that pass between Spark and a Python worker at a time; relations are as large as their texts.
+BATCH_TEXTS = 1000
+#: Bits of the filter of frequent phrases, 4 MiB whatever the corpus. When more
 #: phrases fill it, it lets more rare ones through; the counts sort those out.
-FILTER_BITS = 27
+FILTER_BITS = 25
 UNKNOWN = "und"
 
 
@@ -211,26 +214,21 @@ def _frequent_pairs(relation: DataFrame, shorter: DataFrame, least: int) -> Data
     )
 
 
-def mine_phrases(
-    documents: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, text: str = "text", lang: str = "lang"
-) -> DataFrame:
-    """The ``top`` phrases of 2 to ``longest`` words of each language: ``lang, rank, phrase, a, l, r, n, score``.
-
-    Texts are lower-cased (A-Z) and cut into pieces at ``. , ; : ! ?`` and line
-    ends; a phrase never crosses pieces. ``n`` is the language's number of
-    words, ``a`` the phrase's number of occurrences, ``least`` or more. Of the
-    ways to cut a phrase in two, that with the lowest ``score`` counts (the
-    earliest of equals): floor(1000 * a * n / (l * r)) for parts that occur
-    ``l`` and ``r`` times. A phrase goes if a longer one holds all its
-    occurrences. Equal scores rank by ``a``, then by phrase.
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Pass at most ``rows`` rows at a time to Python workers in the jobs that run within."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
-    Documents without a language count as ``und``; null and empty texts have no
-    words. An empty table gives no rows, and repeated rows count each time.
-    """
-    spark: SparkSession = documents.sparkSession
-    folder = run_folder(spark, "phrases")
-    texts = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
+def _frequent_phrases(texts: DataFrame, least: int, longest: int, folder: str) -> tuple[DataFrame, list[DataFrame]]:
+    """Each language's number of words, and the frequent phrases of each length from 2; all written to ``folder``."""
+    spark = texts.sparkSession
     counted = texts.mapInArrow(count_words, "lang string, text string, n long").repartition("lang", "text")
     counted = counted.groupBy("lang", "text").agg(F.sum("n").alias("a")).where((F.col("a") >= least) | F.col("text").isNull())
     counted = write_and_read(spark, counted, f"{folder}/words")
@@ -247,6 +245,29 @@ def mine_phrases(
         if size < longest:
             relation = relation.mapInArrow(longer_relation(FrequentKeys(shorter)), "keys array<long>")
             relation = write_and_read(spark, relation, f"{folder}/relation-{size}")
+    return totals, levels
+
+
+def mine_phrases(
+    documents: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, text: str = "text", lang: str = "lang"
+) -> DataFrame:
+    """The ``top`` phrases of 2 to ``longest`` words of each language: ``lang, rank, phrase, a, l, r, n, score``.
+
+    Texts are lower-cased (A-Z) and cut into pieces at ``. , ; : ! ?`` and line
+    ends; a phrase never crosses pieces. ``n`` is the language's number of
+    words, ``a`` the phrase's number of occurrences, ``least`` or more. Of the
+    ways to cut a phrase in two, that with the lowest ``score`` counts (the
+    earliest of equals): floor(1000 * a * n / (l * r)) for parts that occur
+    ``l`` and ``r`` times. A phrase goes if a longer one holds all its
+    occurrences. Equal scores rank by ``a``, then by phrase.
+
+    Documents without a language count as ``und``; null and empty texts have no
+    words. An empty table gives no rows, and repeated rows count each time.
+    """
+    spark = documents.sparkSession
+    texts = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    with arrow_batches(spark, BATCH_TEXTS):
+        totals, levels = _frequent_phrases(texts, least, longest, run_folder(spark, "phrases"))
 
     found = levels[0]
     for level in levels[1:]:

@@ -48,7 +48,7 @@ def made_rows() -> list[tuple]:
     return [*rows, rows[0], (7, None, "en", None), (8, "", None, None), (9, " .,\n", "fr", None), (10, "the of " * 3000, "en", None)]
 
 
-@pytest.mark.parametrize("bits", [27, 7])
+@pytest.mark.parametrize("bits", [25, 7])
 def test_phrases_equal_plain_counts(spark, monkeypatch, bits):
     monkeypatch.setattr(collocations.FrequentKeys.__init__, "__defaults__", (bits,))  # a crowded filter changes nothing
     monkeypatch.setattr(collocations, "SLICE", 50)
