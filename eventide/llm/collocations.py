@@ -40,6 +40,8 @@ BATCH_TEXTS = 1000
 #: Bits of the filter of frequent phrases, 4 MiB whatever the corpus. When more
 #: phrases fill it, it lets more rare ones through; the counts sort those out.
 FILTER_BITS = 25
+#: Bits of a phrase's key that rare phrases are told by; more than the filter's.
+PLACE_BITS = 40
 UNKNOWN = "und"
 
 
@@ -153,22 +155,43 @@ def relation_keys(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy().view(U64)
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``first, second, n`` of occurrences that start at adjacent positions of a piece."""
+def adjacent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys of occurrences that start at adjacent positions of a piece, and those of the phrases they make."""
+    for batch in batches:
+        keys = relation_keys(batch.column(0))
+        for at in range(0, len(keys), SLICE):
+            first, second = keys[at : at + SLICE], keys[at + 1 : at + SLICE + 1]
+            both = np.flatnonzero((first[: len(second)] != 0) & (second != 0))
+            yield first[both], second[both], pair_keys(first[both], second[both])
+
+
+def count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``place, n``: how many pairs have the same first ``PLACE_BITS`` bits in their key."""
 
     def parts():
-        for batch in batches:
-            keys = relation_keys(batch.column(0))
-            for at in range(0, len(keys), SLICE):
-                first, second = keys[at : at + SLICE], keys[at + 1 : at + SLICE + 1]
-                both = np.flatnonzero((first[: len(second)] != 0) & (second != 0))
-                first, second = first[both], second[both]
-                _, chosen, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
-                yield pa.table({"first": first[chosen].view(np.int64), "second": second[chosen].view(np.int64), "n": n})
+        for _, _, keys in adjacent_pairs(batches):
+            place, n = np.unique(keys >> U64(64 - PLACE_BITS), return_counts=True)
+            yield pa.table({"place": place.view(np.int64), "n": n})
 
     return summed(parts())
 
 
+def count_pairs(likely: FrequentKeys) -> Callable:
+    """Counts, as ``first, second, n``, the pairs whose phrase is ``likely``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts():
+            for first, second, keys in adjacent_pairs(batches):
+                keys = likely.keep(keys)
+                _, chosen, n = np.unique(keys, return_index=True, return_counts=True)
+                chosen, n = chosen[keys[chosen] != 0], n[keys[chosen] != 0]
+                yield pa.table({"first": first[chosen].view(np.int64), "second": second[chosen].view(np.int64), "n": n})
+
+        return summed(parts())
+
+    return run
+
+
 def longer_relation(frequent: FrequentKeys) -> Callable:
     """Joins a relation with itself at adjacent positions and keeps the frequent phrases."""
 
@@ -195,8 +218,12 @@ def name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _frequent_pairs(relation: DataFrame, shorter: DataFrame, least: int) -> DataFrame:
     """The frequent phrases of one word more, with the counts of all their beginnings and ends."""
+    # Most pairs are rare. Part of their hash tells, in a third of the space, which can't be frequent.
     # Tasks have added up what they could: dealing the counts out first saves a second, useless attempt.
-    pairs = relation.mapInArrow(count_pairs, "first long, second long, n long").repartition("first", "second")
+    places = relation.mapInArrow(count_places, "place long, n long").repartition("place")
+    places = places.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    likely = FrequentKeys(places.select(F.shiftleft("place", 64 - PLACE_BITS).alias("key")))
+    pairs = relation.mapInArrow(count_pairs(likely), "first long, second long, n long")
     pairs = pairs.groupBy("first", "second").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     pairs = pairs.mapInArrow(name_pairs, "first long, second long, a long, key long")
     start = shorter.select(F.col("key").alias("first"), "lang", "phrase", F.col("a").alias("start_n"), "starts")
