@@ -19,14 +19,24 @@ from eventide.plans.articles import page_views
 from eventide.session import run_folder
 from eventide.sources.sinks import publish_and_read, write_and_read, write_table
 from eventide.sources.tables import read_table, read_table_stream
-from eventide.streaming.incremental import BatchLedger, run_stream, unseen_records
+from eventide.streaming.incremental import (
+    STEP_OFFSETS,
+    BatchLedger,
+    advance_marks,
+    at_or_below,
+    process_in_steps,
+    read_latest,
+    run_stream,
+    unseen_records,
+)
 
 SUBJECT = "pageviews-value"
 TOPIC = "pageviews"
 VIEW_FIELDS = ["user", "page", "industry", "flags"]
 INGEST_COLUMNS = ["partition", "offset", "ts", "user", "page", "industry", "flags", "schema_id"]
-INGEST_DDL = (
-    "partition int, offset bigint, ts timestamp, user string, page string, industry string, flags string, schema_id int"
+DECODED_DDL = (
+    "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, "
+    "user string, page string, industry string, flags string, schema_id int, status string"
 )
 
 
@@ -91,34 +101,44 @@ def view_records_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_page_view_ingest(
-    spark: SparkSession, stream: DataFrame, schemas: dict[int, dict], work_dir: str, trigger_seconds: int | None = None
+    spark: SparkSession,
+    stream: DataFrame,
+    schemas: dict[int, dict],
+    work_dir: str,
+    trigger_seconds: int | None = None,
+    step_offsets: int = STEP_OFFSETS,
 ) -> DataFrame:
     """Stream raw records into typed views and a quarantine, exactly once.
 
-    Each micro-batch skips the log positions that earlier ones took in, in
-    whatever order they arrive, and writes its own output folders, so a retried
+    A micro-batch is taken in steps of ``step_offsets`` offsets of each log
+    partition. Each step skips the log positions that earlier ones took in, in
+    whatever order they arrive, and writes its own output folder, so a retried
     batch or a restart from the checkpoint neither loses nor repeats a record.
+    Earlier positions are only read when a record lies below the highest one taken in.
     """
     ledger = BatchLedger(spark, work_dir, f"{work_dir}/marks")
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        attempt = ledger.begin(batch_id)
-        if attempt is None:
-            return
-        seen = ledger.read("positions", "topic string, partition int, offset bigint") if ledger.committed() else None
-        fresh = unseen_records(batch, seen, RAW_PARTITION)
-        # Both outputs come from one decoding pass over the batch.
-        decoded = decode_views(fresh, schemas).persist()
-        try:
-            write_table(typed_views(decoded), ledger.path("views", batch_id, attempt))
-            write_table(quarantined(decoded), ledger.path("quarantine", batch_id, attempt))
-            write_table(decoded.select(*RAW_PARTITION, "offset"), ledger.path("positions", batch_id, attempt))
-            ledger.commit(batch_id, attempt)
-        finally:
-            decoded.unpersist()
-
-    run_stream(stream, ingest, f"{work_dir}/checkpoint", trigger_seconds)
-    return ledger.read("views", INGEST_DDL).select(*INGEST_COLUMNS)
+    def ingest(part: DataFrame, step: int) -> None:
+        attempt, marks = ledger.begin(step), read_latest(spark, ledger.commits_dir, step)
+        again = marks is not None and not at_or_below(part, marks, RAW_PARTITION).isEmpty()
+        fresh = unseen_records(part, ledger.read("records", DECODED_DDL) if again else None, RAW_PARTITION)
+        # One decoding pass and one table; its folders by status keep views and quarantine apart.
+        decoded = decode_views(fresh, schemas)
+        raw = {c: F.when(F.col("status") != OK, F.col(c)) for c in ("key", "value")}
+        folder = ledger.path("records", step, attempt)
+        write_table(decoded.withColumns(raw), folder, partition_by=["status"])
+        ledger.commit(step, attempt, advance_marks(marks, spark.read.schema(DECODED_DDL).parquet(folder), RAW_PARTITION))
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        process_in_steps(spark, work_dir, ledger.commits_dir, batch, batch_id, RAW_PARTITION, step_offsets, ingest)
+
+    run_stream(stream, take, f"{work_dir}/checkpoint", trigger_seconds)
+    return typed_views(ledger.read("records", DECODED_DDL))
+
+
+def ingest_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The records that the ingest job in ``work_dir`` set aside, with the reason."""
+    return quarantined(BatchLedger(spark, work_dir, f"{work_dir}/marks").read("records", DECODED_DDL))
 
 
 def page_view_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:

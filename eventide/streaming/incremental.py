@@ -12,7 +12,7 @@ the same marks and produces the same output.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,15 @@ from eventide.streaming.state import (
     committed_attempts,
     latest_version_path,
     new_attempt,
+    partition_values,
     path_exists,
     version_path,
 )
 
 MARK_OFFSET = "mark_offset"
 MARK_STREAM_TIME = "mark_stream_time_ms"
+#: Offsets of each log partition that are worked on at a time.
+STEP_OFFSETS = 10_000_000
 
 
 def read_latest(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
@@ -52,6 +55,12 @@ def unseen_records(batch: DataFrame, seen: DataFrame | None, partition_cols: lis
     return distinct.join(seen.where(F.col("offset").between(low, high)).select(*position), position, "left_anti")
 
 
+def at_or_below(batch: DataFrame, marks: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows that don't lie above their partition's mark."""
+    joined = batch.join(marks.select(*partition_cols, MARK_OFFSET), partition_cols)
+    return joined.where(F.col("offset") <= F.col(MARK_OFFSET)).select(*batch.columns)
+
+
 def fresh_records(
     batch: DataFrame,
     marks: DataFrame | None,
@@ -80,6 +89,57 @@ def fresh_records(
     return joined.where(above).drop(MARK_OFFSET)
 
 
+def in_steps(batch: DataFrame, partition_cols: list[str], offsets: int, folder: str) -> Iterator[DataFrame]:
+    """Cut a batch of any size into parts, each the next ``offsets`` offsets of every log partition.
+
+    A larger batch is first written to ``folder``, a subfolder for each part, in
+    one pass without a shuffle.
+    """
+    ends = batch.groupBy(*partition_cols).agg(F.min("offset").alias("_low"), F.max("offset").alias("_high"))
+    ranges = ends.collect()  # a row per log partition
+    if all(r["_low"] is None or r["_high"] - r["_low"] < offsets for r in ranges):
+        yield batch
+        return
+    spark = batch.sparkSession
+    starts = spark.createDataFrame(ranges, ends.schema).drop("_high")
+    same = [F.col(f"batch.{c}").eqNullSafe(F.col(f"starts.{c}")) for c in partition_cols]
+    step = F.coalesce(F.floor((F.col("batch.offset") - F.col("_low")) / offsets), F.lit(0)).alias("_step")
+    placed = batch.alias("batch").join(F.broadcast(starts.alias("starts")), same).select("batch.*", step)
+    placed.write.partitionBy("_step").parquet(folder)
+    for n in sorted(partition_values(spark, folder, "_step")):
+        yield spark.read.schema(batch.schema).parquet(f"{folder}/_step={n}")
+
+
+def process_in_steps(
+    spark: SparkSession,
+    work_dir: str,
+    commits_dir: str,
+    batch: DataFrame,
+    batch_id: int,
+    partition_cols: list[str],
+    offsets: int,
+    process: Callable[[DataFrame, int], None],
+) -> None:
+    """Hand a micro-batch to ``process`` in bounded parts, each with the number of its step.
+
+    Steps are numbered on from those already committed. A finished batch is
+    skipped. One that is run again after a failure brings records of its
+    committed steps once more, which ``process`` has to skip like any redelivery.
+    """
+    batches = BatchLedger(spark, f"{work_dir}/batches")
+    attempt = batches.begin(batch_id)
+    if attempt is None:
+        return
+    before = read_latest(spark, batches.commits_dir, batch_id)
+    step = before.first()["next_step"] if before is not None else 0
+    while committed_attempt(spark, commits_dir, step):
+        step += 1
+    for part in in_steps(batch, partition_cols, offsets, batches.path("parts", batch_id, attempt)):
+        process(part, step)
+        step += 1
+    batches.commit(batch_id, attempt, spark.createDataFrame([(step,)], "next_step long").coalesce(1))
+
+
 def advance_marks(
     marks: DataFrame | None,
     fresh: DataFrame,

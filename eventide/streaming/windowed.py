@@ -3,22 +3,19 @@
 Spark's event-time watermark is one value for the whole stream and moves only
 between micro-batches. The jobs here reproduce instead what a per-partition
 stream processor decides record by record: a counted record is dropped when
-its window end plus grace is at or before the largest counted event time seen
-earlier in its log partition. Each micro-batch
-
-1. skips redeliveries against the per-partition marks and collapses copies;
-2. computes each record's stream time inside the batch with the chunked
-   running maximum, raised to the partition's mark from earlier batches;
-3. adds the batch's counts to the current totals, which are kept by day
+its window end plus grace is at or before the largest counted event time XX redeliveries against the per-partition marks and collapses copies;
+2. computes each record's stream time inside the step with the chunked
+   running maximum, raised to the partition's mark from earlier steps;
+3. adds the step's counts to the current totals, which are kept by day
    (:mod:`eventide.streaming.daily`), so only the days it touched are read
-   and written, however many batches came before;
+   and written, however many steps came before;
 4. writes the totals it changed;
 5. optionally ranks each group with a changed total anew;
 6. optionally publishes, once, the leaderboards of hours that have closed in
    every partition;
 7. writes the new marks as version ``b`` of the marks: the commit.
 
-Every output of an attempt at batch ``b`` lives in new folders named by ``b``
+Every output of an attempt at step ``b`` lives in new folders named by ``b``
 and the attempt; writing the marks last commits the attempt, and readers only
 see committed attempts. A batch that is already committed is skipped when a
 restarted query replays it, and a failed attempt leaves only unread folders,
@@ -43,9 +40,11 @@ from eventide.sources.sinks import publish_records, write_and_read, write_table
 from eventide.streaming.daily import DailyTable
 from eventide.streaming.incremental import (
     MARK_STREAM_TIME,
+    STEP_OFFSETS,
     BatchLedger,
     advance_marks,
     fresh_records,
+    process_in_steps,
     read_latest,
     run_stream,
 )
@@ -69,7 +68,8 @@ class WindowedCountJob:
     into a topic folder under ``work_dir`` without one. A batch that is retried
     after a failure reaches a sink again, with the same records. ``publish_final`` needs to know how many log
     partitions will bring counted records (``expected_partitions``): until each
-    of them has, no window is closed in all of them.
+    of them has, no window is closed in all of them. At most ``step_offsets``
+    offsets of each log partition are worked on at a time.
     """
 
     work_dir: str
@@ -89,6 +89,7 @@ class WindowedCountJob:
     topic: str = "updates"
     publish_updates: Callable[[DataFrame], DataFrame] | None = None
     sink: Callable[[DataFrame], None] | None = None
+    step_offsets: int = STEP_OFFSETS
 
     @property
     def marks_dir(self) -> str:
@@ -137,6 +138,18 @@ class WindowedCountJob:
     # -- one micro-batch -------------------------------------------------------------
 
     def process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        process_in_steps(
+            spark,
+            self.work_dir,
+            self.marks_dir,
+            batch,
+            batch_id,
+            self.partition_cols,
+            self.step_offsets,
+            lambda part, step: self._process_step(spark, part, step),
+        )
+
+    def _process_step(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         attempt = self.ledger(spark).begin(batch_id)
         if attempt is None:
             return

@@ -62,6 +62,45 @@ def test_stream_in_slices_equals_replay(spark):
     assert spark_rows(latest.select("industry", "window_start_ms", "page", "views")) == _expected(spark, base)
 
 
+def _widest(records) -> int:
+    """Offsets that the longest log partition spans."""
+    spans = records.groupBy("partition").agg((F.max("offset") - F.min("offset") + 1).alias("n"))
+    return spans.agg(F.max("n")).first()[0]
+
+
+@pytest.mark.parametrize("steps", [1, 4, 16])
+def test_a_backlog_taken_in_steps_equals_the_replay(spark, steps):
+    base = data_dir("odd")
+    views = read_table(spark, base, "page_views")
+    job = article_count_job(tempfile.mkdtemp(prefix="job-", dir="/tmp"), top=100)
+    job.step_offsets = -(-_widest(views) // steps)
+    job.process(spark, views.repartition(3), 0)
+    assert len(job.ledger(spark).committed()) == steps
+    assert spark_rows(job.counts(spark).select("industry", "window_start_ms", "page", "views")) == _expected(spark, base)
+    assert spark_rows(job.latest_boards(spark)) == spark_rows(leaderboard(replay_counts(views)))
+
+
+def test_a_backlog_that_failed_between_steps_goes_on_with_any_step_size(spark):
+    base = data_dir("odd")
+    views = read_table(spark, base, "page_views")
+    job = article_count_job(tempfile.mkdtemp(prefix="job-", dir="/tmp"))
+    job.step_offsets = -(-_widest(views) // 4)
+    take, taken = job._process_step, []
+
+    def fail_at_third(spark, part, step):
+        if len(taken) == 2:
+            raise RuntimeError("made up for the test")
+        taken.append(step)
+        take(spark, part, step)
+
+    job._process_step = fail_at_third
+    with pytest.raises(RuntimeError):
+        job.process(spark, views, 0)
+    job._process_step, job.step_offsets = take, -(-_widest(views) // 3)
+    job.process(spark, views, 0)
+    assert spark_rows(job.counts(spark).select("industry", "window_start_ms", "page", "views")) == _expected(spark, base)
+
+
 def test_restart_resumes_without_loss_or_doubling(spark):
     base = data_dir("sf0.001")
     views = read_table(spark, base, "page_views")
@@ -266,7 +305,7 @@ def test_continuous_query_with_processing_time_trigger(spark):
 
 def test_avro_ingest_resumes_without_loss_or_repeats(spark):
     from eventide.operators.records import RAW_KEY
-    from eventide.plans.views import INGEST_COLUMNS, decode_views, registry, run_page_view_ingest, typed_views
+    from eventide.plans.views import INGEST_COLUMNS, decode_views, ingest_quarantine, quarantined, registry, run_page_view_ingest, typed_views
     from eventide.schemas import RAW_RECORDS
 
     base = data_dir("odd")
@@ -286,10 +325,12 @@ def test_avro_ingest_resumes_without_loss_or_repeats(spark):
     land(1)
     run_page_view_ingest(spark, stream(), schemas, work)
     land(2)
-    got = run_page_view_ingest(spark, stream(), schemas, work)
+    got = run_page_view_ingest(spark, stream(), schemas, work, step_offsets=_widest(raw) // 5)
     want = typed_views(decode_views(raw.dropDuplicates(RAW_KEY), schemas)).select(*INGEST_COLUMNS)
     assert got.count() == got.dropDuplicates(["partition", "offset"]).count()
     assert spark_rows(got) == spark_rows(want)
+    set_aside = quarantined(decode_views(raw.dropDuplicates(RAW_KEY), schemas))
+    assert spark_rows(ingest_quarantine(spark, work)) == spark_rows(set_aside) != []
 
 
 def test_merges_leave_other_days_where_they_are(spark):
