@@ -2,8 +2,9 @@
 
 Each job reads its table as a file stream (a Kafka source with the same
 columns works the same way) and takes the backlog as one batch, since landed
-files need not follow the log's order; only the job that relies on Spark's
-watermark takes it in slices. It runs micro-batches through
+files need not follow the log's order; the batch is then worked on in steps of
+bounded size. The job that relies on Spark's watermark lands the backlog in
+slices instead. Each runs micro-batches through
 :class:`~eventide.streaming.windowed.WindowedCountJob` and returns the result
 table derived from what the batches wrote. ``trigger_seconds=None`` processes
 what is available and stops; a number keeps the query running and commits at
@@ -29,6 +30,7 @@ from eventide.session import run_folder
 from eventide.sources.sinks import read_current, write_table, write_version
 from eventide.sources.tables import read_table, read_table_stream, table_path
 from eventide.streaming.incremental import BatchLedger, run_stream
+from eventide.streaming.state import partition_values
 from eventide.streaming.windowed import WindowedCountJob
 
 LEADERBOARD_SIZE = 100
@@ -343,12 +345,16 @@ def run_watermark_counts(
     return latest.select("industry", "window_start_ms", "window_end_ms", "page", "views")
 
 
-def backlog_slices(views: DataFrame, slices: int) -> list[DataFrame]:
-    """Cut landed views into ``slices`` parts, each a later range of equal length of every partition's offsets."""
+def backlog_slices(views: DataFrame, slices: int, folder: str) -> list[DataFrame]:
+    """Cut landed views into ``slices`` parts, each a later range of equal length of every partition's offsets.
+
+    The parts are written to ``folder`` in one pass.
+    """
     ranges = views.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
     part = F.floor((F.col("offset") - F.col("low")) * slices / (F.col("high") - F.col("low") + 1))
-    cut = views.join(F.broadcast(ranges), "partition").withColumn("slice", part)
-    return [cut.where(F.col("slice") == n).select(*views.columns) for n in range(slices)]
+    write_table(views.join(F.broadcast(ranges), "partition").select(*views.columns, part.alias("slice")), folder, partition_by=["slice"])
+    spark = views.sparkSession
+    return [spark.read.schema(views.schema).parquet(f"{folder}/slice={n}") for n in sorted(partition_values(spark, folder, "slice"))]
 
 
 def stream_late_drop_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -358,7 +364,7 @@ def stream_late_drop_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     their offsets, so the watermark advances as it does on a live topic.
     """
     folder = run_folder(spark, "watermark_counts")
-    for part in backlog_slices(read_table(spark, base_dir, "page_views"), BACKLOG_SLICES):
+    for part in backlog_slices(read_table(spark, base_dir, "page_views"), BACKLOG_SLICES, f"{folder}/slices"):
         write_table(part, table_path(f"{folder}/landed", "page_views"), mode="append")
         # Each run takes what was landed since the last one and goes on from its checkpoint.
         counts = run_watermark_counts(spark, page_view_stream(spark, f"{folder}/landed"), folder)
