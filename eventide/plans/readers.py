@@ -1,4 +1,4 @@
-"""What readers do next: sessions of article views and steps between articles.
+"""What readers do: sessions, steps between articles, repeated views and return visits.
 
 A reader's views are never ordered in one task, since one id (a crawler, or the
 empty id) may hold a large share of them. Sessions are built from half-hour
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import is_article
-from eventide.functions.time import MINUTE_MS, epoch_ms, floor_ms
+from eventide.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms, floor_ms
 from eventide.operators.changelog import with_previous
-from eventide.operators.ranking import top_n
+from eventide.operators.ranking import rank_by_sort, top_n
 from eventide.operators.records import distinct_records
-from eventide.plans.articles import DISTINCT_ARTICLES_SQL, page_views
+from eventide.plans.articles import DISTINCT_ARTICLES_SQL, GROUP, TOP_N, page_views
+from eventide.session import run_folder
 
 IDLE_US = 30 * 60 * 1_000_000
 NEXT_READS = 10
@@ -70,6 +71,39 @@ def next_reads(articles: DataFrame, n: int = NEXT_READS, idle_us: int = IDLE_US)
     return top_n(reads, ["page"], n, "reads", "next_page").select("page", "rank", "next_page", "reads")
 
 
+def boosted_pages(articles: DataFrame, landing: str, n: int = TOP_N) -> DataFrame:
+    """Pages among an industry's and hour's first ``n`` by views that stand lower by distinct readers.
+
+    Views are summed up by reader first, so a page with very many of both is
+    counted by many tasks. The ranks by readers need every page of the hour: a
+    distributed sort, landed at ``landing``, gives them.
+    """
+    hour = floor_ms(epoch_ms("ts"), HOUR_MS).alias("window_start_ms")
+    by_reader = articles.groupBy("industry", hour, "page", "user").agg(F.count(F.lit(1)).alias("views"))
+    pages = by_reader.groupBy(*GROUP, "page").agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("readers"))
+    ranked = rank_by_sort(articles.sparkSession, pages, GROUP, landing, "readers", rank_col="reader_rank")
+    boosted = top_n(ranked, GROUP, n).where(F.col("reader_rank") > F.col("rank"))
+    return boosted.select(*GROUP, "page", "rank", "reader_rank", "views", "readers")
+
+
+def weekly_retention(views: DataFrame) -> DataFrame:
+    """By the week of readers' first view, how many of them have a view in each later week.
+
+    Weeks start on Monday, UTC. Views without a reader don't count. A reader's
+    views become one row a week before they meet, so copies don't matter.
+    """
+    day = F.floor(epoch_ms("ts") / DAY_MS)
+    monday = (day - F.pmod(day + 3, F.lit(7))).cast("int")  # day 0 was a Thursday
+    weeks = views.where("user != ''").select("user", monday.alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("user"))
+    returned = weeks.select(first.alias("cohort"), ((F.col("week") - first) / 7).cast("int").alias("weeks_later"))
+    counts = returned.groupBy("cohort", "weeks_later").agg(F.count(F.lit(1)).alias("readers"))
+    everyone = F.max("readers").over(Window.partitionBy("cohort"))  # all of them have a view in their first week
+    return counts.select(
+        F.date_from_unix_date("cohort").alias("cohort_week"), "weeks_later", "readers", (F.col("readers") / everyone).alias("share")
+    )
+
+
 def page_view_reader_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reader's article views by session: its first and last view, views and distinct pages."""
     return sessions(reader_articles(page_views(spark, base_dir)))
@@ -80,6 +114,18 @@ def article_next_reads(spark: SparkSession, base_dir: str) -> DataFrame:
     return next_reads(reader_articles(page_views(spark, base_dir)))
 
 
+def boosted_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Articles that stand higher on the hourly leaderboards because the same readers opened them repeatedly."""
+    columns = ["partition", "offset", "ts", "user", "page", "industry"]
+    articles = distinct_records(page_views(spark, base_dir).where(is_article("flags")).select(*columns))
+    return boosted_pages(articles, f"{run_folder(spark, 'boosted_articles')}/sorted")
+
+
+def reader_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many readers come back in each week after that of their first view."""
+    return weekly_retention(page_views(spark, base_dir))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 READER_SESSIONS_SQL = f"""
@@ -108,3 +154,25 @@ reads AS (
 SELECT page, row_number() OVER (PARTITION BY page ORDER BY reads DESC, next_page) AS rank, next_page, reads
 FROM reads QUALIFY rank <= 10
 """
+
+BOOSTED_ARTICLES_SQL = f"""
+WITH {DISTINCT_ARTICLES_SQL},
+counts AS (
+  SELECT industry, ts_ms - ts_ms % 3600000 AS window_start_ms, page, count(*) AS views, count(DISTINCT "user") AS readers
+  FROM arts GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY industry, window_start_ms ORDER BY views DESC, page) AS rank,
+         row_number() OVER (PARTITION BY industry, window_start_ms ORDER BY readers DESC, page) AS reader_rank
+  FROM counts
+)
+SELECT * FROM ranked WHERE rank <= 100 AND reader_rank > rank
+"""
+
+READER_RETENTION_SQL = """
+WITH weeks AS (SELECT DISTINCT "user", CAST(date_trunc('week', ts) AS DATE) AS week FROM page_views WHERE "user" <> ''),
+firsts AS (SELECT "user", min(week) AS cohort_week FROM weeks GROUP BY ALL),
+sizes AS (SELECT cohort_week, count(*) AS everyone FROM firsts GROUP BY ALL)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS readers, count(*) / any_value(everyone) AS share
+FROM weeks JOIN firsts USING ("user") JOIN sizes USING (cohort_week) GROUP BY ALL
+"""

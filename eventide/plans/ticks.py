@@ -220,12 +220,21 @@ def tick_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def priced_ticks(raw: DataFrame) -> DataFrame:
-    """Distinct valid ticks with their ``value``."""
-    valid = raw.where(tick_reason().isNull()).select(
+def valued_ticks(raw: DataFrame) -> DataFrame:
+    """Valid ticks with their ``value``, copies included."""
+    return raw.where(tick_reason().isNull()).select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), utf8_text("key").alias("symbol"), bytes_to_long("value").alias("value")
     )
-    return distinct_records(valid, RAW_KEY)
+
+
+def priced_ticks(raw: DataFrame) -> DataFrame:
+    """Distinct valid ticks with their ``value``."""
+    return distinct_records(valued_ticks(raw), RAW_KEY)
+
+
+def has_price():
+    """A tick at or below zero or at the largest long carries no price."""
+    return (F.col("value") > 0) & (F.col("value") < LARGEST_LONG)
 
 
 #: A tick with its time in front: the smallest is a group's first and the largest its last.
@@ -235,11 +244,10 @@ PLACED_TICK = ["ts", "offset", "partition", "value"]
 def price_bars(raw: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
     """First, highest, lowest and last price per symbol and window of ``size_ms``.
 
-    A tick at or below zero or at the largest long carries no price. First and
-    last are a minimum and a maximum, so each task sums up its ticks before the
-    shuffle and none orders them.
+    First and last are a minimum and a maximum, so each task sums up its ticks
+    before the shuffle and none orders them.
     """
-    prices = priced_ticks(raw).where((F.col("value") > 0) & (F.col("value") < LARGEST_LONG))
+    prices = priced_ticks(raw).where(has_price())
     placed = F.struct(*PLACED_TICK)
     bars = prices.groupBy("symbol", floor_ms(epoch_ms("ts"), size_ms).alias("window_start_ms")).agg(
         F.min(placed).alias("first"),

@@ -1,14 +1,15 @@
-"""Reader sessions, next reads and rising pages on small made-up logs."""
+"""Reader sessions, next reads, repeated and returning readers, and rising pages on small made-up logs."""
 
 from __future__ import annotations
 
 import random
-from datetime import UTC, datetime, timedelta
+import tempfile
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from eventide.plans.articles import rising_pages
-from eventide.plans.readers import next_reads, sessions
+from eventide.plans.readers import boosted_pages, next_reads, sessions, weekly_retention
 
 START = datetime(2025, 2, 3, 9, 50, tzinfo=UTC)
 SCHEMA = "partition int, offset long, ts timestamp, user string, page string, industry string"
@@ -58,3 +59,18 @@ def test_rise_is_against_the_hour_directly_before(spark):
     assert {(r.hour, r["rank"], r.page, r.views, r.previous_views) for r in got.collect()} == {
         (9, 1, "a", 3, 0), (9, 2, "c", 1, 0), (10, 1, "a", 4, 3), (10, 2, "b", 1, 0), (12, 1, "a", 1, 0), (12, 2, "b", 1, 0)
     }
+
+
+def test_a_page_is_boosted_by_readers_that_come_again(spark):
+    log = views(spark, [(0, "r", "a")] * 3 + [(1, "r", "b"), (2, "s", "b"), (3, "", "c"), (60, "r", "b")])
+    got = boosted_pages(log, f"{tempfile.mkdtemp(prefix='boosted-')}/sorted").collect()
+    assert [(r.page, r["rank"], r.reader_rank, r.views, r.readers) for r in got] == [("a", 1, 2, 3, 1)]
+
+
+def test_readers_return_by_the_week_of_their_first_view(spark):
+    week = 7 * 24 * 60
+    before_monday = week - 9 * 60 - 51  # the last minute of the first Sunday
+    log = views(spark, [(0, "r", "a"), (before_monday, "s", "a"), (before_monday + 1, "r", "b"), (before_monday + 1, "t", "b"), (3 * week, "s", "a"), (3 * week, "", "a")])
+    got = {tuple(r) for r in weekly_retention(log.union(log)).collect()}
+    first = date(2025, 2, 3)
+    assert got == {(first, 0, 2, 1.0), (first, 1, 1, 0.5), (first, 3, 1, 0.5), (date(2025, 2, 10), 0, 1, 1.0)}

@@ -8,7 +8,8 @@ from __future__ import annotations
 import pytest
 from table_checks import assert_same, data_dir, duck
 
-from eventide.plans import articles, board_audit, changelog, lateness, leaderboards, readers, tagged, ticks, upserts, views
+from eventide.plans import articles, board_audit, changelog, lateness, leaderboards, readers, spellings, tagged, ticks, upserts, views
+from eventide.streaming import alerts
 from eventide.streaming import jobs as streams
 
 CASES = [
@@ -72,6 +73,10 @@ CASES = [
     (ticks.tick_session_summary, ticks.TICK_SESSION_SUMMARY_SQL),
     (articles.trending_articles, articles.TRENDING_ARTICLES_SQL),
     (ticks.tick_bars_job, ticks.TICK_BARS_SQL),
+    (readers.boosted_articles, readers.BOOSTED_ARTICLES_SQL),
+    (readers.reader_retention, readers.READER_RETENTION_SQL),
+    (spellings.page_alias_job, spellings.PAGE_ALIAS_SQL),
+    (alerts.tick_alert_job, alerts.TICK_ALERTS_SQL),
 ]
 
 
