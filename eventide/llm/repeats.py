@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,6 +29,8 @@ ANCHOR = 20
 #: Places of a passage relative to its anchor that are compared together.
 PLACES = 16
 BATCH_BYTES = 64 << 30
+#: Contexts of one anchor that a task compares in memory; the passages of more are told apart by Spark.
+HELD_CONTEXTS = 1 << 16
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -127,10 +129,15 @@ def _open_contexts(length: int):
     return run
 
 
-def _settle_contexts(length: int):
-    """Passages that a smaller key holds too, among contexts sorted by what they share."""
+def _settle_contexts(length: int, most: int):
+    """Passages that a smaller key holds too, among contexts sorted by what they share.
 
-    def settle(gram: np.ndarray, key: np.ndarray, start: np.ndarray, contexts: list[bytes]) -> pa.RecordBatch:
+    Where more than ``most`` contexts share an anchor, all their passages come
+    out with a hash in ``passage`` instead, for others to compare.
+    """
+
+    def passages(gram: np.ndarray, key: np.ndarray, start: np.ndarray, contexts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Hash, key and place of every passage."""
         sizes = np.array([len(c) for c in contexts])
         offsets = np.concatenate(([0], np.cumsum(sizes)))
         data = np.frombuffer(b"".join(contexts), np.uint8)
@@ -138,34 +145,65 @@ def _settle_contexts(length: int):
         row = np.repeat(np.arange(len(sizes)), count)
         within = np.arange(len(row)) - np.repeat(np.concatenate(([0], np.cumsum(count)[:-1])), count)
         at = offsets[row] + within
-        passage = span_hashes(prefix_sums(data), at, at + length)
-        order = np.lexsort((key[row], passage))
-        passage, owner = passage[order], key[row][order]
+        ones = np.ones(len(row), np.int64)
+        return span_hashes(prefix_sums(data), at, at + length), key[row], _pack(start[row] + within, ones, ones - 1)
+
+    def settle(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        passage, key, place = passages(*_columns(batches))
+        order = np.lexsort((key, passage))
+        passage, key, place = passage[order], key[order], place[order]
         new = np.ones(len(order), bool)
         new[1:] = passage[1:] != passage[:-1]
-        held = order[owner > owner[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]]
-        place = _pack(start[row[held]] + within[held], np.ones(len(held), np.int64), np.zeros(len(held), np.int64))
-        return pa.RecordBatch.from_arrays([pa.array(key[row[held]]), pa.array(place)], names=["key", "place"])
+        held = key > key[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        return rows(key[held], place[held], pa.nulls(int(held.sum()), pa.int64()))
+
+    def pass_on(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passage, key, place = passages(*_columns([batch]))
+            yield rows(key, place, pa.array(passage.view(np.int64)))
+
+    def rows(key: np.ndarray, place: np.ndarray, passage: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(key), pa.array(place), passage], names=["key", "place", "passage"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
+        waiting: list[pa.RecordBatch] = []  # contexts of the last anchor, which may go on in the next batch
+        large = None  # the anchor whose contexts are passed on
         for batch in batches:
-            # Hold back the last group: it may go on in the next batch.
             gram = batch.column(0).to_numpy()
-            cut = int(np.searchsorted(gram, gram[-1])) if len(gram) else 0
+            if large is not None and (more := int(np.searchsorted(gram, large, "right"))):
+                yield from pass_on([batch.slice(0, more)])
+                batch, gram = batch.slice(more), gram[more:]
+            if not len(gram):
+                continue
+            cut = int(np.searchsorted(gram, gram[-1]))
             if cut:
-                yield settle(*_columns([*waiting, batch.slice(0, cut)]))
+                yield settle([*waiting, batch.slice(0, cut)])
                 waiting = []
             elif waiting and waiting[-1].column(0)[0].as_py() != gram[0]:
-                yield settle(*_columns(waiting))
+                yield settle(waiting)
                 waiting = []
             waiting.append(batch.slice(cut))
+            if sum(map(len, waiting)) > most:
+                large = gram[-1]
+                yield from pass_on(waiting)
+                waiting = []
         if waiting:
-            yield settle(*_columns(waiting))
+            yield settle(waiting)
 
     return run
 
 
+def _settled(spark: SparkSession, contexts: DataFrame, length: int, most: int, path: str) -> DataFrame:
+    """``key`` and ``place`` of the passages among ``contexts`` that a smaller key holds too."""
+    sorted_contexts = contexts.repartition("gram").sortWithinPartitions("gram")
+    rows = write_and_read(spark, sorted_contexts.mapInArrow(_settle_contexts(length, most), "key long, place long, passage long"), path)
+    # Anchors with very many contexts: their passages are spread over all tasks by their own bytes.
+    passages = rows.where("passage is not null")
+    first = passages.groupBy("passage").agg(F.min("key").alias("first"))
+    held = passages.join(first, "passage").where("first < key")
+    return rows.where("passage is null").select("key", "place").union(held.select("key", "place"))
+
+
 def _columns(batches: list[pa.RecordBatch]) -> tuple:
     table = pa.Table.from_batches(batches)
     return (*(table.column(i).to_numpy() for i in range(3)), table.column(3).to_pylist())
@@ -187,7 +225,7 @@ def _match(entries: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_places(texts: DataFrame, length: int, batch_bytes: int, folder: str) -> DataFrame:
+def _repeated_places(texts: DataFrame, length: int, batch_bytes: int, held_contexts: int, folder: str) -> DataFrame:
     """``key`` and ``place`` of every run of passages that a smaller key holds too."""
     spark = texts.sparkSession
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -209,8 +247,8 @@ def _repeated_places(texts: DataFrame, length: int, batch_bytes: int, folder: st
         spark.sparkContext._jvm.System.gc()
         places = matched.where("not done").groupBy("key").agg(F.collect_list("place").alias("places"))
         contexts = texts.join(places, "key").select("key", "text", "places").mapInArrow(_open_contexts(length), "gram long, key long, start long, bytes binary")
-        settled = contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_settle_contexts(length), "key long, place long")
-        found += [matched.where("done").select("key", "place"), write_and_read(spark, settled, f"{folder}/settled-{n}")]
+        settled = _settled(spark, contexts, length, held_contexts, f"{folder}/settled-{n}")
+        found += [matched.where("done").select("key", "place"), settled]
         if high is not None:
             rank, level = 0, entries.where("not done").select("gram", "content", "key", "place")
             while True:
@@ -232,7 +270,13 @@ def _repeated_places(texts: DataFrame, length: int, batch_bytes: int, folder: st
 
 
 def remove_repeats(
-    documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50, batch_bytes: int = BATCH_BYTES, keep_text: bool = False
+    documents: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    length: int = 50,
+    batch_bytes: int = BATCH_BYTES,
+    held_contexts: int = HELD_CONTEXTS,
+    keep_text: bool = False,
 ) -> DataFrame:
     """Remove every byte covered by ``length`` bytes that also stand in a document with a smaller key.
 
@@ -242,11 +286,12 @@ def remove_repeats(
     runs) and ``kept_sha256``, and with ``keep_text`` the remaining text, in which a
     character cut in half is replaced. Rows of one key don't count as earlier
     than each other. Documents are indexed in batches of ``batch_bytes``, smaller
-    keys first.
+    keys first. A task compares at most ``held_contexts`` surroundings of one
+    anchor in memory; the result doesn't depend on either.
     """
     texts = documents.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     folder = run_folder(documents.sparkSession, "repeats")
-    places = _repeated_places(texts.where("key is not null"), length, batch_bytes, folder)
+    places = _repeated_places(texts.where("key is not null"), length, batch_bytes, held_contexts, folder)
     places = places.groupBy("key").agg(F.collect_list("place").alias("places"))
     fields = "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * keep_text
 

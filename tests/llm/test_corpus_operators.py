@@ -80,8 +80,8 @@ def test_sets_two_size_bands_apart_share_a_signature():
         assert np.intersect1d(values[: bounds[1]], values[bounds[1] :]).size
 
 
-@pytest.mark.parametrize("batch_bytes", [1 << 30, 6_000])
-def test_removed_repeats_equal_brute_force(spark, batch_bytes):
+@pytest.mark.parametrize(("batch_bytes", "held_contexts"), [(1 << 30, 1 << 16), (6_000, 1 << 16), (1 << 30, 0), (6_000, 2)])
+def test_removed_repeats_equal_brute_force(spark, batch_bytes, held_contexts):
     texts = made_texts(2)
     raw = [(t or "").encode() for t in texts]
     first: dict[bytes, int] = {}
@@ -96,7 +96,7 @@ def test_removed_repeats_equal_brute_force(spark, batch_bytes):
         spans = len([1 for k, _ in itertools.groupby(gone) if k])
         left = bytes(b for b, g in zip(data, gone) if not g)
         want[i] = (len(data), int(gone.sum()), spans, hashlib.sha256(left).hexdigest())
-    got = remove_repeats(documents(spark, texts), batch_bytes=batch_bytes).collect()
+    got = remove_repeats(documents(spark, texts), batch_bytes=batch_bytes, held_contexts=held_contexts).collect()
     assert {r.doc_id: tuple(r)[1:] for r in got} == want
     assert len(got) == len(texts) + 1
 
