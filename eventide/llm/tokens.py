@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField
 
@@ -22,9 +23,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Runs this long without a change between white space and other characters go
 #: to the encoder whose time stays near linear in the length of a word.
 LONG_RUN = re.compile(r"\S{2000}|\s{2000}")
-#: A space between two solid characters always starts a word of its own,
-#: whatever stands before or after.
-WORD_START = re.compile(r"(?<=\S) (?=\S)")
+#: Where a word always starts, whatever stands before or after: at a space
+#: between two solid characters, and where letters, numbers and signs meet. Only
+#: an apostrophe may belong to the letters that follow it.
+WORD_START = regex.compile(
+    r"(?<=\S) (?=\S)|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])|(?<=[^\s\p{L}\p{N}])(?=\p{N})|(?<=[^\s\p{L}\p{N}'])(?=\p{L})"
+)
 
 
 def _byte_letters() -> dict[str, int]:

@@ -128,6 +128,19 @@ def test_token_counts_equal_the_library(spark):
     assert {r.doc_id: r.n_tokens for r in got.collect()} == dict(enumerate([*wanted, 0]))
 
 
+@pytest.mark.parametrize("letters", ["日本語の文章です。、", "अनुमति", "QUJD0123+/xyz", "it's'll'9"])
+def test_long_texts_without_spaces_are_counted_in_parts(letters, monkeypatch):
+    from tokenizers import Tokenizer
+
+    text = "".join(random.Random(4).choices(letters, k=200_000))
+    wanted = len(Tokenizer.from_str(vocabulary()).encode(text, add_special_tokens=False).ids)
+    counter, sizes = TokenCounter(vocabulary()), []
+    encode = counter.encode
+    monkeypatch.setattr(counter, "encode", lambda part: sizes.append(len(part)) or encode(part))
+    assert counter.count(text) == wanted
+    assert max(sizes) <= counter.chunk + counter.overlap
+
+
 def test_languages_of_held_out_documents(spark):
     judged = queries.document_languages(spark, data_dir("sf0.01")).where("held_out")
     truth = queries.table(spark, data_dir("sf0.01"), "documents").select("doc_id", "lang")
