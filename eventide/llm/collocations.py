@@ -35,8 +35,10 @@ BETWEEN[[0x20, 0x09]] = True
 HELD_ROWS = 1 << 18
 #: Positions that are counted at a time.
 SLICE = 1 << 18
-#: Texts that pass between Spark and a Python worker at a time; relations are as large as their texts.
-BATCH_TEXTS = 1000
+#: Bytes that pass from Spark to a Python worker at a time. A worker that writes
+#: several MB without reading can wait forever: while its unread input fills the
+#: socket, the system may also drop what confirms its output.
+BATCH_BYTES = 1 << 19
 #: Bits of the filter of frequent phrases, 4 MiB whatever the corpus. When more
 #: phrases fill it, it lets more rare ones through; the counts sort those out.
 FILTER_BITS = 25
@@ -74,17 +76,25 @@ def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def summed(parts: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Add up ``n`` over rows alike in all other columns, as far as bounded memory allows."""
-    held, rows = [], 0
+    """Add up ``n`` over rows alike in all other columns, as far as bounded memory allows.
+
+    Sums leave as fast as parts come, never a whole table between two parts.
+    """
+    held, rows, leaving = [], 0, None
     for part in parts:
+        if leaving:
+            yield from leaving.slice(0, len(part)).to_batches()
+            leaving = leaving.slice(len(part))
         held.append(part)
         rows += len(part)
         if rows > HELD_ROWS:
             total = _sum(held)
             held, rows = [total], len(total)
             if rows > HELD_ROWS // 2:
-                yield from total.to_batches()
+                leaving = pa.concat_tables([leaving, total]) if leaving else total
                 held, rows = [], 0
+    if leaving:
+        yield from leaving.to_batches()
     if held:
         yield from _sum(held).to_batches()
 
@@ -242,11 +252,11 @@ def _frequent_pairs(relation: DataFrame, shorter: DataFrame, least: int) -> Data
 
 
 @contextmanager
-def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Pass at most ``rows`` rows at a time to Python workers in the jobs that run within."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def arrow_batches(spark: SparkSession, size: int) -> Iterator[None]:
+    """Pass about ``size`` bytes, or one larger row, at a time to Python workers in the jobs that run within."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
+    spark.conf.set(name, str(size))
     try:
         yield
     finally:
@@ -293,7 +303,7 @@ def mine_phrases(
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    with arrow_batches(spark, BATCH_TEXTS):
+    with arrow_batches(spark, BATCH_BYTES):
         totals, levels = _frequent_phrases(texts, least, longest, run_folder(spark, "phrases"))
 
     found = levels[0]

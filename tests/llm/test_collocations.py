@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from eventide.llm import collocations
@@ -63,3 +64,40 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, bits):
 def test_no_texts_give_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], SCHEMA)).collect() == []
     assert mine_phrases(spark.createDataFrame([(1, None, None, None)], SCHEMA)).collect() == []
+
+
+def test_workers_get_few_bytes_at_a_time(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    sizes = spark.sparkContext.accumulator(0)
+
+    def watched(relation):
+        def run(batches):
+            for batch in batches:
+                seen.add(1)
+                sizes.add(batch.nbytes)
+                yield from relation([batch])
+
+        return run
+
+    monkeypatch.setattr(collocations, "longer_relation", lambda frequent, make=collocations.longer_relation: watched(make(frequent)))
+    rows = [(i, "the of " * 4000, "en", None) for i in range(200)]  # 64,000 bytes of keys each
+    assert mine_phrases(spark.createDataFrame(rows, SCHEMA).coalesce(1), longest=3).count() > 0
+    assert sizes.value > 200 * 64_000 and sizes.value / seen.value < 1 << 20
+
+
+def test_sums_leave_as_fast_as_parts_come(monkeypatch):
+    monkeypatch.setattr(collocations, "HELD_ROWS", 1000)
+    read = []
+
+    def parts():
+        for k in range(100):
+            read.append(100)
+            yield pa.table({"key": [*range(90 * k, 90 * k + 100)], "n": [1] * 100})
+
+    left, total = Counter(), Counter()
+    for batch in collocations.summed(parts()):
+        left[len(read)] += len(batch)
+        for key, n in zip(*batch.to_pydict().values()):
+            total[key] += n
+    assert total == Counter(key for k in range(100) for key in range(90 * k, 90 * k + 100))
+    assert max(n for k, n in left.items() if k < 100) <= 100
