@@ -42,8 +42,6 @@ BATCH_BYTES = 1 << 19
 #: Bits of the filter of frequent phrases, 4 MiB whatever the corpus. When more
 #: phrases fill it, it lets more rare ones through; the counts sort those out.
 FILTER_BITS = 25
-#: Bits of a phrase's key that rare phrases are told by; more than the filter's.
-PLACE_BITS = 40
 UNKNOWN = "und"
 
 
@@ -130,17 +128,21 @@ class FrequentKeys:
     """A set of keys of fixed size: it may also hold others, but misses none."""
 
     def __init__(self, frequent: DataFrame, bits: int = FILTER_BITS):
-        word = F.shiftrightunsigned("key", 64 - bits + 6).alias("word")
-        bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - bits}) & 63 as int))").alias("bit")
-        rows = frequent.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+        # Two bits stand for a key, so that few others pass while the set is sparse.
+        places = F.array(F.shiftrightunsigned("key", 64 - bits), F.shiftrightunsigned(F.shiftleft("key", bits), 64 - bits))
+        rows = frequent.select(F.explode(places).alias("place"))
+        rows = rows.selectExpr("shiftright(place, 6) as word", "shiftleft(1L, cast(place & 63 as int)) as bit")
+        rows = rows.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
         filled = np.zeros(1 << bits - 6, U64)
         filled[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(U64)
-        self.shift, self.shared = U64(64 - bits), frequent.sparkSession.sparkContext.broadcast(filled)
+        self.bits, self.shared = U64(bits), frequent.sparkSession.sparkContext.broadcast(filled)
 
     def keep(self, keys: np.ndarray) -> np.ndarray:
         """The keys, with 0 for each that is not in the set."""
-        place = keys >> self.shift
-        inside = self.shared.value[place >> U64(6)] >> (place & U64(63)) & U64(1)
+        inside, filled = U64(1), self.shared.value
+        for part in (keys, keys << self.bits):
+            place = part >> U64(64) - self.bits
+            inside = inside & filled[place >> U64(6)] >> (place & U64(63))
         return keys * inside
 
 
@@ -165,37 +167,44 @@ def relation_keys(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy().view(U64)
 
 
-def adjacent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys of occurrences that start at adjacent positions of a piece, and those of the phrases they make."""
+def adjacent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Occurrences that start at adjacent positions of a piece: both keys, that of the phrase they make, and the file.
+
+    A batch has the columns ``keys`` and ``file``; the file comes as an array of one number.
+    """
     for batch in batches:
-        keys = relation_keys(batch.column(0))
-        for at in range(0, len(keys), SLICE):
-            first, second = keys[at : at + SLICE], keys[at + 1 : at + SLICE + 1]
-            both = np.flatnonzero((first[: len(second)] != 0) & (second != 0))
-            yield first[both], second[both], pair_keys(first[both], second[both])
+        files = batch.column(1).to_numpy().view(U64)
+        cuts = [0, *np.flatnonzero(files[1:] != files[:-1]) + 1, len(files)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            keys = relation_keys(batch.column(0).slice(start, end - start))
+            for at in range(0, len(keys), SLICE):
+                first, second = keys[at : at + SLICE], keys[at + 1 : at + SLICE + 1]
+                both = np.flatnonzero((first[: len(second)] != 0) & (second != 0))
+                yield first[both], second[both], pair_keys(first[both], second[both]), files[start : start + 1]
 
 
-def count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``place, n``: how many pairs have the same first ``PLACE_BITS`` bits in their key."""
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, file, n``: how often each file has a pair."""
 
     def parts():
-        for _, _, keys in adjacent_pairs(batches):
-            place, n = np.unique(keys >> U64(64 - PLACE_BITS), return_counts=True)
-            yield pa.table({"place": place.view(np.int64), "n": n})
+        for _, _, keys, file in adjacent_pairs(batches):
+            key, n = np.unique(keys, return_counts=True)
+            yield pa.table({"key": key.view(np.int64), "file": file.repeat(len(key)).view(np.int64), "n": n})
 
     return summed(parts())
 
 
-def count_pairs(likely: FrequentKeys) -> Callable:
-    """Counts, as ``first, second, n``, the pairs whose phrase is ``likely``."""
+def name_pairs(witnesses: FrequentKeys) -> Callable:
+    """Tells, as ``key, first, second, n``, what the pairs are made of whose key and file are among the ``witnesses``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts():
-            for first, second, keys in adjacent_pairs(batches):
-                keys = likely.keep(keys)
-                _, chosen, n = np.unique(keys, return_index=True, return_counts=True)
-                chosen, n = chosen[keys[chosen] != 0], n[keys[chosen] != 0]
-                yield pa.table({"first": first[chosen].view(np.int64), "second": second[chosen].view(np.int64), "n": n})
+            for first, second, keys, file in adjacent_pairs(batches):
+                named = np.flatnonzero(witnesses.keep(keys ^ file))
+                key, chosen, n = np.unique(keys[named], return_index=True, return_counts=True)
+                chosen = named[chosen]
+                made = {"key": key, "first": first[chosen], "second": second[chosen]}
+                yield pa.table({**{name: column.view(np.int64) for name, column in made.items()}, "n": n})
 
         return summed(parts())
 
@@ -219,23 +228,18 @@ def longer_relation(frequent: FrequentKeys) -> Callable:
     return run
 
 
-def name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the ``key`` of every pair."""
-    for batch in batches:
-        key = pair_keys(*(batch.column(i).to_numpy().view(U64) for i in (0, 1)))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key.view(np.int64))], names=["first", "second", "a", "key"])
-
-
-def _frequent_pairs(relation: DataFrame, shorter: DataFrame, least: int) -> DataFrame:
+def _frequent_pairs(relation: DataFrame, shorter: DataFrame, least: int, folder: str) -> DataFrame:
     """The frequent phrases of one word more, with the counts of all their beginnings and ends."""
-    # Most pairs are rare. Part of their hash tells, in a third of the space, which can't be frequent.
+    relation = relation.select("keys", F.xxhash64("_metadata.file_path").alias("file"))
+    # Most pairs are rare, so they are counted by key alone. One file that has a frequent pair then
+    # tells what it is made of: that takes a row a pair, however many files have it.
     # Tasks have added up what they could: dealing the counts out first saves a second, useless attempt.
-    places = relation.mapInArrow(count_places, "place long, n long").repartition("place")
-    places = places.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    likely = FrequentKeys(places.select(F.shiftleft("place", 64 - PLACE_BITS).alias("key")))
-    pairs = relation.mapInArrow(count_pairs(likely), "first long, second long, n long")
-    pairs = pairs.groupBy("first", "second").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-    pairs = pairs.mapInArrow(name_pairs, "first long, second long, a long, key long")
+    counts = relation.mapInArrow(count_pairs, "key long, file long, n long").repartition("key").groupBy("key")
+    counts = counts.agg(F.sum("n").alias("a"), F.min(F.col("key").bitwiseXOR(F.col("file"))).alias("witness"))
+    counts = write_and_read(relation.sparkSession, counts.where(F.col("a") >= least), folder)
+    witnesses = FrequentKeys(counts.select(F.col("witness").alias("key")))
+    pairs = relation.mapInArrow(name_pairs(witnesses), "key long, first long, second long, n long")
+    pairs = pairs.select("key", "first", "second").distinct().join(counts, "key")
     start = shorter.select(F.col("key").alias("first"), "lang", "phrase", F.col("a").alias("start_n"), "starts")
     end = shorter.select(F.col("key").alias("second"), "last_word", F.col("a").alias("end_n"), "ends")
     return pairs.join(start, "first").join(end, "second").select(
@@ -277,7 +281,7 @@ def _frequent_phrases(texts: DataFrame, least: int, longest: int, folder: str) -
     relation = write_and_read(spark, texts.mapInArrow(word_relation(FrequentKeys(shorter)), "keys array<long>"), f"{folder}/relation-1")
     levels = []
     for size in range(2, longest + 1):
-        shorter = write_and_read(spark, _frequent_pairs(relation, shorter, least), f"{folder}/phrases-{size}")
+        shorter = write_and_read(spark, _frequent_pairs(relation, shorter, least, f"{folder}/counts-{size}"), f"{folder}/phrases-{size}")
         levels.append(shorter)
         if size < longest:
             relation = relation.mapInArrow(longer_relation(FrequentKeys(shorter)), "keys array<long>")

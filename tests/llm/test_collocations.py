@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from eventide.llm import collocations
 from eventide.llm.collocations import mine_phrases
@@ -85,6 +86,30 @@ def test_workers_get_few_bytes_at_a_time(spark, monkeypatch):
     assert sizes.value > 200 * 64_000 and sizes.value / seen.value < 1 << 20
 
 
+def test_pairs_are_named_once_however_many_files_have_them(spark, monkeypatch):
+    made = {}
+    plain = DataFrame.mapInArrow
+
+    def watched(self, run, schema, *rest):
+        if "first long" not in schema:
+            return plain(self, run, schema, *rest)
+        rows = made[files]
+
+        def counted(batches):
+            for batch in run(batches):
+                rows.add(len(batch))
+                yield batch
+
+        return plain(self, counted, schema, *rest)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", watched)
+    texts = spark.createDataFrame([(i, "a b c d e f g h i j", "en", None) for i in range(800)], SCHEMA)
+    for files in (1, 8):
+        made[files] = spark.sparkContext.accumulator(0)
+        assert mine_phrases(texts.repartition(files), longest=2).count() == 9
+    assert made[8].value == made[1].value
+
+
 def test_sums_leave_as_fast_as_parts_come(monkeypatch):
     monkeypatch.setattr(collocations, "HELD_ROWS", 1000)
     read = []
